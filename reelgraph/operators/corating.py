@@ -6,9 +6,11 @@ mask of the hits that it rated, pairs are formed over the other items only, and
 but hits are counted by mask. No item is dropped, and all results are exact.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +18,18 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.hashing import SEED, bucket
 from reelgraph.functions.numeric import total
-from reelgraph.operators.graph import EDGE, mirrored, smaller_end_first
+from reelgraph.kernels.overlaps import edge_census, heaviest_per_member
+from reelgraph.operators.graph import EDGE, smaller_end_first
 from reelgraph.operators.ranking import top_per_group, top_rows
 from reelgraph.operators.ratings import with_both_ids
 from reelgraph.operators.skew import balanced_join, common_entries
-from reelgraph.operators.tiles import Workload, measure, shared_between, shared_within
+from reelgraph.operators.tiles import Workload, measure, pairs_per_item, shared_between, shared_within
+from reelgraph.session import task_rows
 from reelgraph.storage import materialize
 
+WEIGHTED_EDGES = "src bigint, dst bigint, weight bigint"
+CENSUS = f"{WEIGHTED_EDGES}, hit_weight bigint, n_edges bigint"
+
 MAX_HITS = 8
 LEAST_HIT_SHARE = 1 / 3
 BUSIEST_MEMBERS = 100
@@ -37,40 +44,31 @@ class Overlaps:
     n_hits: int = 0
     masks: DataFrame | None = None
 
-    def edges(self) -> DataFrame:
-        """`(src, dst, weight, hit_weight)` of the pairs with a common ordinary item; `weight` includes hits.
+    def census(self, above: float) -> DataFrame:
+        """`(src, dst, weight, hit_weight, n_edges)` of the pairs with a common ordinary item.
 
-        Every pair that weighs more than `n_hits` is among them.
+        `weight` includes the hits, and every pair heavier than `n_hits` is there. A pair heavier than `above`
+        has a row of its own; the others are only counted, in rows without ends.
         """
-        return self._weigh(shared_within(self.cells, self.workload))
-
-    def edges_around(self, members: DataFrame) -> DataFrame:
-        """The part of `edges` with an end in `members`, at a cost that follows those members' items."""
-        flagged = balanced_join(self.cells, members.select("member", F.lit(True).alias("chosen")), "member", "left")
-        own = materialize(flagged.where("chosen").drop("chosen"))
-        nearby = materialize(balanced_join(flagged, own.select("item").distinct(), "item", "left_semi"))
-        once = F.col("dst_chosen").isNull() | (F.col("src") < F.col("dst"))
-        return self._weigh(shared_between(own, nearby, measure(nearby), once))
-
-    def histogram(self, counts: DataFrame) -> DataFrame:
-        """`(weight, n_edges)` of all pairs, given the `(weight, hit_weight, n_edges)` of those in `edges`."""
-        rows = counts.select("weight", "n_edges")
+        return shared_within(self.cells, self.workload, partial(edge_census, above=above), CENSUS)
+
+    def histogram(self, census: DataFrame | None = None) -> DataFrame:
+        """`(weight, n_edges)` of all pairs, from a `census` that is at hand or from a new one."""
+        if census is None:
+            census = self.census(above=math.inf)
+            census = materialize(census) if self.n_hits else census
+        rows = census.select("weight", "n_edges")
         if self.n_hits:
-            by_mask = counts.sparkSession.createDataFrame(self._pairs_by_hit_weight().items(), rows.schema)
-            counted_twice = counts.where(F.col("hit_weight") > 0).select("hit_weight", -F.col("n_edges"))
+            by_mask = census.sparkSession.createDataFrame(self._pairs_by_hit_weight().items(), rows.schema)
+            counted_twice = census.where(F.col("hit_weight") > 0).select("hit_weight", -F.col("n_edges"))
             rows = rows.union(by_mask).union(counted_twice)
         return rows.groupBy("weight").agg(F.sum("n_edges").alias("n_edges")).where(F.col("n_edges") > 0)
 
     def one_member_in(self, n: int) -> "Overlaps":
         """The same for a random one in `n` of the members."""
         drawn = bucket(n, F.lit(SEED), "member") == 0
-        masks = self.masks.where(drawn) if self.n_hits else None
-        return replace(self, cells=self.cells.where(drawn), workload=Workload(self.workload.n_pairs // n**2, {}), masks=masks)
-
-    def _weigh(self, pairs: DataFrame) -> DataFrame:
-        hit_weight = _common_hits("src_mask", "dst_mask") if self.n_hits else F.lit(0)
-        weight = F.col("shared") + hit_weight
-        return smaller_end_first(pairs).select(*EDGE, weight.alias("weight"), hit_weight.alias("hit_weight"))
+        workload = Workload(self.workload.n_cells // n, self.workload.n_pairs // n**2)
+        return Overlaps(self.cells.where(drawn), workload, self.n_hits, self.masks.where(drawn) if self.n_hits else None)
 
     def _pairs_by_hit_weight(self) -> Counter:
         """Count the pairs with a common hit from the sizes of the at most `2 ** MAX_HITS` mask classes."""
@@ -94,41 +92,44 @@ def rated_cells(ratings: DataFrame, member: str = "user_id", item: str = "movie_
 
 def set_hits_aside(cells: DataFrame, max_hits: int = MAX_HITS) -> Overlaps:
     """Turn up to `max_hits` of the most crowded items into masks, if they cause much of the work."""
-    workload = measure(cells)
-    hits = list(workload.crowded)[: min(max_hits, MAX_HITS)]
-    hit_pairs = sum(workload.crowded[item] for item in hits)
-    if hit_pairs <= LEAST_HIT_SHARE * workload.n_pairs:
+    workload, limit = measure(cells), task_rows(cells.sparkSession)
+    max_hits, enough = min(max_hits, MAX_HITS), LEAST_HIT_SHARE * workload.n_pairs
+    if workload.most_pairs <= limit or workload.most_pairs * max_hits <= enough:
+        return Overlaps(cells, workload)
+    crowded = pairs_per_item(cells).where(F.col("n_pairs") > limit).select("item", "n_pairs")
+    hits = dict(crowded.orderBy(F.desc("n_pairs"), "item").limit(max_hits).collect())
+    if sum(hits.values()) <= enough:
         return Overlaps(cells, workload)
 
-    is_hit = F.col("item").isin(hits)
+    is_hit = F.col("item").isin(list(hits))
     bit = F.coalesce(*(F.when(F.col("item") == item, 1 << place) for place, item in enumerate(hits)))
     masks = materialize(cells.where(is_hit).groupBy("member").agg(F.bit_or(bit).alias("mask")))
-    ordinary = materialize(balanced_join(cells.where(~is_hit), masks, "member", "left").fillna(0, ["mask"]))
-    crowded = {item: n_pairs for item, n_pairs in workload.crowded.items() if item not in hits}
-    return Overlaps(ordinary, Workload(workload.n_pairs - hit_pairs, crowded), len(hits), masks)
+    ordinary = balanced_join(cells.where(~is_hit), masks, "member", "left").fillna(0, ["mask"])
+    return Overlaps(ordinary, replace(workload, n_pairs=workload.n_pairs - sum(hits.values())), len(hits), masks)
 
 
-def co_rating_edges(cells: DataFrame, above: int = 0, around: DataFrame | None = None) -> DataFrame:
-    """`(src, dst, weight)` with `src < dst` for the pairs that share more than `above` items.
+def co_rating_edges(cells: DataFrame, above: int = 0) -> DataFrame:
+    """`(src, dst, weight)` with `src < dst` for the pairs that share more than `above` items."""
+    overlaps = set_hits_aside(_of_members_above(cells, above), max_hits=above)
+    return overlaps.census(above).where(F.col("weight") > above).select(*EDGE, "weight")
 
-    With `around`, a table of distinct `member`s, only the edges of those members are computed.
-    """
-    if above > 0:
-        busy_enough = cells.groupBy("member").count().where(F.col("count") > above)
-        cells = materialize(balanced_join(cells, busy_enough.select("member"), "member", "left_semi"))
-    overlaps = set_hits_aside(cells, max_hits=max(above, 0))
-    edges = overlaps.edges() if around is None else overlaps.edges_around(around)
-    return edges.where(F.col("weight") > above).drop("hit_weight")
 
+def edges_around(cells: DataFrame, members: DataFrame, above: int = 0) -> DataFrame:
+    """The `co_rating_edges` with an end among the distinct `members`. Only pairs with such an end are formed."""
+    overlaps = set_hits_aside(_of_members_above(cells, above), max_hits=above)
+    chosen = materialize(members.select("member", F.lit(True).alias("chosen")))
+    flagged = balanced_join(overlaps.cells, chosen, "member", "left").fillna(False, ["chosen"])
+    own = flagged.where("chosen")
+    nearby = balanced_join(flagged, materialize(own.select("item").distinct()), "item", "left_semi")
 
-def weight_histogram(cells: DataFrame) -> DataFrame:
-    """`(weight, n_edges)` over all co-rating edges. The edges are counted where they arise and never stored."""
-    return histogram_of(set_hits_aside(cells))
+    pairs = shared_between(own, nearby, overlaps.workload).where(~F.col("dst_chosen") | (F.col("src") < F.col("dst")))
+    weight = F.col("shared") + (_common_hits("src_mask", "dst_mask") if overlaps.n_hits else 0)
+    return smaller_end_first(pairs).select(*EDGE, weight.alias("weight")).where(F.col("weight") > above)
 
 
-def histogram_of(overlaps: Overlaps) -> DataFrame:
-    """`weight_histogram` of prepared cells."""
-    return overlaps.histogram(overlaps.edges().groupBy("weight", "hit_weight").agg(F.count("*").alias("n_edges")))
+def weight_histogram(cells: DataFrame) -> DataFrame:
+    """`(weight, n_edges)` over all co-rating edges. The edges are counted where they arise and never stored."""
+    return set_hits_aside(cells).histogram()
 
 
 def busiest_members(cells: DataFrame, n: int = BUSIEST_MEMBERS) -> list:
@@ -153,7 +154,8 @@ def nearest_members(cells: DataFrame, k: int = 10, above: int = 0) -> DataFrame:
     """`(src, position, dst, weight)`: each member's `k` heaviest edges above a weight; smaller ids win ties."""
     overlaps = set_hits_aside(cells)
     order = [F.desc("weight"), "dst"]
-    arcs = mirrored(overlaps.edges().drop("hit_weight").where(F.col("weight") > above))
+    best_in_tile = partial(heaviest_per_member, k=k, above=above)
+    arcs = shared_within(overlaps.cells, overlaps.workload, best_in_tile, WEIGHTED_EDGES, both_ways=True)
     nearest = top_per_group(arcs, "src", order, k)
     if overlaps.n_hits <= above:
         return nearest
@@ -174,6 +176,14 @@ def count_row_pairs(ratings: DataFrame) -> DataFrame:
     return sizes.agg(total(F.col("count") * F.col("count")).alias("n_rows"))
 
 
+def _of_members_above(cells: DataFrame, above: int) -> DataFrame:
+    """The cells of the members with more than `above` items; the others cannot share that many."""
+    if above <= 0:
+        return cells
+    busy_enough = cells.groupBy("member").count().where(F.col("count") > above)
+    return materialize(balanced_join(cells, busy_enough.select("member"), "member", "left_semi"))
+
+
 def _common_hits(mask: str, other_mask: str) -> Column:
     return F.bit_count(F.col(mask).bitwiseAND(F.col(other_mask)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelgraph.functions.hashing import SEED, bucket
 from reelgraph.functions.numeric import total
 from reelgraph.operators.components import find_components, group_sizes
-from reelgraph.operators.corating import Overlaps, busiest_members, co_rating_edges, histogram_of, set_hits_aside
+from reelgraph.operators.corating import Overlaps, busiest_members, co_rating_edges, set_hits_aside
 from reelgraph.operators.graph import EDGE, Graph
 from reelgraph.operators.profiling import stack_tables
 from reelgraph.operators.ranking import with_running_total
@@ -71,9 +71,7 @@ def strong_network(cells: DataFrame, k: float = STRONG_DEVIATIONS) -> Network:
     """
     overlaps = set_hits_aside(cells)
     floor = max(_guess_floor(overlaps, k), overlaps.n_hits)
-    kept_ends = (F.when(F.col("weight") > floor, F.col(end)).alias(end) for end in EDGE)
-    census = materialize(overlaps.edges().groupBy(*kept_ends, "weight", "hit_weight").agg(F.count("*").alias("n_edges")))
-
+    census = materialize(overlaps.census(above=floor))
     weights = weight_stats(overlaps.histogram(census))
     threshold = weights.select(threshold_at(k)).first()[0]
     if threshold is not None and threshold < floor:
@@ -109,15 +107,16 @@ def estimate_weight_stats(cells: DataFrame, sample_pairs: int = 1_000_000, seed:
     Members are dealt into groups and paired within their group only, which samples pairs evenly and keeps
     the sampled weights exact. The busiest members, whose few edges can dominate the deviation, are all paired.
     """
-    total_weight = measure(cells).n_pairs
+    workload = measure(cells)
+    total_weight = workload.n_pairs
     n_groups = min(max(1, total_weight // sample_pairs), 2**31 - 1)
     is_busy = F.col("member").isin(busiest_members(cells))
     own_group = bucket(n_groups, F.lit(seed), "member")
     groups = F.when(is_busy, F.array(own_group, F.lit(-1))).otherwise(F.array(own_group))
     dealt = cells.withColumn("group", F.explode(groups)).select(
-        "member", F.struct("item", "group").alias("item"), (F.col("group") < 0).alias("exact"), is_busy.alias("busy")
+        "member", F.xxhash64("item", "group").alias("item"), (F.col("group") < 0).alias("exact"), is_busy.alias("busy")
     )
-    pairs = shared_within(dealt, Workload(total_weight // n_groups, {}))
+    pairs = shared_within(dealt, Workload(workload.n_cells, total_weight // n_groups))
     stands_for = F.when(F.col("src_exact"), 1).when(~(F.col("src_busy") & F.col("dst_busy")), n_groups)
     sampled = weight_stats(pairs.groupBy(F.col("shared").alias("weight")).agg(F.sum(stands_for).alias("n_edges")))
     n_edges = F.coalesce(F.round(total_weight / F.col("mean_weight")), F.lit(0)).cast("bigint")
@@ -129,5 +128,5 @@ def _guess_floor(overlaps: Overlaps, k: float) -> int:
     if n_pairs <= task_rows(overlaps.cells.sparkSession):
         return 1
     pilot = overlaps.one_member_in(math.ceil(math.sqrt(n_pairs / PILOT_PAIRS)))
-    guess = weight_stats(histogram_of(pilot)).select(threshold_at(k)).first()[0]
+    guess = weight_stats(pilot.histogram()).select(threshold_at(k)).first()[0]
     return max(1, int(PILOT_MARGIN * (guess or 0)))

@@ -9,6 +9,7 @@ from reelgraph.functions.hashing import bucket
 from reelgraph.session import task_rows
 
 MAX_HOT_KEYS = 1_000
+SALTS_PER_CORE = 2
 BYTES_PER_ROW = 4
 
 
@@ -37,16 +38,18 @@ def balanced_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join of `rows`, where `key` may be skewed, to `table`.
 
-    A table that is checked to be small is broadcast. Otherwise the rows of each hot key are salted over
-    many tasks and only the table's rows for those keys are copied. Pass `hot` if the keys are known.
+    A table that is checked to be small is broadcast; otherwise hot keys are salted. Pass `hot` if they are known.
     """
     if fits_one_task(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows, key) if hot is None else hot
+    return salted_join(rows, table, key, how, hot_keys(rows, key) if hot is None else hot)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
+    """Spread the `rows` of each `hot` key over many tasks, and copy only those keys' rows of `table` to them."""
     if not hot:
         return rows.join(table, key, how)
-
-    n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    n_salts = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     is_hot = F.col(key).isin([value for value in hot if value is not None]) | F.col(key).isNull()
     # The partition number parts identical rows, and unlike a random salt it is the same after a retry.
     salt = F.when(is_hot, bucket(n_salts, F.spark_partition_id(), *rows.columns)).otherwise(0)

@@ -1,99 +1,133 @@
 """Counting the items that members share, as a sparse matrix product cut into tiles.
 
-The input is distinct `(member, item)` cells: users and their movies, or the other way round. Members are
-hashed into blocks, and a tile is a pair of blocks. Each item sends a tile the two short lists of its
-members in those blocks, and the tile's task counts in place. So lists are shuffled rather than pairs,
-every count is final within one task, a popular item is spread over all tiles, and a busy member over a
-whole row of them.
+The input is distinct `(member, item)` cells with integer ids: users and their movies, or the other way
+around. Members are hashed into blocks, and a tile is a pair of blocks. Each item sends a tile the two short
+lists of its members in those blocks, and the tile's task counts in place. So lists are shuffled rather than
+pairs, every count is final within one task, a popular item is spread over all tiles, and a busy member over
+a whole row of them.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions.hashing import bucket
 from reelgraph.functions.numeric import pairs_among, total
+from reelgraph.kernels.overlaps import BOTH, LEFT, RIGHT, Summary, every_pair, on_tile
 from reelgraph.operators.graph import EDGE
-from reelgraph.operators.skew import MAX_HOT_KEYS, balanced_join
-from reelgraph.session import task_rows
+from reelgraph.operators.skew import balanced_join
+from reelgraph.session import task_count, task_rows
+from reelgraph.storage import materialize
 
-LEAST_PAIRS_PER_TILE = 150_000
-TILES_PER_CORE = 3
-MAX_TILES = 200_000
+LEAST_CELLS_PER_TASK = 20_000
+LEAST_PAIRS_PER_TILE = 200_000
+# A task streams through its pairs, so it may count this many times more of them than it may hold rows.
+PAIRS_PER_HELD_ROW = 16
+MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
 class Workload:
-    """`n_pairs`, summed over all items, and the `crowded` items whose pairs alone exceed a task, largest first."""
+    """The number of cells, the pairs that all items give, and the pairs that the largest item gives."""
 
+    n_cells: int
     n_pairs: int
-    crowded: dict[object, int]
+    most_pairs: int = 0
+
+
+def pairs_per_item(cells: DataFrame) -> DataFrame:
+    """`(item, n_cells, n_pairs)`, without forming any pair."""
+    return cells.groupBy("item").agg(F.count("*").alias("n_cells"), pairs_among(F.count("*")).alias("n_pairs"))
 
 
 def measure(cells: DataFrame) -> Workload:
-    """Work out from the items' sizes how many pairs they give, without forming any."""
-    limit = task_rows(cells.sparkSession)
-    items = cells.groupBy("item").agg(pairs_among(F.count("*")).alias("n_pairs"))
-    n_pairs, most = items.agg(total(F.col("n_pairs").cast("decimal(28, 0)")), F.max("n_pairs")).first()
-    if (most or 0) <= limit:
-        return Workload(int(n_pairs), {})
-    crowded = items.where(F.col("n_pairs") > limit).orderBy(F.desc("n_pairs"), "item").limit(MAX_HOT_KEYS)
-    return Workload(int(n_pairs), dict(crowded.collect()))
+    """How much work it is to pair the members of `cells`."""
+    sums = total("n_cells"), total(F.col("n_pairs").cast("decimal(28, 0)")), F.coalesce(F.max("n_pairs"), F.lit(0))
+    return Workload(*map(int, pairs_per_item(cells).agg(*sums).first()))
 
 
-def shared_within(cells: DataFrame, workload: Workload) -> DataFrame:
+def shared_within(
+    cells: DataFrame, workload: Workload, summary: Summary = every_pair, schema: str | None = None, both_ways: bool = False
+) -> DataFrame:
     """`(src, dst, shared)` once for every two members with a common item, in no particular direction.
 
-    Any further column of `cells` describes the member and comes back as `src_<name>` and `dst_<name>`.
+    Any further column of `cells` describes the member and comes back as `src_<name>` and `dst_<name>`. A
+    `summary` with its `schema` reduces the pairs before they leave their task.
     """
-    n_blocks = math.ceil((math.sqrt(8 * _tile_count(cells, workload) + 1) - 1) / 2)
-    lists = _member_lists(cells, n_blocks)
-    row, column = F.col("src_block"), F.col("dst_block")
-    meetings = _meet(lists, lists, workload).where(row <= column).withColumn("tile", pairs_among(column + 1) + row)
-    return _count(meetings, n_blocks * (n_blocks + 1) // 2, (row < column) | (F.col("src") < F.col("dst")))
-
+    n_blocks = (math.isqrt(int(8 * _tile_count(cells, workload)) + 1) - 1) // 2
+    lists = _member_lists(cells, n_blocks, workload)
+    block, partner = F.col("block"), F.col("partner")
+    sent = _with_partners(lists, lists, n_blocks, workload).where((block != partner) | (F.size("member") > 1))
+    tile = pairs_among(F.greatest(block, partner).cast("bigint") + 1) + F.least(block, partner)
+    side = F.when(block < partner, LEFT).when(block > partner, RIGHT).otherwise(BOTH)
+    tiles = sent.withColumns({"tile": tile, "side": side})
+    return _count(tiles, n_blocks * (n_blocks + 1) // 2, on_tile(summary, both_ways), schema or _pair_schema(cells))
+
+
+def shared_between(left: DataFrame, right: DataFrame, workload: Workload) -> DataFrame:
+    """Like `shared_within`, for each `src` in `left` and `dst` in `right`; `workload` is that of the larger side."""
+    n_blocks = round(math.sqrt(_tile_count(left, workload)))
+    rows, columns = _member_lists(left, n_blocks, workload), _member_lists(right, n_blocks, workload)
+    block, partner = F.col("block").cast("bigint"), F.col("partner").cast("bigint")
+    rows_sent = _with_partners(rows, columns, n_blocks, workload)
+    columns_sent = _with_partners(columns, rows, n_blocks, workload)
+    tiles = rows_sent.withColumns({"tile": block * n_blocks + partner, "side": F.lit(LEFT)}).unionByName(
+        columns_sent.withColumns({"tile": partner * n_blocks + block, "side": F.lit(RIGHT)})
+    )
+    return _count(tiles, n_blocks**2, on_tile(every_pair, both_ways=False), _pair_schema(left))
 
-def shared_between(left: DataFrame, right: DataFrame, workload: Workload, wanted: Column) -> DataFrame:
-    """Like `shared_within`, for the `wanted` pairs of a `src` in `left` and a `dst` in `right`."""
-    n_blocks = math.ceil(math.sqrt(_tile_count(left, workload)))
-    meetings = _meet(_member_lists(left, n_blocks), _member_lists(right, n_blocks), workload)
-    return _count(meetings.withColumn("tile", F.col("src_block") * n_blocks + F.col("dst_block")), n_blocks**2, wanted)
 
+def _tile_count(cells: DataFrame, workload: Workload) -> float:
+    """Enough tiles to use the cores, to keep each task short, and to keep what it holds within the limit.
 
-def _tile_count(cells: DataFrame, workload: Workload) -> int:
+    A tile holds no more cells than its two blocks have, and no more than twice the pairs that it counts.
+    """
     spark = cells.sparkSession
-    for_cores = min(TILES_PER_CORE * spark.sparkContext.defaultParallelism, workload.n_pairs // LEAST_PAIRS_PER_TILE)
-    for_memory = math.ceil(workload.n_pairs / max(2 * task_rows(spark), LEAST_PAIRS_PER_TILE))
-    return min(max(1, for_cores, for_memory), MAX_TILES)
+    limit = task_rows(spark)
+    for_cores = min(spark.sparkContext.defaultParallelism, workload.n_pairs // LEAST_PAIRS_PER_TILE)
+    for_memory = min((workload.n_cells / limit) ** 2, workload.n_pairs / limit)
+    return max(1, for_cores, workload.n_pairs / (PAIRS_PER_HELD_ROW * limit), for_memory)
+
 
+def _is_sparse(cells: DataFrame, n_blocks: int, workload: Workload) -> bool:
+    """Whether a typical item is missing from most blocks, or whole blocks would be too much for a task."""
+    fits = workload.n_cells <= 2 * n_blocks * task_rows(cells.sparkSession)
+    return not fits or n_blocks > max(4, 2 * workload.n_pairs / max(workload.n_cells, 1))
 
-def _member_lists(cells: DataFrame, n_blocks: int) -> DataFrame:
+
+def _member_lists(cells: DataFrame, n_blocks: int, workload: Workload) -> DataFrame:
     """A row per item and block, with parallel arrays of the members and of each column that describes them."""
     fields = [name for name in cells.columns if name != "item"]
+    n_tasks = task_count(cells.sparkSession, workload.n_cells, LEAST_CELLS_PER_TASK)
     # Lists do not shrink when they are combined early, so the cells are moved first and gathered once.
-    groups = cells.withColumn("block", bucket(n_blocks, "member")).repartition("item", "block").groupBy("item", "block")
+    placed = cells.withColumn("block", bucket(n_blocks, "member")).repartition(n_tasks, "item", "block")
     if fields == ["member"]:
-        return groups.agg(F.collect_list("member").alias("member"))
-    lists = groups.agg(F.collect_list(F.struct(*fields)).alias("entries"))
-    return lists.select("item", "block", *(F.col("entries")[name].alias(name) for name in fields))
+        lists = placed.groupBy("item", "block").agg(F.collect_list("member").alias("member"))
+    else:
+        lists = placed.groupBy("item", "block").agg(F.collect_list(F.struct(*fields)).alias("entries"))
+        lists = lists.select("item", "block", *(F.col("entries")[name].alias(name) for name in fields))
+    return materialize(lists) if _is_sparse(cells, n_blocks, workload) else lists
 
 
-def _meet(left: DataFrame, right: DataFrame, workload: Workload) -> DataFrame:
-    left, right = (
-        lists.toDF(*(name if name == "item" else f"{end}_{name}" for name in lists.columns))
-        for end, lists in zip(EDGE, (left, right))
-    )
-    return balanced_join(left, right, "item", hot=list(workload.crowded)).drop("item")
-
-
-def _count(meetings: DataFrame, n_tiles: int, wanted: Column) -> DataFrame:
-    pairs, keys = meetings.repartitionById(n_tiles, "tile"), []
-    for end in EDGE:
-        own = {f"{end}_member", f"{end}_block"}
-        details = [name for name in meetings.columns if name.startswith(f"{end}_") and name not in own]
-        pairs = pairs.select("*", F.posexplode(f"{end}_member").alias("place", end))
-        pairs = pairs.withColumns({name: F.col(name)[F.col("place")] for name in details}).drop("place")
-        keys += [end, *details]
-    return pairs.where(wanted).groupBy("tile", *keys).agg(F.count("*").alias("shared")).drop("tile")
+def _with_partners(lists: DataFrame, others: DataFrame, n_blocks: int, workload: Workload) -> DataFrame:
+    """Copy each list for every `partner` block, or, in sparse data, for those in which `others` have its item."""
+    if not _is_sparse(lists, n_blocks, workload):
+        return lists.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    blocks = others.groupBy("item").agg(F.collect_list("block").alias("partner"))
+    paired = balanced_join(lists, blocks, "item", hot=[])
+    if workload.most_pairs > task_rows(lists.sparkSession):
+        paired = paired.repartition(task_count(lists.sparkSession, workload.n_cells), "item", "block")
+    return paired.withColumn("partner", F.explode("partner"))
+
+
+def _count(tiles: DataFrame, n_tiles: int, kernel, schema: str) -> DataFrame:
+    n_tasks = min(n_tiles, MAX_TASKS)
+    placed = tiles.drop("block", "partner").withColumn("task", (F.col("tile") % n_tasks).cast("int"))
+    return placed.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(kernel, schema)
+
+
+def _pair_schema(cells: DataFrame) -> str:
+    details = [(name, kind) for name, kind in cells.dtypes if name not in ("member", "item")]
+    return ", ".join(["src bigint, dst bigint, shared bigint", *(f"{end}_{name} {kind}" for end in EDGE for name, kind in details)])

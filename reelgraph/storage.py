@@ -45,13 +45,12 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     The copy lasts as long as the application, or as long as `folder` from `scratch_folder`.
     """
     spark = rows.sparkSession
-    if folder:
-        return write_table(rows, f"{folder}/{uuid.uuid4().hex}", "error")
-    path = new_folder(spark, "scratch")
-    stored = write_table(rows, path, "error")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "scratch")
+    # Without dictionaries the write is faster, and the size on disk stays a fair guide to the size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    return stored
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_with(rows: DataFrame, folder: str | None = None, **metrics: Column) -> tuple[DataFrame, dict]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.operators.components import find_components
-from reelgraph.operators.corating import co_rating_edges, distinct_cells, with_shared_count
+from reelgraph.operators.corating import WEIGHTED_EDGES, distinct_cells, edges_around, with_shared_count
 from reelgraph.operators.graph import EDGE, canonical_edges, join_ends
 from reelgraph.operators.network import strong_network
 from reelgraph.operators.skew import balanced_join
@@ -13,7 +13,6 @@ from reelgraph.storage import materialize, write_table
 from reelgraph.streaming.runner import consume, upsert_batches
 
 CELLS = "member bigint, item bigint"
-STRONG_EDGES = "src bigint, dst bigint, weight bigint"
 
 
 def track_components(vertices: DataFrame, links: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +42,7 @@ def track_strong_edges(history: DataFrame, feed: DataFrame, folder: str) -> Data
     only grow, so each batch just recounts the edges of the users to whom it adds a movie.
     """
     spark = feed.sparkSession
-    edges = KeyedTable(spark, f"{folder}/edges", STRONG_EDGES, EDGE)
+    edges = KeyedTable(spark, f"{folder}/edges", WEIGHTED_EDGES, EDGE)
 
     def cells_before(version: int) -> DataFrame:
         return spark.read.schema(CELLS).parquet(*(f"{folder}/cells/version={earlier}" for earlier in range(version)))
@@ -59,7 +58,7 @@ def track_strong_edges(history: DataFrame, feed: DataFrame, folder: str) -> Data
         version = number + 1
         unseen = distinct_cells(batch).join(cells_before(version), ["member", "item"], "left_anti")
         touched = write_table(unseen, f"{folder}/cells/version={version}").select("member").distinct()
-        edges.upsert(co_rating_edges(cells_before(version + 1), above=threshold, around=touched), version)
+        edges.upsert(edges_around(cells_before(version + 1), touched, above=threshold), version)
 
     if threshold is not None:
         consume(feed, folder, add_ratings)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from reelgraph.session import TASK_ROWS_KEY, build_session
+from reelgraph.session import build_session
 from tests.helpers import write_data_dir
 from tests.odd_tables import all_tables
 
@@ -13,7 +13,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -23,13 +22,6 @@ def spark():
     return session
 
 
-@pytest.fixture
-def limit_tasks(spark):
-    """Lower the rows that a task may hold, so that small inputs take the ways meant for huge ones."""
-    yield lambda n_rows: spark.conf.set(TASK_ROWS_KEY, n_rows)
-    spark.conf.unset(TASK_ROWS_KEY)
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

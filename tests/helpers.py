@@ -7,12 +7,23 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from reelgraph.session import TASK_ROWS_KEY
 from reelgraph.sources.tables import SCHEMAS, table_path
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
 SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string"}
 
 
+def with_task_rows(spark, n_rows):
+    """A session that treats small inputs like huge ones: tasks hold `n_rows` and Spark broadcasts nothing."""
+    if n_rows is None:
+        return spark
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_KEY, n_rows)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def write_rows(path, table, rows):
     """Write tuples as one Parquet file with the schema of the named input table."""
     fields = (field.split() for field in SCHEMAS[table].split(","))
