@@ -4,14 +4,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.functions.hashing import SEED, bucket
 from reelgraph.functions.numeric import dot
-from reelgraph.operators.profiling import stack_tables
+from reelgraph.kernels.vectors import solve_non_negative
 from reelgraph.operators.ratings import CELL
 from reelgraph.operators.skew import balanced_join, hot_keys
+from reelgraph.operators.tables import stack_tables
 from reelgraph.session import run_concurrently, task_count, task_rows
 from reelgraph.storage import materialize, materialize_with
 
@@ -29,6 +30,9 @@ class AlsSettings:
     seed: int = SEED
 
 
+STANDARD_SETTINGS = AlsSettings()
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """`users (user_id, factors)`, `movies (movie_id, factors)` and the mean of the ratings behind them."""
@@ -47,20 +51,21 @@ class FactorModel:
 
     def factor_rows(self) -> DataFrame:
         """All factors in long form: `(side, id, position, value)`."""
-        vectors = stack_tables("side", {"user": self.users.toDF("id", "factors"), "movie": self.movies.toDF("id", "factors")})
-        return vectors.select("side", "id", F.posexplode("factors").alias("position", "value"))
+        sides = {"user": self.users.toDF("id", "factors"), "movie": self.movies.toDF("id", "factors")}
+        return stack_tables("side", sides).select("side", "id", F.posexplode("factors").alias("position", "value"))
 
 
 @dataclass(frozen=True)
 class Codes:
-    """32-bit stand-ins for the 64-bit ids in the column `key`, because MLlib takes nothing wider.
+    """Stand-ins below `span` for the 64-bit ids in the column `key`, because MLlib takes only 32 bits.
 
     MLlib also keeps all rows of an id in one block. An id with more rows than a task may hold therefore gets
-    several codes, each with a random share of its rows, and its factors are the mean of theirs.
+    several codes, and its rows are dealt to them in turn.
     """
 
     key: str
     table: DataFrame
+    span: int
     any_split: bool
 
     @classmethod
@@ -69,30 +74,43 @@ class Codes:
         n_codes = F.ceil(F.count("*") / task_rows(ratings.sparkSession)).alias("n_codes")
         ids = ratings.groupBy(key).agg(n_codes).withColumn("bucket", bucket(CODE_BUCKETS, key))
         taken = F.sum("n_codes").over(Window.partitionBy("bucket").orderBy(key)) - F.col("n_codes")
-        first_code = (taken * CODE_BUCKETS + F.col("bucket")).alias("first_code")
-        table, seen = materialize_with(ids.select(key, first_code, "n_codes"), most=F.max("n_codes"))
-        return cls(key, table, (seen["most"] or 1) > 1)
+        codes = ids.select(key, (taken * CODE_BUCKETS + F.col("bucket")).alias("first_code"), "n_codes")
+        table, seen = materialize_with(codes, last=F.max(_last_code()), most=F.max("n_codes"))
+        return cls(key, table, (seen["last"] or 0) + 1, (seen["most"] or 1) > 1)
 
-    def encode(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's code as `name`."""
-        share = bucket(F.col("n_codes"), F.spark_partition_id(), *rows.columns) if self.any_split else 0
-        coded = balanced_join(rows, self.table, self.key, hot=None if self.any_split else [])
-        return coded.select(*rows.columns, (F.col("first_code") + share * CODE_BUCKETS).alias(name))
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add what `code` needs to each row."""
+        table = self.table.toDF(self.key, f"{self.key}_code", f"{self.key}_codes")
+        return balanced_join(rows, table, self.key, hot=None if self.any_split else [])
+
+    def code(self) -> Column:
+        """A row's code. Any dealing is as good as another, so it may differ when a task is retried."""
+        turn = F.monotonically_increasing_id() % F.col(f"{self.key}_codes") if self.any_split else 0
+        return F.col(f"{self.key}_code") + turn * CODE_BUCKETS
 
     def decode(self, factors: DataFrame, rank: int) -> DataFrame:
-        """MLlib's `(id, features)` as a stored table under the original ids."""
-        last_code = F.col("first_code") + (F.col("n_codes") - 1) * CODE_BUCKETS
-        codes = self.table.select(self.key, F.explode(F.sequence("first_code", last_code, F.lit(CODE_BUCKETS))).alias("id"))
-        vectors = codes.join(factors, "id").select(self.key, F.col("features").cast("array<double>").alias("factors"))
-        if self.any_split:
-            vectors = vectors.groupBy(self.key).agg(F.array(*(F.avg(F.col("factors")[i]) for i in range(rank))).alias("factors"))
-        return materialize(vectors)
+        """MLlib's `(id, features)` as a stored table under the original ids; a split id gets their mean."""
+        every_code = F.explode(F.sequence("first_code", _last_code(), F.lit(CODE_BUCKETS)))
+        found = self.table.select(self.key, every_code.alias("id")).join(factors, "id")
+        if not self.any_split:
+            return materialize(found.select(self.key, F.col("features").cast("array<double>").alias("factors")))
+        mean = F.array(*(F.avg(F.col("features")[i]) for i in range(rank)))
+        return materialize(found.groupBy(self.key).agg(mean.alias("factors")))
+
+    def reunite(self, own: DataFrame, others: DataFrame, ratings: DataFrame, settings: AlsSettings) -> DataFrame:
+        """Replace the factors of each split id by those that fit all of its rows best."""
+        if not self.any_split:
+            return own
+        split = materialize(self.table.where(F.col("n_codes") > 1).select(self.key))
+        solved = solve_factors(balanced_join(ratings, split, self.key, "left_semi"), self.key, others, settings)
+        return materialize(own.join(split, self.key, "left_anti").unionByName(solved))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Usable ratings, coded and stored once so that many models can be fitted to them."""
+    """Usable `ratings` and their coded `rows`, stored once so that many models can be fitted to them."""
 
+    ratings: DataFrame
     rows: DataFrame
     n_rows: int
     mean_rating: float | None
@@ -103,11 +121,13 @@ class TrainingSet:
     def of(cls, ratings: DataFrame) -> "TrainingSet":
         """Code `(user_id, movie_id, rating)`; further columns, such as a fold, pass through."""
         users, movies = run_concurrently(ratings.sparkSession, [partial(Codes.of, ratings, key) for key in CELL])
-        coded = movies.encode(users.encode(ratings, "user"), "item").drop(*CELL)
+        values = [name for name in ratings.columns if name not in CELL]
+        codes = users.code().alias("user"), movies.code().alias("item")
+        coded = movies.attach(users.attach(ratings)).select(*codes, *values)
         rows, seen = materialize_with(coded, n_rows=F.count("*"), mean_rating=F.avg("rating"))
-        return cls(rows, seen["n_rows"], seen["mean_rating"], users, movies)
+        return cls(ratings, rows, seen["n_rows"], seen["mean_rating"], users, movies)
 
-    def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
+    def fit(self, settings: AlsSettings = STANDARD_SETTINGS) -> FactorModel:
         """Fit all rows. Without rows the model knows nobody."""
         spark = self.rows.sparkSession
         if not self.n_rows:
@@ -118,7 +138,10 @@ class TrainingSet:
             partial(self.users.decode, fitted.userFactors, settings.rank),
             partial(self.movies.decode, fitted.itemFactors, settings.rank),
         ]
-        return FactorModel(*run_concurrently(spark, decodes), settings.rank, self.mean_rating)
+        users, movies = run_concurrently(spark, decodes)
+        movies = self.movies.reunite(movies, users, self.ratings, settings)
+        users = self.users.reunite(users, movies, self.ratings, settings)
+        return FactorModel(users, movies, settings.rank, self.mean_rating)
 
 
 def run_als(coded: DataFrame, settings: AlsSettings, n_blocks: int) -> ALSModel:
@@ -136,6 +159,27 @@ def run_als(coded: DataFrame, settings: AlsSettings, n_blocks: int) -> ALSModel:
     return estimator.fit(coded)
 
 
-def als_fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
+def als_fit(ratings: DataFrame, settings: AlsSettings = STANDARD_SETTINGS) -> FactorModel:
     """Fit a model to usable `(user_id, movie_id, rating)` rows; repeats count."""
     return TrainingSet.of(ratings.select(*CELL, "rating")).fit(settings)
+
+
+def solve_factors(ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+    """`(key, factors)`: the non-negative factors with the least regularised error, given the other side's.
+
+    Spark sums the normal equations, so an id costs one small system however many rows it has.
+    """
+    if settings.reg_param <= 0:
+        raise ValueError(f"reg_param must be positive, not {settings.reg_param}")
+    span = range(settings.rank)
+    upper_triangle = [(i, j, settings.reg_param * (i == j)) for i in span for j in span[i:]]
+    products = [F.expr(f"sum(factors[{i}] * factors[{j}] + {ridge}D) AS a{i}_{j}") for i, j, ridge in upper_triangle]
+    targets = F.array(*(F.expr(f"sum(factors[{i}] * rating)") for i in span)).alias("b")
+    sums = balanced_join(ratings, fixed, fixed.columns[0]).groupBy(F.col(key).alias("id")).agg(targets, *products)
+    matrix = F.expr("array({})".format(", ".join(f"a{min(i, j)}_{max(i, j)}" for i in span for j in span)))
+    systems = sums.select("id", matrix.alias("A"), "b")
+    return systems.mapInArrow(solve_non_negative, "id bigint, factors array<double>").toDF(key, "factors")
+
+
+def _last_code() -> Column:
+    return F.col("first_code") + (F.col("n_codes") - 1) * CODE_BUCKETS

@@ -23,12 +23,14 @@ from reelgraph.operators.graph import EDGE, smaller_end_first
 from reelgraph.operators.ranking import top_per_group, top_rows
 from reelgraph.operators.ratings import with_both_ids
 from reelgraph.operators.skew import balanced_join, common_entries
+from reelgraph.operators.tables import literal_table
 from reelgraph.operators.tiles import Workload, measure, pairs_per_item, shared_between, shared_within
 from reelgraph.session import task_rows
 from reelgraph.storage import materialize
 
 WEIGHTED_EDGES = "src bigint, dst bigint, weight bigint"
 CENSUS = f"{WEIGHTED_EDGES}, hit_weight bigint, n_edges bigint"
+HISTOGRAM = "weight bigint, n_edges bigint"
 
 MAX_HITS = 8
 LEAST_HIT_SHARE = 1 / 3
@@ -59,7 +61,7 @@ class Overlaps:
             census = materialize(census) if self.n_hits else census
         rows = census.select("weight", "n_edges")
         if self.n_hits:
-            by_mask = census.sparkSession.createDataFrame(self._pairs_by_hit_weight().items(), rows.schema)
+            by_mask = literal_table(census.sparkSession, self._pairs_by_hit_weight().items(), HISTOGRAM)
             counted_twice = census.where(F.col("hit_weight") > 0).select("hit_weight", -F.col("n_edges"))
             rows = rows.union(by_mask).union(counted_twice)
         return rows.groupBy("weight").agg(F.sum("n_edges").alias("n_edges")).where(F.col("n_edges") > 0)

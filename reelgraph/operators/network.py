@@ -13,8 +13,8 @@ from reelgraph.functions.numeric import total
 from reelgraph.operators.components import find_components, group_sizes
 from reelgraph.operators.corating import Overlaps, busiest_members, co_rating_edges, set_hits_aside
 from reelgraph.operators.graph import EDGE, Graph
-from reelgraph.operators.profiling import stack_tables
 from reelgraph.operators.ranking import with_running_total
+from reelgraph.operators.tables import stack_tables
 from reelgraph.operators.tiles import Workload, measure, shared_within
 from reelgraph.session import run_concurrently, task_rows
 from reelgraph.storage import materialize

@@ -8,7 +8,8 @@ from reelgraph.kernels import reports
 from reelgraph.operators.components import Components, find_components
 from reelgraph.operators.graph import EDGE, Graph, edge_ends, mirrored
 from reelgraph.operators.skew import balanced_join, hot_keys
-from reelgraph.operators.traversal import JoinedSearch, search_by_joins, traverse, union_all
+from reelgraph.operators.tables import literal_table, union_all
+from reelgraph.operators.traversal import JoinedSearch, search_by_joins, traverse
 from reelgraph.session import task_count
 from reelgraph.storage import materialize, materialize_counted, materialize_with, scratch_folder
 
@@ -93,9 +94,8 @@ def estimate_pairs_within(edges: DataFrame, max_hops: int = 10, precision: int =
             last_state = seen["state"]
             offers = balanced_join(arcs, reached.withColumnRenamed("dst", "src"), "src", hot=hot)
             reached = offers.groupBy("dst").agg(F.hll_union_agg("reached").alias("reached"))
-    pairs = F.lit([max(estimates[:hops]) for hops in range(1, max_hops + 1)]).cast("array<bigint>")
-    hops = spark.range(1, max_hops + 1, numPartitions=1).select(F.col("id").cast("int").alias("hops"))
-    return hops.withColumn("n_pairs", F.element_at(pairs, F.col("hops")))
+    rows = ((hops, max(estimates[:hops])) for hops in range(1, max_hops + 1))
+    return literal_table(spark, rows, "hops int, n_pairs bigint")
 
 
 def _own_pairs(graph: Graph, sources: DataFrame | None) -> DataFrame:

@@ -21,6 +21,7 @@ from reelgraph.kernels.reports import Report, on_piece
 from reelgraph.operators.components import Components
 from reelgraph.operators.graph import EDGE, hubs, mirrored
 from reelgraph.operators.skew import balanced_join
+from reelgraph.operators.tables import union_all
 from reelgraph.session import task_count, task_rows
 from reelgraph.storage import materialize, materialize_counted, scratch_folder
 
@@ -104,14 +105,6 @@ def split_by(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return balanced_join(rows, listed, "component", "left_semi"), balanced_join(rows, listed, "component", "left_anti")
 
 
-def union_all(tables: list[DataFrame]) -> DataFrame:
-    """Stack one or more tables, pairwise so that the plan stays shallow however many there are."""
-    if len(tables) == 1:
-        return tables[0]
-    half = len(tables) // 2
-    return union_all(tables[:half]).unionByName(union_all(tables[half:]))
-
-
 def _report_in_tasks(edges: DataFrame, n_edges: int, starts: DataFrame, report: Report, schema: str) -> DataFrame:
     spark = edges.sparkSession
     n_tasks = task_count(spark, n_edges)

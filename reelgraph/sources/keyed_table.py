@@ -49,8 +49,8 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(f"{self.path}/{kind}/version={version}")
 
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        replaced = new.select(F.struct(*self.keys).alias("key"))
-        return old.join(replaced, F.struct(*self.keys) == F.col("key"), "left_anti").unionByName(new)
+        replaced = new.select(F.struct(*self.keys).alias("_replaced"))
+        return old.join(replaced, F.struct(*self.keys) == F.col("_replaced"), "left_anti").unionByName(new)
 
     def _live(self, before: int | None) -> tuple[int | None, list[int]]:
         snapshot = max(self._versions("snapshots", before), default=None)

@@ -8,11 +8,13 @@ from reelgraph.operators.corating import WEIGHTED_EDGES, distinct_cells, edges_a
 from reelgraph.operators.graph import EDGE, canonical_edges, join_ends
 from reelgraph.operators.network import strong_network
 from reelgraph.operators.skew import balanced_join
+from reelgraph.operators.tables import literal_table
 from reelgraph.sources.keyed_table import KeyedTable
 from reelgraph.storage import materialize, write_table
 from reelgraph.streaming.runner import consume, upsert_batches
 
 CELLS = "member bigint, item bigint"
+THRESHOLD = "threshold bigint"
 
 
 def track_components(vertices: DataFrame, links: DataFrame, folder: str) -> DataFrame:
@@ -49,10 +51,9 @@ def track_strong_edges(history: DataFrame, feed: DataFrame, folder: str) -> Data
 
     if edges.next_version() == 0:
         network = strong_network(write_table(distinct_cells(history), f"{folder}/cells/version=0"))
-        about = spark.range(1, numPartitions=1).select(F.lit(network.threshold).cast("bigint").alias("threshold"))
-        write_table(about, f"{folder}/threshold")
+        write_table(literal_table(spark, [(network.threshold,)], THRESHOLD), f"{folder}/threshold")
         edges.upsert(network.graph.edges, 0)
-    threshold = spark.read.schema("threshold bigint").parquet(f"{folder}/threshold").first()["threshold"]
+    threshold = spark.read.schema(THRESHOLD).parquet(f"{folder}/threshold").first()["threshold"]
 
     def add_ratings(batch: DataFrame, number: int) -> None:
         version = number + 1

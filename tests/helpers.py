@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from reelgraph.operators.graph import Graph
 from reelgraph.session import TASK_ROWS_KEY
 from reelgraph.sources.tables import SCHEMAS, table_path
 
@@ -24,6 +25,16 @@ def with_task_rows(spark, n_rows):
     return session
 
 
+def graph_of(spark, edges, isolated=(), kind="bigint"):
+    """A graph with the given undirected edges and further vertices without any."""
+
+    def table(**columns):
+        return spark.createDataFrame(pa.table({name: pa.array(ids, ARROW_TYPES[kind]) for name, ids in columns.items()}))
+
+    vertices = table(id=sorted({*isolated, *(end for edge in edges for end in edge)}))
+    return Graph(vertices, table(src=[min(edge) for edge in edges], dst=[max(edge) for edge in edges]))
+
+
 def write_rows(path, table, rows):
     """Write tuples as one Parquet file with the schema of the named input table."""
     fields = (field.split() for field in SCHEMAS[table].split(","))
