@@ -21,3 +21,8 @@ def in_leading_share(hex_digest: Column, fraction: float) -> Column:
 def bucket(n_buckets: int | Column, *keys: Column | str) -> Column:
     """A number from 0 to `n_buckets - 1` that spreads keys evenly."""
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+
+
+def each_bucket(n_buckets: int) -> Column:
+    """Copy a row once for every number that `bucket` can give."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))

@@ -5,6 +5,7 @@ parallel lists. Pairs are counted by sorting, a slice of members at a time, so m
 """
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,8 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelgraph.kernels.arrays import positions
+
 LEFT, RIGHT, BOTH = 0, 1, 2
-PAIRS_PER_SLICE = 200_000
+PAIRS_PER_SLICE = 100_000
+LOW_BITS = 2**32 - 1
 
 Pairs = dict[str, np.ndarray]
 Summary = Callable[[Pairs], Iterator[pa.RecordBatch]]
@@ -26,6 +30,9 @@ class _Side(NamedTuple):
     member: np.ndarray
     item: np.ndarray
 
+    def columns(self, end: str, rows: np.ndarray) -> Pairs:
+        return {end if name == "member" else f"{end}_{name}": values[rows] for name, values in self.members.items()}
+
 
 def on_tile(summarise: Summary, both_ways: bool) -> Callable:
     """Pass the tile's pairs to `summarise`, each once or in both directions; a `src` never spans two calls."""
@@ -46,18 +53,14 @@ def on_tile(summarise: Summary, both_ways: bool) -> Callable:
     return run
 
 
-def every_pair(pairs: Pairs) -> Iterator[pa.RecordBatch]:
-    """The pairs as they are."""
-    yield pa.record_batch(pairs)
-
-
 def edge_census(pairs: Pairs, above: float) -> Iterator[pa.RecordBatch]:
     """A row for each edge heavier than `above`, and rows without ends that count the others by weight."""
     weight, hit_weight = _weights(pairs)
     heavy = np.flatnonzero(weight > above)
     ends = pairs["src"][heavy], pairs["dst"][heavy]
     names = ["src", "dst", "weight", "hit_weight", "n_edges"]
-    yield pa.record_batch([np.minimum(*ends), np.maximum(*ends), weight[heavy], hit_weight[heavy], np.ones_like(heavy)], names)
+    columns = [np.minimum(*ends), np.maximum(*ends), weight[heavy], hit_weight[heavy], np.ones_like(heavy)]
+    yield pa.record_batch(columns, names)
 
     base = hit_weight.max(initial=0) + 1
     counts = np.bincount((weight * base + hit_weight)[weight <= above])
@@ -77,6 +80,19 @@ def heaviest_per_member(pairs: Pairs, k: int, above: int) -> Iterator[pa.RecordB
     yield pa.record_batch({"src": pairs["src"][best], "dst": pairs["dst"][best], "weight": weight[best]})
 
 
+def similar_candidates(pairs: Pairs, min_jaccard: Fraction) -> Iterator[pa.RecordBatch]:
+    """The pairs, smaller set first, that could still be similar enough once their popular items are counted.
+
+    `shared` covers the items up to the earlier of the two `last_tier`s; that side has `rest` items beyond it.
+    """
+    small, large = pairs["src_size"], pairs["dst_size"]
+    in_order = (small < large) | ((small == large) & (pairs["src"] < pairs["dst"]))
+    rest = np.where(pairs["src_last_tier"] <= pairs["dst_last_tier"], pairs["src_rest"], pairs["dst_rest"])
+    most = np.minimum(pairs["shared"] + rest, small)
+    kept = in_order & (most * min_jaccard.denominator >= (small + large - most) * min_jaccard.numerator)
+    yield pa.record_batch({name: pairs[name][kept] for name in ("src", "dst", "src_size", "dst_size")})
+
+
 def _weights(pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
     hits = np.zeros_like(pairs["shared"])
     if "src_mask" in pairs:
@@ -93,21 +109,17 @@ def _side(lists: pa.Table) -> _Side:
 
 
 def _count(left: _Side, right: _Side, later_only: bool = False) -> Iterator[Pairs]:
-    low_bits = 2**32 - 1
+    """Pair each left cell with its item's right members. Two numbers share a 64-bit key, so one sort orders both."""
     by_item, by_member = np.sort(right.item << 32 | right.member), np.sort(left.member << 32 | left.item)
-    partners, member, item = by_item & low_bits, by_member >> 32, by_member & low_bits
+    partners, member, item = by_item & LOW_BITS, by_member >> 32, by_member & LOW_BITS
     item_start = np.r_[0, np.cumsum(np.bincount(right.item, minlength=item.max(initial=0) + 1))]
     start = np.searchsorted(by_item, item << 32 | member, "right") if later_only else item_start[item]
     length = item_start[item + 1] - start
-    so_far = np.cumsum(length)
-    cuts = np.searchsorted(member, member[np.searchsorted(so_far, np.arange(0, length.sum(), PAIRS_PER_SLICE), "right")])
-    for a, b in pairwise([*np.unique(cuts), len(member)]):
-        n = length[a:b]
-        keys = np.repeat(member[a:b] << 32, n)
-        keys |= partners[np.repeat(start[a:b] - np.cumsum(n) + n, n) + np.arange(len(keys))]
+
+    full_at = np.searchsorted(np.cumsum(length), np.arange(0, length.sum(), PAIRS_PER_SLICE), "right")
+    for a, b in pairwise([*np.unique(np.searchsorted(member, member[full_at])), len(member)]):
+        keys = np.repeat(member[a:b] << 32, length[a:b]) | partners[positions(start[a:b], length[a:b])]
         keys.sort()
-        bounds = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
-        pairs, keys = {"shared": np.diff(bounds)}, keys[bounds[:-1]]
-        for end, side, rows in (("src", left, keys >> 32), ("dst", right, keys & low_bits)):
-            pairs |= {end if name == "member" else f"{end}_{name}": values[rows] for name, values in side.members.items()}
-        yield pairs
+        runs = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+        keys = keys[runs[:-1]]
+        yield {"shared": np.diff(runs), **left.columns("src", keys >> 32), **right.columns("dst", keys & LOW_BITS)}

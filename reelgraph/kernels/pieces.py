@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelgraph.kernels.arrays import ranges
+
 ARCS_PER_SEARCH = 1_000_000
 
 
@@ -24,12 +26,6 @@ class Level(NamedTuple):
     edge: np.ndarray
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every position in the given ranges, after the number of the range that it comes from."""
-    owner = np.repeat(np.arange(len(starts)), lengths)
-    return owner, (starts - np.cumsum(lengths) + lengths)[owner] + np.arange(len(owner))
-
-
 class Piece:
     """Edges between vertices numbered in id order; `root` is each vertex's smallest connected vertex."""
 

@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelgraph.kernels.pieces import Level, Piece, ranges
+from reelgraph.kernels.arrays import ranges
+from reelgraph.kernels.pieces import Level, Piece
 
 Batches = Iterator[pa.RecordBatch]
 Report = Callable[[Piece, np.ndarray], Batches]
@@ -74,8 +75,8 @@ def pair_credits(piece: Piece, sources: np.ndarray) -> Batches:
                     credit = share[row] * near.n_paths[far.parent[step]] / far.n_paths[state[row]]
                     columns = {**_pairs(piece, level, target[row]), **_edges(piece, far.edge[step]), "credit": credit}
                     yield pa.record_batch(columns)
-                    merged, merged_row = np.unique(target[row] * len(near.vertex) + far.parent[step], return_inverse=True)
-                    (target, state), share = np.divmod(merged, len(near.vertex)), np.bincount(merged_row, credit)
+                    merged, into = np.unique(target[row] * len(near.vertex) + far.parent[step], return_inverse=True)
+                    (target, state), share = np.divmod(merged, len(near.vertex)), np.bincount(into, credit)
 
 
 def best_divisions(edges: pa.Table, slack: float) -> pa.Table:

@@ -6,31 +6,37 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-LEAF_SIZE = 256
-QUERIES_AT_ONCE = 8_192
+LEAF_SIZE = 512
+LENGTH_WEIGHT = 4
+QUERIES_AT_ONCE = 4_096
+MAX_PENDING = 100_000
 SCORE_DECIMALS = 12
 SCORE_SLACK = 1e-9
 MAX_SWEEPS = 100_000
-SWEEP_TOLERANCE = 1e-11
+SWEEP_TOLERANCE = 1e-13
+
+# Parallel arrays of query rows and candidate columns; matches also have scores.
+Bans = tuple[np.ndarray, np.ndarray]
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """For each query `(id, factors, banned)`, the `k` allowed candidates with the highest dot product.
 
-    Scores are rounded to `SCORE_DECIMALS` places, so that equal vectors tie and the smaller id wins.
+    Factors are non-negative. Candidates are grouped into compact leaves, and a query skips every leaf that
+    cannot improve its list. Scores are rounded, so that equal vectors tie and the smaller id wins.
     """
     found = [pa.schema({"query": pa.int64(), "match": pa.int64(), "score": pa.float64()}).empty_table()]
-    if candidates.num_rows:
-        candidates = candidates.sort_by("id")
-        ids, vectors = candidates["id"].to_numpy(), _matrix(candidates["factors"])
-        leaves = _leaves(vectors, np.arange(len(ids)))
-        for batch in queries.combine_chunks().to_batches(QUERIES_AT_ONCE):
-            banned_by = pc.list_parent_indices(batch["banned"]).to_numpy()
-            banned = np.searchsorted(ids, pc.list_flatten(batch["banned"]).to_numpy())
-            best = _scan_leaves(_matrix(batch["factors"]), vectors, leaves, banned_by, banned, k)
-            row, slot = np.nonzero(np.isfinite(best.real))
-            matches = ids[-best.imag[row, slot].astype(np.intp)]
-            found.append(pa.table({"query": batch["id"].take(row), "match": matches, "score": best.real[row, slot]}))
+    if not queries.num_rows or not candidates.num_rows:
+        return found[0]
+    candidates = candidates.sort_by("id")
+    ids, vectors = candidates["id"].to_numpy(), _matrix(candidates["factors"])
+    # Short vectors rarely win, so length weighs heavily in how the leaves are formed.
+    leaves = _leaves(np.c_[vectors, LENGTH_WEIGHT * np.linalg.norm(vectors, axis=1)], np.arange(len(ids)))
+    for batch in queries.combine_chunks().to_batches(QUERIES_AT_ONCE):
+        bans = pc.list_parent_indices(batch["banned"]).to_numpy(), np.searchsorted(ids, batch["banned"].flatten())
+        row, column, score = _search(_matrix(batch["factors"]), vectors, leaves, bans, k)
+        found.append(pa.table({"query": batch["id"].take(row), "match": ids[column], "score": score}))
     return pa.concat_tables(found)
 
 
@@ -43,8 +49,9 @@ def solve_non_negative(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         for _ in range(MAX_SWEEPS):
             before = x.copy()
             for i in range(rank):
-                x[:, i] = np.maximum(0, x[:, i] + (target[:, i] - np.einsum("nj,nj->n", gram[:, i], x)) / gram[:, i, i])
-            if np.allclose(x, before, rtol=SWEEP_TOLERANCE, atol=SWEEP_TOLERANCE):
+                shortfall = target[:, i] - np.einsum("nj,nj->n", gram[:, i], x)
+                x[:, i] = np.maximum(0, x[:, i] + shortfall / gram[:, i, i])
+            if (np.abs(x - before).max(axis=1) <= SWEEP_TOLERANCE * x.max(axis=1)).all():
                 break
         else:
             raise RuntimeError("The factors did not converge; raise the regularisation.")
@@ -57,43 +64,57 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _leaves(vectors: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """Halve the vectors along their widest dimension until each group is small and compact."""
+    """Halve the rows along their widest dimension until each group is small; the longer half comes first."""
     if len(rows) <= LEAF_SIZE:
-        return [np.sort(rows)]
-    ordered = rows[np.argsort(vectors[rows, vectors[rows].var(axis=0).argmax()])]
-    return _leaves(vectors, ordered[: len(rows) // 2]) + _leaves(vectors, ordered[len(rows) // 2 :])
-
+        return [rows]
+    ordered = rows[np.argsort(-vectors[rows, vectors[rows].var(axis=0).argmax()])]
+    return [leaf for half in np.array_split(ordered, 2) for leaf in _leaves(vectors, half)]
 
-def _score_bound(directions: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-    """No vector of the leaf scores more with a unit query: a high score needs the two to lie close."""
-    longest = max(np.linalg.norm(leaf, axis=1).max(), SCORE_SLACK)
-    gaps = directions - np.clip(directions, leaf.min(axis=0) / longest, leaf.max(axis=0) / longest)
-    return longest * (1 - np.einsum("ij,ij->i", gaps, gaps) / 2)
 
+def _score_to_reach(queries: np.ndarray, vectors: np.ndarray, leaves: list, bans: Bans, k: int) -> np.ndarray:
+    """For each query, a score that `k` allowed candidates reach in its most promising leaf."""
+    home = (queries @ np.stack([vectors[leaf].mean(axis=0) for leaf in leaves]).T).argmax(axis=1)
+    leaf_of = np.repeat(np.arange(len(leaves)), list(map(len, leaves)))[np.argsort(np.concatenate(leaves))]
+    ban_row, ban_column = bans
+    depth = k + np.bincount(ban_row[leaf_of[ban_column] == home[ban_row]], minlength=len(queries))
+    to_reach = np.full(len(queries), -np.inf)
+    for number, leaf in enumerate(leaves):
+        rows = np.flatnonzero((home == number) & (depth <= len(leaf)))
+        to_reach[rows] = np.sort(queries[rows] @ vectors[leaf].T)[np.arange(len(rows)), -depth[rows]]
+    return to_reach - SCORE_SLACK * (1 + np.abs(to_reach))
 
-def _scan_leaves(
-    queries: np.ndarray, vectors: np.ndarray, leaves: list[np.ndarray], banned_by: np.ndarray, banned: np.ndarray, k: int
-) -> np.ndarray:
-    """Each query visits its most promising leaf, then only those that could still improve its list.
 
-    An entry is `score - row * 1j`: complex numbers order by score first and then by the smaller row.
-    """
+def _search(queries: np.ndarray, vectors: np.ndarray, leaves: list, bans: Bans, k: int) -> Matches:
     lengths = np.linalg.norm(queries, axis=1)
     directions = queries / np.where(lengths > 0, lengths, 1)[:, None]
-    bounds = np.stack([_score_bound(directions, vectors[leaf]) * lengths for leaf in leaves])
-    first_leaf = (queries @ np.stack([vectors[leaf].mean(axis=0) for leaf in leaves]).T).argmax(axis=1)
-    leaf_of = np.repeat(np.arange(len(leaves)), [len(leaf) for leaf in leaves])[np.argsort(np.concatenate(leaves))]
-    bans = np.split(np.argsort(leaf_of[banned]), np.cumsum(np.bincount(leaf_of[banned], minlength=len(leaves))))
-
-    best, place = np.full((len(queries), k), -np.inf, complex), np.empty(len(queries), np.intp)
-    for is_first_visit in (True, False):
-        for number, leaf in enumerate(leaves):
-            to_beat = best[:, 0].real - SCORE_SLACK * (1 + lengths)
-            visits = ((first_leaf == number) == is_first_visit) & (bounds[number] >= to_beat)
-            rows, ban = np.flatnonzero(visits), bans[number][visits[banned_by[bans[number]]]]
-            scores, place[rows] = queries[rows] @ vectors[leaf].T, np.arange(len(rows))
-            scores[place[banned_by[ban]], np.searchsorted(leaf, banned[ban])] = -np.inf
-            gains = scores.max(axis=1) >= to_beat[rows]
-            entries = np.hstack([best[rows[gains]], scores[gains].round(SCORE_DECIMALS) - leaf * 1j])
-            best[rows[gains]] = np.partition(entries, -k, axis=1)[:, -k:]
-    return best
+    to_reach, last_column = _score_to_reach(queries, vectors, leaves, bans, k), np.full(len(queries), len(vectors))
+    pending, n_pending = [], 0
+    for leaf in leaves:
+        block, wanted = vectors[leaf], to_reach - SCORE_SLACK * (1 + np.abs(to_reach))
+        low, high, longest = block.min(axis=0), block.max(axis=0), max(np.linalg.norm(block, axis=1).max(), SCORE_SLACK)
+        # No vector scores more than the leaf's top corner, and a high score needs one close to the query's direction.
+        rows = np.flatnonzero(np.minimum(queries @ high, lengths * longest) >= wanted)
+        gaps = directions.take(rows, axis=0)
+        gaps -= np.minimum(np.maximum(gaps, low / longest), high / longest)
+        rows = rows[lengths[rows] * longest * (1 - np.einsum("ij,ij->i", gaps, gaps) / 2) >= wanted[rows]]
+
+        scores = queries[rows] @ block.T
+        hit, place = np.divmod(np.flatnonzero(scores >= wanted[rows, None]), len(leaf))
+        row, column, score = rows[hit], leaf[place], scores[hit, place].round(SCORE_DECIMALS)
+        enters = (score > to_reach[row]) | ((score == to_reach[row]) & (column < last_column[row]))
+        pending.append((row[enters], column[enters], score[enters]))
+        n_pending += enters.sum()
+        if n_pending > MAX_PENDING:
+            row, column, score = best = _first_k(pending, bans, k)
+            pending, n_pending = [best], 0
+            last = np.arange(len(row)) - np.searchsorted(row, row) == k - 1
+            to_reach[row[last]], last_column[row[last]] = score[last], column[last]
+    return _first_k(pending, bans, k)
+
+
+def _first_k(pending: list[Matches], bans: Bans, k: int) -> Matches:
+    row, column, score = map(np.concatenate, zip(*pending))
+    order = np.lexsort((column, -score, row))
+    order = order[~np.isin((row << 32 | column)[order], bans[0] << 32 | bans[1], assume_unique=True)]
+    order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
+    return row[order], column[order], score[order]

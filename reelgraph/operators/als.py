@@ -12,7 +12,7 @@ from reelgraph.functions.numeric import dot
 from reelgraph.kernels.vectors import solve_non_negative
 from reelgraph.operators.ratings import CELL
 from reelgraph.operators.skew import balanced_join, hot_keys
-from reelgraph.operators.tables import stack_tables
+from reelgraph.operators.tables import literal_table, stack_tables
 from reelgraph.session import run_concurrently, task_count, task_rows
 from reelgraph.storage import materialize, materialize_with
 
@@ -131,7 +131,7 @@ class TrainingSet:
         """Fit all rows. Without rows the model knows nobody."""
         spark = self.rows.sparkSession
         if not self.n_rows:
-            users, movies = (spark.createDataFrame([], f"{key} bigint, factors array<double>") for key in CELL)
+            users, movies = (literal_table(spark, [], f"{key} bigint, factors array<double>") for key in CELL)
             return FactorModel(users, movies, settings.rank, None)
         fitted = run_als(self.rows, settings, task_count(spark, self.n_rows, LEAST_ROWS_PER_BLOCK))
         decodes = [

@@ -7,7 +7,7 @@ connected component analysis", 2020). The bounded rest is contracted in one last
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelgraph.kernels.pieces import stars
 from reelgraph.operators.graph import EDGE, Graph, canonical_edges, drop_isolated_vertices, join_ends, mirrored
 from reelgraph.operators.ranking import with_running_total
-from reelgraph.operators.skew import balanced_join
+from reelgraph.operators.skew import balanced_join, hot_keys
 from reelgraph.session import task_rows
 from reelgraph.storage import materialize, materialize_counted, scratch_folder
 
@@ -32,9 +32,13 @@ class Components:
         """Add the `component` to `vertices`; one without edges is a component by itself."""
         return vertices.join(self.members, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    def label(self, rows: DataFrame, vertex: str = "src") -> DataFrame:
-        """Add to edges, or other `rows`, the `component` of their `vertex` column."""
-        return balanced_join(rows, self.members.withColumnRenamed("id", vertex), vertex)
+    def label(self, edges: DataFrame) -> DataFrame:
+        """Add the `component` to a table with at most one row for each of these edges."""
+        return balanced_join(edges, self.members.withColumnRenamed("id", "src"), "src", hot=self._hot_ends)
+
+    @cached_property
+    def _hot_ends(self) -> list:
+        return hot_keys(self.edges, "src")
 
 
 def find_components(edges: DataFrame) -> Components:
@@ -68,6 +72,11 @@ def ranked_components(members: DataFrame) -> DataFrame:
     return with_running_total(group_sizes(members), "position", F.lit(1), [F.desc("size"), "component"])
 
 
+def component_members(members: DataFrame, component: int | str) -> DataFrame:
+    """The members of the named component."""
+    return members.where(F.col("component") == component)
+
+
 def largest_component(members: DataFrame) -> DataFrame:
     """At most one row: the `component` with most vertices and its `size`; the smaller name wins ties."""
     return group_sizes(members).orderBy(F.desc("size"), "component").limit(1)

@@ -8,19 +8,18 @@ but hits are counted by mask. No item is dropped, and all results are exact.
 
 import math
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions.hashing import SEED, bucket
 from reelgraph.functions.numeric import total
 from reelgraph.kernels.overlaps import edge_census, heaviest_per_member
-from reelgraph.operators.graph import EDGE, smaller_end_first
-from reelgraph.operators.ranking import top_per_group, top_rows
+from reelgraph.operators.graph import EDGE, drop_self_loops
+from reelgraph.operators.ranking import Order, top_per_group, top_rows
 from reelgraph.operators.ratings import with_both_ids
 from reelgraph.operators.skew import balanced_join, common_entries
 from reelgraph.operators.tables import literal_table
@@ -70,7 +69,8 @@ class Overlaps:
         """The same for a random one in `n` of the members."""
         drawn = bucket(n, F.lit(SEED), "member") == 0
         workload = Workload(self.workload.n_cells // n, self.workload.n_pairs // n**2)
-        return Overlaps(self.cells.where(drawn), workload, self.n_hits, self.masks.where(drawn) if self.n_hits else None)
+        masks = self.masks.where(drawn) if self.n_hits else None
+        return Overlaps(self.cells.where(drawn), workload, self.n_hits, masks)
 
     def _pairs_by_hit_weight(self) -> Counter:
         """Count the pairs with a common hit from the sizes of the at most `2 ** MAX_HITS` mask classes."""
@@ -117,16 +117,17 @@ def co_rating_edges(cells: DataFrame, above: int = 0) -> DataFrame:
 
 
 def edges_around(cells: DataFrame, members: DataFrame, above: int = 0) -> DataFrame:
-    """The `co_rating_edges` with an end among the distinct `members`. Only pairs with such an end are formed."""
-    overlaps = set_hits_aside(_of_members_above(cells, above), max_hits=above)
-    chosen = materialize(members.select("member", F.lit(True).alias("chosen")))
-    flagged = balanced_join(overlaps.cells, chosen, "member", "left").fillna(False, ["chosen"])
-    own = flagged.where("chosen")
-    nearby = balanced_join(flagged, materialize(own.select("item").distinct()), "item", "left_semi")
+    """The `co_rating_edges` with an end among the distinct `members`.
 
-    pairs = shared_between(own, nearby, overlaps.workload).where(~F.col("dst_chosen") | (F.col("src") < F.col("dst")))
-    weight = F.col("shared") + (_common_hits("src_mask", "dst_mask") if overlaps.n_hits else 0)
-    return smaller_end_first(pairs).select(*EDGE, weight.alias("weight")).where(F.col("weight") > above)
+    Apart from two scans of `cells`, the work follows the items of those members and not the whole table.
+    """
+    chosen = members.select("member")
+    items = materialize(balanced_join(cells, chosen, "member", "left_semi").select("item").distinct())
+    nearby = balanced_join(cells, items, "item", "left_semi")
+    overlaps = set_hits_aside(_of_members_above(nearby, above), max_hits=above)
+    own = balanced_join(overlaps.cells, chosen, "member", "left_semi")
+    census = shared_between(own, overlaps.cells, overlaps.workload, partial(edge_census, above=above), CENSUS)
+    return drop_self_loops(census).select(*EDGE, "weight").distinct()
 
 
 def weight_histogram(cells: DataFrame) -> DataFrame:
@@ -168,8 +169,8 @@ def nearest_members(cells: DataFrame, k: int = 10, above: int = 0) -> DataFrame:
 def with_shared_count(pairs: DataFrame, cells: DataFrame, name: str) -> DataFrame:
     """Add to given, distinct `(src, dst)` pairs the exact number of items that they share in `cells`."""
     sides = (cells.select(F.col("member").alias(end), "item") for end in EDGE)
-    shared = common_entries(pairs.select(EDGE), *sides, ("src", "dst"), "item").groupBy(EDGE).agg(F.count("*").alias(name))
-    return pairs.join(shared, EDGE, "left").fillna(0, [name])
+    shared = common_entries(pairs.select(EDGE), *sides, ("src", "dst"), "item")
+    return pairs.join(shared.groupBy(EDGE).agg(F.count("*").alias(name)), EDGE, "left").fillna(0, [name])
 
 
 def count_row_pairs(ratings: DataFrame) -> DataFrame:
@@ -186,15 +187,12 @@ def _of_members_above(cells: DataFrame, above: int) -> DataFrame:
     return materialize(balanced_join(cells, busy_enough.select("member"), "member", "left_semi"))
 
 
-def _common_hits(mask: str, other_mask: str) -> Column:
-    return F.bit_count(F.col(mask).bitwiseAND(F.col(other_mask)))
-
-
-def _nearest_by_hits(overlaps: Overlaps, order: Sequence[Column | str], k: int) -> DataFrame:
+def _nearest_by_hits(overlaps: Overlaps, order: Order, k: int) -> DataFrame:
     """The best partners by hits alone. Members with one mask tie, so only its `k + 1` smallest can win."""
     leaders = top_per_group(overlaps.masks, "mask", ["member"], k + 1).select("member", "mask").toDF("dst", "dst_mask")
     offers = leaders.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2**overlaps.n_hits - 1))))
-    offers = offers.select("mask", "dst", _common_hits("mask", "dst_mask").cast("bigint").alias("weight"))
+    n_common = F.bit_count(F.col("mask").bitwiseAND(F.col("dst_mask")))
+    offers = offers.select("mask", "dst", n_common.cast("bigint").alias("weight"))
     best_per_mask = F.broadcast(top_per_group(offers, "mask", order, k + 1))
     arcs = overlaps.masks.withColumnRenamed("member", "src").join(best_per_mask, "mask")
     return arcs.where(F.col("src") != F.col("dst")).select(*EDGE, "weight")

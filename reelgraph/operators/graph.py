@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.operators.skew import balanced_join, hot_keys
+from reelgraph.storage import materialize_counted
 
 EDGE = ["src", "dst"]
 
@@ -102,6 +103,11 @@ def audit_links(vertices: DataFrame, links: DataFrame) -> DataFrame:
     return checked.groupBy(status.alias("status")).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_pairs"))
 
 
+def with_stored_edges(graph: Graph) -> Graph:
+    """The graph with its edges computed once, for when several algorithms read them."""
+    return Graph(graph.vertices, materialize_counted(graph.edges)[0])
+
+
 def topology_only(graph: Graph) -> Graph:
     """The graph without its attributes."""
     return Graph(graph.vertices.select("id"), graph.edges.select(EDGE))

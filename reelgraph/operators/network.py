@@ -15,20 +15,21 @@ from reelgraph.operators.corating import Overlaps, busiest_members, co_rating_ed
 from reelgraph.operators.graph import EDGE, Graph
 from reelgraph.operators.ranking import with_running_total
 from reelgraph.operators.tables import stack_tables
-from reelgraph.operators.tiles import Workload, measure, shared_within
+from reelgraph.operators.tiles import measure
 from reelgraph.session import run_concurrently, task_rows
 from reelgraph.storage import materialize
 
 # A strong edge weighs more than the mean plus this many standard deviations.
 STRONG_DEVIATIONS = 4
 
+LEAST_TASKS_FOR_PILOT = 4
 PILOT_PAIRS = 150_000
 PILOT_MARGIN = 0.6
 
 
 @dataclass(frozen=True)
 class Network:
-    """A `graph` of all members and their strong edges, and the `threshold`, which is None without any edge."""
+    """All members and their strong edges, the `threshold` (None without any edge) and the `weight_stats`."""
 
     graph: Graph
     threshold: int | None
@@ -107,25 +108,24 @@ def estimate_weight_stats(cells: DataFrame, sample_pairs: int = 1_000_000, seed:
     Members are dealt into groups and paired within their group only, which samples pairs evenly and keeps
     the sampled weights exact. The busiest members, whose few edges can dominate the deviation, are all paired.
     """
-    workload = measure(cells)
-    total_weight = workload.n_pairs
+    total_weight = measure(cells).n_pairs
     n_groups = min(max(1, total_weight // sample_pairs), 2**31 - 1)
-    is_busy = F.col("member").isin(busiest_members(cells))
-    own_group = bucket(n_groups, F.lit(seed), "member")
-    groups = F.when(is_busy, F.array(own_group, F.lit(-1))).otherwise(F.array(own_group))
-    dealt = cells.withColumn("group", F.explode(groups)).select(
-        "member", F.xxhash64("item", "group").alias("item"), (F.col("group") < 0).alias("exact"), is_busy.alias("busy")
-    )
-    pairs = shared_within(dealt, Workload(workload.n_cells, total_weight // n_groups))
-    stands_for = F.when(F.col("src_exact"), 1).when(~(F.col("src_busy") & F.col("dst_busy")), n_groups)
-    sampled = weight_stats(pairs.groupBy(F.col("shared").alias("weight")).agg(F.sum(stands_for).alias("n_edges")))
+    busiest, own_group = busiest_members(cells), bucket(n_groups, F.lit(seed), "member")
+    groups = F.when(F.col("member").isin(busiest), F.array(own_group, F.lit(-1))).otherwise(F.array(own_group))
+    dealt = cells.select("item", F.explode(groups).alias("group"), "member")
+
+    src, dst = (dealt.withColumnRenamed("member", end) for end in EDGE)
+    pairs = src.join(dst.hint("merge"), ["item", "group"]).where(F.col("src") < F.col("dst"))
+    edges = pairs.groupBy("group", *EDGE).agg(F.count("*").alias("weight"))
+    both_busy = F.col("src").isin(busiest) & F.col("dst").isin(busiest)
+    sampled = weight_stats(edges.withColumn("n_edges", F.when(F.col("group") < 0, 1).when(~both_busy, n_groups)))
     n_edges = F.coalesce(F.round(total_weight / F.col("mean_weight")), F.lit(0)).cast("bigint")
     return sampled.withColumn("n_edges", n_edges).select(F.lit(total_weight).cast("bigint").alias("total_weight"), "*")
 
 
 def _guess_floor(overlaps: Overlaps, k: float) -> int:
     n_pairs = overlaps.workload.n_pairs
-    if n_pairs <= task_rows(overlaps.cells.sparkSession):
+    if n_pairs <= LEAST_TASKS_FOR_PILOT * task_rows(overlaps.cells.sparkSession):
         return 1
     pilot = overlaps.one_member_in(math.ceil(math.sqrt(n_pairs / PILOT_PAIRS)))
     guess = weight_stats(pilot.histogram()).select(threshold_at(k)).first()[0]

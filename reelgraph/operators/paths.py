@@ -84,10 +84,10 @@ def estimate_pairs_within(edges: DataFrame, max_hops: int = 10, precision: int =
         hot = hot_keys(arcs, "src")
         arcs = arcs.repartition(task_count(spark, n_arcs, ARCS_PER_SKETCH_TASK), *(EDGE if hot else ["dst"]))
         reached = arcs.groupBy("dst").agg(F.hll_sketch_agg("src", precision).alias("reached"))
-        n_others = total(F.hll_sketch_estimate("reached") - 1)
+        n_others, checksum = total(F.hll_sketch_estimate("reached") - 1), F.bit_xor(F.xxhash64("dst", "reached"))
         last_state = None
         for _ in range(max_hops):
-            reached, seen = materialize_with(reached, scratch, n=n_others, state=F.bit_xor(F.xxhash64("dst", "reached")))
+            reached, seen = materialize_with(reached, scratch, n=n_others, state=checksum)
             estimates.append(seen["n"] // 2)
             if seen["state"] == last_state:
                 break
@@ -135,6 +135,7 @@ def _credits_by_joins(search: JoinedSearch) -> list[DataFrame]:
         earned = steps.select("source", "target", *ends, "share").toDF(*keys, "credit")
         if credits:
             inherited = credits[-1].withColumnRenamed("target", "parent").join(steps, ["source", "parent"])
-            earned = earned.unionByName(inherited.groupBy(keys).agg(F.sum(F.col("credit") * F.col("share")).alias("credit")))
+            credit = F.sum(F.col("credit") * F.col("share")).alias("credit")
+            earned = earned.unionByName(inherited.groupBy(keys).agg(credit))
         credits.append(materialize(earned, search.scratch))
     return credits

@@ -22,11 +22,6 @@ def mean_rating_per(ratings: DataFrame, *keys: str) -> DataFrame:
     return ratings.groupBy(*keys).agg(F.avg(finite("rating")).alias("mean_rating"))
 
 
-def average_activity(counts: DataFrame) -> DataFrame:
-    """`avg_ratings`, the mean of the counts from `ratings_per`."""
-    return counts.agg(F.avg("n_ratings").alias("avg_ratings"))
-
-
 def activity_summary(per_user: DataFrame, per_movie: DataFrame) -> DataFrame:
     """One row with a table's size and its average number of ratings per user and per movie."""
     counts = per_user.select(F.col("n_ratings").alias("by_user")).unionByName(

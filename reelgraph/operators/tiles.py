@@ -8,24 +8,23 @@ a whole row of them.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.functions.hashing import bucket
+from reelgraph.functions.hashing import bucket, each_bucket
 from reelgraph.functions.numeric import pairs_among, total
-from reelgraph.kernels.overlaps import BOTH, LEFT, RIGHT, Summary, every_pair, on_tile
-from reelgraph.operators.graph import EDGE
+from reelgraph.kernels.overlaps import BOTH, LEFT, RIGHT, Summary, on_tile
 from reelgraph.operators.skew import balanced_join
-from reelgraph.session import task_count, task_rows
+from reelgraph.session import MAX_TASKS, task_count, task_rows
 from reelgraph.storage import materialize
 
 LEAST_CELLS_PER_TASK = 20_000
 LEAST_PAIRS_PER_TILE = 200_000
 # A task streams through its pairs, so it may count this many times more of them than it may hold rows.
 PAIRS_PER_HELD_ROW = 16
-MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -49,25 +48,25 @@ def measure(cells: DataFrame) -> Workload:
 
 
 def shared_within(
-    cells: DataFrame, workload: Workload, summary: Summary = every_pair, schema: str | None = None, both_ways: bool = False
+    cells: DataFrame, workload: Workload, summary: Summary, schema: str, both_ways: bool = False
 ) -> DataFrame:
-    """`(src, dst, shared)` once for every two members with a common item, in no particular direction.
+    """Count the common items of every two members that have any, and return what `summary` keeps of them.
 
-    Any further column of `cells` describes the member and comes back as `src_<name>` and `dst_<name>`. A
-    `summary` with its `schema` reduces the pairs before they leave their task.
+    `summary` runs in the tile's task. It gets arrays `src`, `dst` and `shared` and gives rows of `schema`. Any
+    further column of `cells` describes the member and reaches it as `src_<name>` and `dst_<name>`.
     """
-    n_blocks = (math.isqrt(int(8 * _tile_count(cells, workload)) + 1) - 1) // 2
+    n_blocks = round(math.sqrt(2 * _tile_count(cells, workload)))
     lists = _member_lists(cells, n_blocks, workload)
     block, partner = F.col("block"), F.col("partner")
     sent = _with_partners(lists, lists, n_blocks, workload).where((block != partner) | (F.size("member") > 1))
     tile = pairs_among(F.greatest(block, partner).cast("bigint") + 1) + F.least(block, partner)
     side = F.when(block < partner, LEFT).when(block > partner, RIGHT).otherwise(BOTH)
     tiles = sent.withColumns({"tile": tile, "side": side})
-    return _count(tiles, n_blocks * (n_blocks + 1) // 2, on_tile(summary, both_ways), schema or _pair_schema(cells))
+    return _count(tiles, n_blocks * (n_blocks + 1) // 2, on_tile(summary, both_ways), schema)
 
 
-def shared_between(left: DataFrame, right: DataFrame, workload: Workload) -> DataFrame:
-    """Like `shared_within`, for each `src` in `left` and `dst` in `right`; `workload` is that of the larger side."""
+def shared_between(left: DataFrame, right: DataFrame, workload: Workload, summary: Summary, schema: str) -> DataFrame:
+    """Like `shared_within`, for each `src` in `left` and `dst` in `right`; `workload` is the larger side's."""
     n_blocks = round(math.sqrt(_tile_count(left, workload)))
     rows, columns = _member_lists(left, n_blocks, workload), _member_lists(right, n_blocks, workload)
     block, partner = F.col("block").cast("bigint"), F.col("partner").cast("bigint")
@@ -76,7 +75,7 @@ def shared_between(left: DataFrame, right: DataFrame, workload: Workload) -> Dat
     tiles = rows_sent.withColumns({"tile": block * n_blocks + partner, "side": F.lit(LEFT)}).unionByName(
         columns_sent.withColumns({"tile": partner * n_blocks + block, "side": F.lit(RIGHT)})
     )
-    return _count(tiles, n_blocks**2, on_tile(every_pair, both_ways=False), _pair_schema(left))
+    return _count(tiles, n_blocks**2, on_tile(summary, both_ways=False), schema)
 
 
 def _tile_count(cells: DataFrame, workload: Workload) -> float:
@@ -93,7 +92,7 @@ def _tile_count(cells: DataFrame, workload: Workload) -> float:
 
 def _is_sparse(cells: DataFrame, n_blocks: int, workload: Workload) -> bool:
     """Whether a typical item is missing from most blocks, or whole blocks would be too much for a task."""
-    fits = workload.n_cells <= 2 * n_blocks * task_rows(cells.sparkSession)
+    fits = workload.n_cells <= n_blocks * task_rows(cells.sparkSession)
     return not fits or n_blocks > max(4, 2 * workload.n_pairs / max(workload.n_cells, 1))
 
 
@@ -114,7 +113,7 @@ def _member_lists(cells: DataFrame, n_blocks: int, workload: Workload) -> DataFr
 def _with_partners(lists: DataFrame, others: DataFrame, n_blocks: int, workload: Workload) -> DataFrame:
     """Copy each list for every `partner` block, or, in sparse data, for those in which `others` have its item."""
     if not _is_sparse(lists, n_blocks, workload):
-        return lists.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        return lists.withColumn("partner", each_bucket(n_blocks))
     blocks = others.groupBy("item").agg(F.collect_list("block").alias("partner"))
     paired = balanced_join(lists, blocks, "item", hot=[])
     if workload.most_pairs > task_rows(lists.sparkSession):
@@ -122,12 +121,7 @@ def _with_partners(lists: DataFrame, others: DataFrame, n_blocks: int, workload:
     return paired.withColumn("partner", F.explode("partner"))
 
 
-def _count(tiles: DataFrame, n_tiles: int, kernel, schema: str) -> DataFrame:
+def _count(tiles: DataFrame, n_tiles: int, kernel: Callable, schema: str) -> DataFrame:
     n_tasks = min(n_tiles, MAX_TASKS)
     placed = tiles.drop("block", "partner").withColumn("task", (F.col("tile") % n_tasks).cast("int"))
     return placed.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(kernel, schema)
-
-
-def _pair_schema(cells: DataFrame) -> str:
-    details = [(name, kind) for name, kind in cells.dtypes if name not in ("member", "item")]
-    return ", ".join(["src bigint, dst bigint, shared bigint", *(f"{end}_{name} {kind}" for end in EDGE for name, kind in details)])

@@ -56,7 +56,8 @@ def search_by_joins(edges: DataFrame, sources: DataFrame, scratch: str | None =
     arcs = mirrored(edges.select(EDGE)).toDF("parent", "target")
     search = JoinedSearch(arcs, hubs(edges), [materialize(start, scratch)], scratch)
     while True:
-        reached = search.expand(search.levels[-1]).groupBy("source", "target").agg(F.sum("parent_paths").alias("n_paths"))
+        steps = search.expand(search.levels[-1])
+        reached = steps.groupBy("source", "target").agg(F.sum("parent_paths").alias("n_paths"))
         # In an undirected graph a step can only lead back into the last two levels.
         behind = union_all(search.levels[-2:])
         level, n_new = materialize_counted(reached.join(behind, ["source", "target"], "left_anti"), scratch)
@@ -95,8 +96,8 @@ def large_components(components: Components, max_edges: int) -> DataFrame | None
     """The components with more than `max_edges` edges, or None if there are none."""
     if components.n_edges <= max_edges:
         return None
-    sizes = components.label(components.edges.groupBy("src").count()).groupBy("component").agg(F.sum("count").alias("n"))
-    large, n_large = materialize_counted(sizes.where(F.col("n") > max_edges).select("component"))
+    sizes = components.label(components.edges.select("src")).groupBy("component").count()
+    large, n_large = materialize_counted(sizes.where(F.col("count") > max_edges).select("component"))
     return large if n_large else None
 
 

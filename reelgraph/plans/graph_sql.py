@@ -25,28 +25,33 @@ def components(g: str) -> str:
 def betweenness(g: str) -> str:
     """After `components`: `g_paths`, the last steps `g_steps` of those paths, `g_credits` and `g_scores`."""
     return f"""
-{g}_search(source, target, distance, n_paths) USING KEY (source, target) AS (
-    SELECT id, id, 0, CAST(1 AS DOUBLE) FROM {g}_vertices
+{g}_search(source, target, distance, n_paths, hop) AS (
+    SELECT id, id, 0, CAST(1 AS DOUBLE), 0 FROM {g}_vertices
     UNION ALL
-    SELECT f.source, a.dst, f.distance + 1, sum(f.n_paths)
-    FROM {g}_search f JOIN {g}_arcs a ON a.src = f.target
-        ANTI JOIN recurring.{g}_search seen ON seen.source = f.source AND seen.target = a.dst
-    GROUP BY f.source, a.dst, f.distance
+    SELECT source, target, min(distance), sum(n_paths), hop + 1 FROM (
+        SELECT * FROM {g}_search WHERE distance >= hop - 1
+        UNION ALL
+        SELECT source, dst, hop + 1, n_paths, hop FROM {g}_search JOIN {g}_arcs ON src = target WHERE distance = hop
+    ) GROUP BY source, target, hop
 ), {g}_paths AS MATERIALIZED (
-    SELECT * FROM {g}_search
+    SELECT source, target, distance, n_paths FROM {g}_search WHERE distance = hop
+), {g}_moves AS MATERIALIZED (
+    SELECT source, src, dst, distance + 1 AS distance, n_paths FROM {g}_paths JOIN {g}_arcs ON src = target
 ), {g}_steps AS MATERIALIZED (
-    SELECT near.source, a.src, a.dst, far.distance, near.n_paths
-    FROM {g}_paths near JOIN {g}_arcs a ON a.src = near.target
-        JOIN {g}_paths far ON far.source = near.source AND far.target = a.dst AND far.distance = near.distance + 1
-), {g}_routes AS MATERIALIZED (
-    SELECT s.source, onward.target, s.src, s.dst, s.distance + onward.distance AS distance,
-        s.n_paths * onward.n_paths AS n_through
-    FROM {g}_steps s JOIN {g}_paths onward ON onward.source = s.dst
-), {g}_credits AS (
-    SELECT source, target, least(src, dst) AS src, greatest(src, dst) AS dst, n_through / n_paths AS credit
-    FROM {g}_routes JOIN {g}_paths USING (source, target, distance)
+    SELECT m.source, src, dst, m.distance, m.n_paths / far.n_paths AS share
+    FROM {g}_moves m JOIN {g}_paths far ON far.source = m.source AND far.target = dst AND far.distance = m.distance
+), {g}_credits(source, target, src, dst, credit) AS (
+    SELECT source, dst, src, dst, share FROM {g}_steps
+    UNION ALL
+    SELECT s.source, later.target, s.src, s.dst, sum(later.credit * s.share)
+    FROM {g}_credits later JOIN {g}_steps s ON s.source = later.source AND s.dst = later.src GROUP BY ALL
+), {g}_flows(source, src, dst, flow) AS (
+    SELECT source, src, dst, share FROM {g}_steps
+    UNION ALL
+    SELECT s.source, s.src, s.dst, sum(later.flow * s.share)
+    FROM {g}_flows later JOIN {g}_steps s ON s.source = later.source AND s.dst = later.src GROUP BY ALL
 ), {g}_scores AS MATERIALIZED (
-    SELECT src, dst, sum(credit) / 2 AS betweenness FROM {g}_credits GROUP BY src, dst
+    SELECT least(src, dst) AS src, greatest(src, dst) AS dst, sum(flow) / 2 AS betweenness FROM {g}_flows GROUP BY 1, 2
 )"""
 
 

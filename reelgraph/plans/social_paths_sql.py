@@ -8,10 +8,13 @@ SCORED = f"{FRIENDS}, {graph_sql.betweenness('friend')}"
 COMPONENTS = f"{FRIENDS} SELECT * FROM friend_components"
 DISTANCES = f"{SCORED} SELECT source, target, distance FROM friend_paths"
 PATH_COUNTS = f"{SCORED} SELECT * FROM friend_paths"
-PAIR_CREDITS = f"{SCORED} SELECT * FROM friend_credits"
 BETWEENNESS = f"{SCORED} SELECT * FROM friend_scores"
 TOP_BAND = f"{SCORED}, {graph_sql.cut('friend', 'rest')} SELECT * FROM friend_band"
 
+PAIR_CREDITS = f"""{SCORED}
+SELECT source, target, least(src, dst) AS src, greatest(src, dst) AS dst, credit FROM friend_credits
+"""
+
 PATH_LISTS = f"""{SCORED}, walks(source, target, path, distance) AS (
     SELECT id, id, id, 0 FROM people
     UNION ALL

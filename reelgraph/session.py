@@ -12,6 +12,8 @@ T = TypeVar("T")
 
 TASK_ROWS_KEY = "spark.reelgraph.taskRows"
 DEFAULT_TASK_ROWS = 2_000_000
+# Beyond this many tiles in a stage, each task takes several of them in turn.
+MAX_TASKS = 100_000
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelgraph.operators.tables import literal_table
 from reelgraph.storage import complete_children
 
 
@@ -32,7 +33,7 @@ class KeyedTable:
         """The current rows, or the rows as they stood before a version."""
         snapshot, changes = self._live(before)
         if snapshot is None:
-            return self.spark.createDataFrame([], self.schema)
+            return literal_table(self.spark, [], self.schema.toDDL())
         rows = self._scan("snapshots", [snapshot]).drop("version")
         if not changes:
             return rows

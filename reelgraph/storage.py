@@ -9,12 +9,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_ROW_COUNTS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back on a temporary one."""
@@ -48,8 +51,9 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "scratch")
     # Without dictionaries the write is faster, and the size on disk stays a fair guide to the size in memory.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+    if folder is None:
+        file_system, location = _locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -61,8 +65,12 @@ def materialize_with(rows: DataFrame, folder: str | None = None, **metrics: Colu
 
 
 def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
-    """Materialise `rows` and count them during the same write."""
+    """Materialise `rows` and count them during the same write. A table that came from here is not copied again."""
+    if rows in _ROW_COUNTS:
+        return rows, _ROW_COUNTS[rows]
     stored, metrics = materialize_with(rows, folder, n_rows=F.count(F.lit(1)))
+    if folder is None:
+        _ROW_COUNTS[stored] = metrics["n_rows"]
     return stored, metrics["n_rows"]
 
 
@@ -83,9 +91,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to `path` ran to its end."""
-    return exists(spark, f"{path}/_SUCCESS")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder rather than a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
 
 
 def complete_children(spark: SparkSession, path: str) -> list[str]:

@@ -13,7 +13,7 @@ from reelgraph.sources.models import read_model, write_model
 from reelgraph.sources.outputs import Outputs
 from reelgraph.sources.tables import read_table
 from reelgraph.streaming import graphs, ratings
-from reelgraph.streaming.runner import batched_reader, replay
+from reelgraph.streaming.runner import batched_reader, stream_table
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,9 +66,9 @@ def stream_corating_edges(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_friend_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the components of the social graph as friendships stream in."""
     outputs = Outputs(spark, "stream_friend_components", output_dir)
-    links = replay(read_table(spark, data_dir, "friendships"), outputs)
+    links = stream_table(data_dir, "friendships", outputs)
     return graphs.track_components(read_table(spark, data_dir, "people"), links, outputs.path("components"))
 
 
 def _feed(data_dir: str, outputs: Outputs) -> DataFrame:
-    return replay(read_table(outputs.spark, data_dir, "rating_feed"), outputs)
+    return stream_table(data_dir, "rating_feed", outputs)

@@ -1,5 +1,7 @@
 """Tables kept current from a stream of rating events or of CSV lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from reelgraph.functions.numeric import finite, is_finite, squared_error
 from reelgraph.operators.als import FactorModel
 from reelgraph.operators.profiling import ratings_per
 from reelgraph.operators.ratings import CELL, latest_events
+from reelgraph.session import run_concurrently
 from reelgraph.sources import csv_files
 from reelgraph.sources.keyed_table import KeyedTable
-from reelgraph.storage import complete_children, materialize
+from reelgraph.storage import complete_children, materialize, write_table
 from reelgraph.streaming.runner import consume, upsert_batches
 
 FILE_COUNTS = "file_name string, n_good bigint, n_bad bigint, n_skipped bigint"
@@ -29,16 +32,20 @@ def each_event_once(feed: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Append good CSV lines to `ratings` and bad ones to `quarantine`; return what each file held."""
     spark = lines.sparkSession
-    tables = {"ratings": csv_files.good_ratings, "quarantine": csv_files.rejected_lines, "counts": csv_files.file_counts}
-
-    def append(checked: DataFrame, number: int) -> None:
-        for name, select in tables.items():
-            select(checked).write.mode("overwrite").parquet(f"{folder}/{name}/batch={number}")
 
-    consume(csv_files.check_lines(lines), folder, append)
+    def append(batch: DataFrame, number: int) -> None:
+        checked = csv_files.check_lines(batch)
+        tables = {
+            "ratings": csv_files.good_ratings(checked),
+            "quarantine": csv_files.rejected_lines(checked),
+            "counts": csv_files.file_counts(checked),
+        }
+        writes = [partial(write_table, rows, f"{folder}/{name}/batch={number}") for name, rows in tables.items()]
+        run_concurrently(spark, writes)
+
+    consume(lines, folder, append)
     batches = [f"{folder}/counts/{name}" for name in complete_children(spark, f"{folder}/counts")]
-    counts = spark.read.schema(FILE_COUNTS).parquet(*batches)
-    return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    return _sum_by("file_name", spark.read.schema(FILE_COUNTS).parquet(*batches))
 
 
 def track_movie_stats(feed: DataFrame, folder: str) -> DataFrame:
@@ -89,12 +96,16 @@ def track_model_error(model: FactorModel, feed: DataFrame, folder: str) -> DataF
             F.sum(F.when(is_scored, squared_error(F.lit(model.mean_rating)))).alias("baseline_squares"),
             F.sum(F.when(is_scored, squared_error(F.col("prediction")))).alias("model_squares"),
         )
-        return stored.unionByName(new).groupBy("received_on").agg(*(F.sum(name).alias(name) for name in new.columns[1:]))
+        return _sum_by("received_on", stored.unionByName(new))
 
     events = each_event_once(feed).select(utc_date("received_at").alias("received_on"), *CELL, "rating")
     days = upsert_batches(events, KeyedTable(feed.sparkSession, folder, DAILY_ERRORS, ["received_on"]), updated_days)
-    errors = (F.sqrt(F.try_divide(f"{kind}_squares", "n_scored")).alias(f"{kind}_rmse") for kind in ("baseline", "model"))
-    return days.select("received_on", "n_events", "n_scored", *errors)
+    errors = {f"{kind}_rmse": F.sqrt(F.try_divide(f"{kind}_squares", "n_scored")) for kind in ("baseline", "model")}
+    return days.withColumns(errors).drop("baseline_squares", "model_squares")
+
+
+def _sum_by(key: str, rows: DataFrame) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
 
 
 def _count_and_mean() -> tuple:

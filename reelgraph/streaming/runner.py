@@ -4,12 +4,15 @@ import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from reelgraph.sources.keyed_table import KeyedTable
 from reelgraph.sources.outputs import Outputs
+from reelgraph.sources.tables import SCHEMAS, read_table, table_path
+from reelgraph.storage import is_folder, write_table
 
 REPLAY_BATCHES = 3
 
@@ -54,12 +57,17 @@ def batched_reader(files: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataStr
     return files.sparkSession.readStream.option("maxFilesPerTrigger", per_batch)
 
 
-def replay(table: DataFrame, outputs: Outputs, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream: its rows are delivered once, unchanged, to an inbox that is read in batches."""
-    spark = table.sparkSession
-    deliveries = table if len(table.inputFiles()) >= n_batches else table.repartition(n_batches)
-    inbox = outputs.once("inbox", deliveries.write.mode("overwrite").parquet)
-    return batched_reader(spark.read.schema(table.schema).parquet(inbox), n_batches).schema(table.schema).parquet(inbox)
+def stream_table(data_dir: str, name: str, outputs: Outputs, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+    """An input table as a stream of about `n_batches` batches.
+
+    A folder is read in place, so a later run picks up the files added since. A table that is a single file is
+    first split, with its rows unchanged, into an inbox among the `outputs`.
+    """
+    spark, path = outputs.spark, table_path(data_dir, name)
+    if not is_folder(spark, path):
+        path = outputs.once("inbox", partial(write_table, read_table(spark, data_dir, name).repartition(n_batches)))
+    files = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return batched_reader(files, n_batches).schema(SCHEMAS[name]).parquet(path)
 
 
 @contextmanager

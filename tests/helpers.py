@@ -11,7 +11,12 @@ from reelgraph.operators.graph import Graph
 from reelgraph.session import TASK_ROWS_KEY
 from reelgraph.sources.tables import SCHEMAS, table_path
 
-ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string"}
 
 
@@ -29,7 +34,7 @@ def graph_of(spark, edges, isolated=(), kind="bigint"):
     """A graph with the given undirected edges and further vertices without any."""
 
     def table(**columns):
-        return spark.createDataFrame(pa.table({name: pa.array(ids, ARROW_TYPES[kind]) for name, ids in columns.items()}))
+        return spark.createDataFrame(pa.table(columns, schema=pa.schema(dict.fromkeys(columns, ARROW_TYPES[kind]))))
 
     vertices = table(id=sorted({*isolated, *(end for edge in edges for end in edge)}))
     return Graph(vertices, table(src=[min(edge) for edge in edges], dst=[max(edge) for edge in edges]))

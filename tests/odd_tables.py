@@ -15,7 +15,8 @@ FEED_START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 def ratings():
     """Many light users around one hit, and two chains of enthusiasts whose tastes overlap heavily."""
     draw = random.Random(1)
-    cells = [(user, movie) for user in range(1, 91) for movie in [HIT, *draw.sample(range(100, 180), draw.randrange(4))]]
+    catalogue = range(100, 180)
+    cells = [(user, movie) for user in range(1, 91) for movie in [HIT, *draw.sample(catalogue, draw.randrange(4))]]
     enthusiasts = [5_000_000_000 + number for number in range(26)]
     cells += [(user, 100 + 2 * place + step) for place, user in enumerate(enthusiasts) for step in range(18)]
     cells += [(user, 7_000_000_000 + step) for user in (-4, -3, 0, 2**63 - 1, -(2**63)) for step in range(17)]
@@ -23,7 +24,8 @@ def ratings():
     rows = [(user, movie, draw.randint(1, 10) / 2, draw.choice([None, 10, 10, 20, 30])) for user, movie in cells]
     rows += rows[:20]
     rows += [(None, HIT, 3.0, 1), (3, None, 3.0, 1), (None, None, None, None), (None, None, None, None)]
-    rows += [(4, 999, None, 5), (5, 998, math.nan, 5), (5, 998, math.nan, 5), (6, HIT, math.inf, 99), (7, HIT, -math.inf, 99)]
+    rows += [(4, 999, None, 5), (5, 998, math.nan, 5), (5, 998, math.nan, 5)]
+    rows += [(6, HIT, math.inf, 99), (7, HIT, -math.inf, 99)]
     rows += [(8, 100, -1.0, -5), (8, 100, 10.0, -5), (9, 100, 3.25, 0), (95, None, 2.0, 1), (96, 997, 0.0, 1)]
     draw.shuffle(rows)
     return rows
@@ -53,10 +55,12 @@ def score_requests():
 
 def rating_lines():
     """Deliberately corrupted CSV text, made up for the tests."""
-    good = ["1,2,3.5,4", " 1 , 2 ,3, 4 ", ",,,", " , , , ", "007,-08,-0.25,-1", "1,2,3.5,4", "9" * 18 + ",1,1." + "3" * 40 + ","]
+    good = ["1,2,3.5,4", " 1 , 2 ,3, 4 ", ",,,", " , , , ", "007,-08,-0.25,-1", "1,2,3.5,4"]
+    good += ["9" * 18 + ",1,1." + "3" * 40 + ","]
     wrong_count = ["1,2,3", "1,2,3,5,4", "1;2;3;4", "\t", "1,2,3,4" * 3_000, '"1,2",3,4,5', "\N{NO-BREAK SPACE}"]
     wrong_field = [
-        *("u1,2,3,4", "+1,2,3,4", "1 1,2,3,4", "9" * 19 + ",1,1,1", '"1",2,3,4', "-,2,3,4", HEADER.upper(), f" {HEADER}"),
+        *("u1,2,3,4", "+1,2,3,4", "1 1,2,3,4", "9" * 19 + ",1,1,1", '"1",2,3,4', "-,2,3,4"),
+        *(HEADER.upper(), f" {HEADER}"),
         *("1,\N{FULLWIDTH DIGIT TWO},3,4", "1,2.0,3,4", "1,2,3.,4", "1,2,.5,4", "1,2,1e3,4", "1,2,NaN,soon"),
         *("1,2,3,4\t", "1,2,3,2020-01-01", "1,2,3,4\N{LINE SEPARATOR}", "1,2,3,4\N{NEXT LINE}"),
     ]
@@ -72,7 +76,7 @@ def rating_lines():
 def social_edges():
     """Shapes with many tied paths: bridged triangles, a chain, a ring, a star, a grid, a clique and a biclique."""
     bridged = [tuple(pair) for pair in ("ab", "ac", "bc", "bd", "de", "df", "dg", "ef", "fg")]
-    chain = list(pairwise(["", " ", "Z", "z", "é", "\N{FULLWIDTH LATIN SMALL LETTER A}", "\N{GRINNING FACE}", "10", "9"]))
+    chain = pairwise(["", " ", "Z", "z", "é", "\N{FULLWIDTH LATIN SMALL LETTER A}", "\N{GRINNING FACE}", "10", "9"])
     ring = [(f"r{i}", f"r{(i + 1) % 6}") for i in range(6)]
     star = [("hub", f"s{i}") for i in range(12)]
     grid = [(f"g{x}{y}", f"g{x + dx}{y + 1 - dx}") for x in range(3) for y in range(4) for dx in (0, 1)]
@@ -98,7 +102,8 @@ def friendships():
 
 
 def edge_removals():
-    return [("b", "a"), ("a", "b"), ("s3", "hub"), ("s3", "hub"), ("p2", "p1"), (" ", ""), ("a", "g"), ("a", "a"), (None, "b"), ("D", "e")]
+    real = [("b", "a"), ("a", "b"), ("s3", "hub"), ("s3", "hub"), ("p2", "p1"), (" ", "")]
+    return [*real, ("a", "g"), ("a", "a"), (None, "b"), ("D", "e")]
 
 
 def all_tables():

@@ -104,6 +104,7 @@ def test_of_two_equal_components_the_one_with_the_smallest_id_is_largest(spark):
     graph = graph_of(spark, [*combinations([2, 3, 4], 2), *combinations([1, 8, 9], 2)], isolated=[0])
     members = components.connected_components(graph)
     assert rows_of(components.largest_component(members)) == [(1, 3)]
+    assert_same_rows(components.component_members(members, 2), [(2, 2), (3, 2), (4, 2)])
     assert_same_rows(components.ranked_components(members), [(1, 3, 1), (2, 3, 2), (0, 1, 3)])
 
 

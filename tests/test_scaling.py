@@ -97,7 +97,7 @@ def test_executors_need_no_copy_of_the_package(tmp_path):
         partial(pieces.stars, max_edges=5),
         reports.on_piece(reports.edge_flows),
         reports.best_divisions,
-        overlaps.on_tile(overlaps.every_pair, both_ways=False),
+        overlaps.on_tile(partial(overlaps.edge_census, above=1), both_ways=False),
         vectors.best_matches,
         vectors.solve_non_negative,
     ]
