@@ -8,7 +8,7 @@ but hits are counted by mask. No item is dropped, and all results are exact.
 
 import math
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
 
@@ -99,7 +99,8 @@ def set_hits_aside(cells: DataFrame, max_hits: int = MAX_HITS) -> Overlaps:
     if workload.most_pairs <= limit or workload.most_pairs * max_hits <= enough:
         return Overlaps(cells, workload)
     crowded = pairs_per_item(cells).where(F.col("n_pairs") > limit).select("item", "n_pairs")
-    hits = dict(crowded.orderBy(F.desc("n_pairs"), "item").limit(max_hits).collect())
+    largest = crowded.orderBy(F.desc("n_pairs"), "item").limit(max_hits + 1).collect()
+    hits = dict(largest[:max_hits])
     if sum(hits.values()) <= enough:
         return Overlaps(cells, workload)
 
@@ -107,7 +108,9 @@ def set_hits_aside(cells: DataFrame, max_hits: int = MAX_HITS) -> Overlaps:
     bit = F.coalesce(*(F.when(F.col("item") == item, 1 << place) for place, item in enumerate(hits)))
     masks = materialize(cells.where(is_hit).groupBy("member").agg(F.bit_or(bit).alias("mask")))
     ordinary = balanced_join(cells.where(~is_hit), masks, "member", "left").fillna(0, ["mask"])
-    return Overlaps(ordinary, replace(workload, n_pairs=workload.n_pairs - sum(hits.values())), len(hits), masks)
+    most_pairs = largest[-1]["n_pairs"] if len(largest) > max_hits else limit
+    rest = Workload(workload.n_cells, workload.n_pairs - sum(hits.values()), most_pairs)
+    return Overlaps(ordinary, rest, len(hits), masks)
 
 
 def co_rating_edges(cells: DataFrame, above: int = 0) -> DataFrame:
@@ -145,12 +148,14 @@ def heaviest_edges(cells: DataFrame, n: int = 5) -> DataFrame:
     """The `n` heaviest edges with their `position`; smaller ids go first on ties.
 
     The edges among the busiest members show a weight that the winners must reach, which rules out every
-    member with fewer items before any of its pairs is formed.
+    member with fewer items before any of its pairs is formed. A winner is also among its own ends' `n` best.
     """
     order = [F.desc("weight"), *EDGE]
     among_busiest = co_rating_edges(cells.where(F.col("member").isin(busiest_members(cells))))
     n_found, lightest = among_busiest.orderBy(*order).limit(n).agg(F.count("*"), F.min("weight")).first()
-    return top_rows(co_rating_edges(cells, above=lightest - 1 if n_found == n else 0), order, n)
+    above = lightest - 1 if n_found == n else 0
+    contenders = nearest_members(_of_members_above(cells, above), n, above).where(F.col("src") < F.col("dst"))
+    return top_rows(contenders.drop("position"), order, n)
 
 
 def nearest_members(cells: DataFrame, k: int = 10, above: int = 0) -> DataFrame:

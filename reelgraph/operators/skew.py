@@ -22,14 +22,14 @@ def fits_one_task(rows: DataFrame) -> bool:
     return n_bytes <= task_rows(rows.sparkSession) * BYTES_PER_ROW
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with more rows than a task should hold, largest first.
+def hot_keys(rows: DataFrame, key: str, max_rows: float | None = None) -> list:
+    """The keys with more than `max_rows` rows, by default more than a task should hold, largest first.
 
     At most `MAX_HOT_KEYS` are returned; any further key holds under a thousandth of the rows.
     """
     if fits_one_task(rows):
         return []
-    crowded = rows.groupBy(key).count().where(F.col("count") > task_rows(rows.sparkSession))
+    crowded = rows.groupBy(key).count().where(F.col("count") > (max_rows or task_rows(rows.sparkSession)))
     return [row[key] for row in crowded.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()]
 
 

@@ -5,6 +5,9 @@ around. Members are hashed into blocks, and a tile is a pair of blocks. Each ite
 lists of its members in those blocks, and the tile's task counts in place. So lists are shuffled rather than
 pairs, every count is final within one task, a popular item is spread over all tiles, and a busy member over
 a whole row of them.
+
+When there are so many blocks that an item has only a member or two in each, those lists would be as many as
+the pairs. The tiles of a row are then merged into one strip, which gets each item's later members as one list.
 """
 
 import math
@@ -17,10 +20,12 @@ from pyspark.sql import functions as F
 from reelgraph.functions.hashing import bucket, each_bucket
 from reelgraph.functions.numeric import pairs_among, total
 from reelgraph.kernels.overlaps import BOTH, LEFT, RIGHT, Summary, on_tile
-from reelgraph.operators.skew import balanced_join
+from reelgraph.operators.skew import balanced_join, hot_keys
 from reelgraph.session import MAX_TASKS, task_count, task_rows
 from reelgraph.storage import materialize
 
+FEW_BLOCKS = 4
+LEAST_LIST_LENGTH = 6
 LEAST_CELLS_PER_TASK = 20_000
 LEAST_PAIRS_PER_TILE = 200_000
 # A task streams through its pairs, so it may count this many times more of them than it may hold rows.
@@ -35,6 +40,11 @@ class Workload:
     n_pairs: int
     most_pairs: int = 0
 
+    @property
+    def partners(self) -> float:
+        """How many other members the item of an average cell has."""
+        return 2 * self.n_pairs / max(self.n_cells, 1)
+
 
 def pairs_per_item(cells: DataFrame) -> DataFrame:
     """`(item, n_cells, n_pairs)`, without forming any pair."""
@@ -55,14 +65,16 @@ def shared_within(
     `summary` runs in the tile's task. It gets arrays `src`, `dst` and `shared` and gives rows of `schema`. Any
     further column of `cells` describes the member and reaches it as `src_<name>` and `dst_<name>`.
     """
+    spark = cells.sparkSession
     n_blocks = round(math.sqrt(2 * _tile_count(cells, workload)))
-    lists = _member_lists(cells, n_blocks, workload)
-    block, partner = F.col("block"), F.col("partner")
-    sent = _with_partners(lists, lists, n_blocks, workload).where((block != partner) | (F.size("member") > 1))
-    tile = pairs_among(F.greatest(block, partner).cast("bigint") + 1) + F.least(block, partner)
-    side = F.when(block < partner, LEFT).when(block > partner, RIGHT).otherwise(BOTH)
-    tiles = sent.withColumns({"tile": tile, "side": side})
-    return _count(tiles, n_blocks * (n_blocks + 1) // 2, on_tile(summary, both_ways), schema)
+    lists_are_short = n_blocks > max(FEW_BLOCKS, workload.partners / LEAST_LIST_LENGTH)
+    if lists_are_short and workload.most_pairs <= PAIRS_PER_HELD_ROW * task_rows(spark):
+        n_tiles = task_count(spark, workload.n_pairs)
+        tiles = _strips(cells, n_tiles, workload)
+    else:
+        n_tiles = n_blocks * (n_blocks + 1) // 2
+        tiles = _squares(cells, n_blocks, workload)
+    return _count(tiles, n_tiles, workload, on_tile(summary, both_ways), schema)
 
 
 def shared_between(left: DataFrame, right: DataFrame, workload: Workload, summary: Summary, schema: str) -> DataFrame:
@@ -75,7 +87,7 @@ def shared_between(left: DataFrame, right: DataFrame, workload: Workload, summar
     tiles = rows_sent.withColumns({"tile": block * n_blocks + partner, "side": F.lit(LEFT)}).unionByName(
         columns_sent.withColumns({"tile": partner * n_blocks + block, "side": F.lit(RIGHT)})
     )
-    return _count(tiles, n_blocks**2, on_tile(summary, both_ways=False), schema)
+    return _count(tiles, n_blocks**2, workload, on_tile(summary, both_ways=False), schema)
 
 
 def _tile_count(cells: DataFrame, workload: Workload) -> float:
@@ -90,10 +102,47 @@ def _tile_count(cells: DataFrame, workload: Workload) -> float:
     return max(1, for_cores, workload.n_pairs / (PAIRS_PER_HELD_ROW * limit), for_memory)
 
 
+def _squares(cells: DataFrame, n_blocks: int, workload: Workload) -> DataFrame:
+    """The lists for a tile per unordered pair of blocks."""
+    lists = _member_lists(cells, n_blocks, workload)
+    block, partner = F.col("block"), F.col("partner")
+    sent = _with_partners(lists, lists, n_blocks, workload).where((block != partner) | (F.size("member") > 1))
+    tile = pairs_among(F.greatest(block, partner).cast("bigint") + 1) + F.least(block, partner)
+    side = F.when(block < partner, LEFT).when(block > partner, RIGHT).otherwise(BOTH)
+    return sent.withColumns({"tile": tile, "side": side})
+
+
+def _strips(cells: DataFrame, n_blocks: int, workload: Workload) -> DataFrame:
+    """The lists for two tiles per block: the block with itself, and the block with all later ones.
+
+    Every item is known to be small enough for one row. Busy members go into extra blocks at the very end, so
+    that their pairs are counted in their partners' strips instead of piling up in their own.
+    """
+    spark, fields = cells.sparkSession, [name for name in cells.columns if name != "item"]
+    busy = hot_keys(cells, "member", max_rows=task_rows(spark) / max(workload.partners, 1))
+    block = bucket(n_blocks, "member") + F.when(F.col("member").isin(busy), n_blocks).otherwise(0)
+    entries = F.sort_array(F.collect_list(F.struct(block.alias("blocks"), *fields))).alias("entries")
+    items = cells.repartition(task_count(spark, workload.n_cells), "item").groupBy("item").agg(entries)
+    items = items.select("item", *(F.col("entries")[name].alias(name) for name in ("blocks", *fields)))
+
+    # A block's members fill the places from `start` up to, but not including, `end`.
+    runs = items.withColumn("found", F.array_distinct("blocks")).select("*", F.posexplode("found").alias("n", "block"))
+    start, after_last = F.array_position("blocks", F.col("block")), F.size("blocks") + 1
+    end = F.coalesce(F.array_position("blocks", F.get("found", F.col("n") + 1)), after_last)
+    runs = runs.withColumns({"start": start, "end": end}).withColumn("side", F.explode(F.lit([LEFT, RIGHT, BOTH])))
+    start, end, side = F.col("start"), F.col("end"), F.col("side")
+    first = F.when(side == RIGHT, end).otherwise(start).cast("int")
+    length = F.when(side == RIGHT, after_last - end).otherwise(end - start).cast("int")
+    has_pairs = F.when(side == BOTH, end - start > 1).otherwise(end < after_last)
+    tile = F.col("block").cast("bigint") + F.when(side == BOTH, 2 * n_blocks).otherwise(0)
+    slices = (F.slice(name, first, length).alias(name) for name in fields)
+    return runs.where(has_pairs).select("item", *slices, tile.alias("tile"), "side")
+
+
 def _is_sparse(cells: DataFrame, n_blocks: int, workload: Workload) -> bool:
     """Whether a typical item is missing from most blocks, or whole blocks would be too much for a task."""
     fits = workload.n_cells <= n_blocks * task_rows(cells.sparkSession)
-    return not fits or n_blocks > max(4, 2 * workload.n_pairs / max(workload.n_cells, 1))
+    return not fits or n_blocks > max(FEW_BLOCKS, workload.partners)
 
 
 def _member_lists(cells: DataFrame, n_blocks: int, workload: Workload) -> DataFrame:
@@ -121,7 +170,8 @@ def _with_partners(lists: DataFrame, others: DataFrame, n_blocks: int, workload:
     return paired.withColumn("partner", F.explode("partner"))
 
 
-def _count(tiles: DataFrame, n_tiles: int, kernel: Callable, schema: str) -> DataFrame:
-    n_tasks = min(n_tiles, MAX_TASKS)
+def _count(tiles: DataFrame, n_tiles: int, workload: Workload, kernel: Callable, schema: str) -> DataFrame:
+    worthwhile = max(tiles.sparkSession.sparkContext.defaultParallelism, workload.n_pairs // LEAST_PAIRS_PER_TILE)
+    n_tasks = min(n_tiles, worthwhile, MAX_TASKS)
     placed = tiles.drop("block", "partner").withColumn("task", (F.col("tile") % n_tasks).cast("int"))
     return placed.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(kernel, schema)

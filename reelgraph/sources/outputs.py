@@ -1,12 +1,11 @@
 """The folder in which one run of a job keeps its tables."""
 
-import hashlib
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgraph.storage import exists, new_folder, touch, version_stamp, write_table
+from reelgraph.storage import new_folder, read_note, version_stamp, write_note, write_table
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +19,7 @@ class Outputs:
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None, inputs: Sequence[str] = ()):
         self.spark = spark
         self.folder = folder or new_folder(spark, job)
-        stamps = [job, *(version_stamp(spark, path) for path in inputs)]
-        self._marker = "_FINISHED_" + hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16]
+        self._origin = "\n".join([job, *(version_stamp(spark, path) for path in inputs)])
         log.info("%s keeps its tables in %s", job, self.folder)
 
     def path(self, name: str) -> str:
@@ -35,12 +33,15 @@ class Outputs:
     def once(self, name: str, write: Callable[[str], object]) -> str:
         """Call `write` with the output's path unless an earlier run finished that; return the path."""
         path = self.path(name)
-        marker = f"{path}/{self._marker}"
-        if exists(self.spark, marker):
+        marker = f"{path}/_FINISHED"
+        found = read_note(self.spark, marker)
+        if found == self._origin:
             log.info("Reusing %s", path)
-        else:
-            write(path)
-            touch(self.spark, marker)
+            return path
+        if found:
+            write_note(self.spark, marker, "")
+        write(path)
+        write_note(self.spark, marker, self._origin)
         return path
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -103,10 +103,20 @@ def complete_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text into a file, replacing what it held."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text from `write_note`, or None if there is no such file."""
+    if not exists(spark, path):
+        return None
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def version_stamp(spark: SparkSession, path: str) -> str:

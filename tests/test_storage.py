@@ -1,5 +1,6 @@
 """Stored tables: where they lie, what replaces what, and how runs resume."""
 
+from functools import partial
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -22,11 +23,11 @@ from reelgraph.plans import (
     social_sql,
 )
 from reelgraph.sources.csv_files import read_ratings_csv
-from reelgraph.sources.datasets import read_graph
+from reelgraph.sources.datasets import read_graph, write_graph
 from reelgraph.sources.keyed_table import KeyedTable
 from reelgraph.sources.outputs import Outputs
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows, write_data_dir
+from tests.helpers import assert_matches_sql, assert_same_rows, graph_of, rows_of, sql_rows, write_data_dir
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -90,6 +91,15 @@ def test_a_stage_is_rebuilt_when_its_input_changes(spark, tmp_path):
     assert run(5) == 5
 
 
+def test_a_stage_of_several_tables_is_not_mistaken_for_that_of_an_earlier_input(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text(name)
+    for name, n_rows in (("a", 1), ("b", 2), ("a", 1)):
+        outputs = Outputs(spark, "job", f"{tmp_path}/out", inputs=[f"{tmp_path}/{name}"])
+        path = outputs.once("graph", partial(write_graph, graph_of(spark, [], isolated=range(n_rows))))
+        assert read_graph(spark, path).vertices.count() == n_rows
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

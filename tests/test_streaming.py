@@ -101,6 +101,15 @@ def test_the_model_beats_the_mean_on_the_feed(spark, medium_dir):
     assert math.sqrt(model / mean) <= 0.8
 
 
+def test_a_folder_is_read_in_place_and_later_files_are_added(spark, odd_dir, tmp_path):
+    for part in (0, 1):
+        rows = odd_tables.rating_feed()[part::2]
+        write_rows(tmp_path / "rating_feed.parquet" / f"{part}.parquet", "rating_feed", rows)
+        result = jobs.stream_movie_stats(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_matches_sql(result, odd_dir, jobs_sql.MOVIE_STATS)
+    assert not (tmp_path / "out" / "inbox").exists()
+
+
 def test_no_events_give_no_days(spark, empty_dir):
     assert rows_of(jobs.stream_model_error(spark, empty_dir)) == []
 
