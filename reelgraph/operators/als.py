@@ -16,6 +16,7 @@ from reelgraph.operators.tables import literal_table, stack_tables
 from reelgraph.session import run_concurrently, task_count, task_rows
 from reelgraph.storage import materialize, materialize_with
 
+# A prime, so that the codes of a split id fall into different blocks.
 CODE_BUCKETS = 1_021
 LEAST_ROWS_PER_BLOCK = 40_000
 

@@ -31,6 +31,7 @@ WEIGHTED_EDGES = "src bigint, dst bigint, weight bigint"
 CENSUS = f"{WEIGHTED_EDGES}, hit_weight bigint, n_edges bigint"
 HISTOGRAM = "weight bigint, n_edges bigint"
 
+# Up to this many items become masks, provided that together they give this share of all pairs.
 MAX_HITS = 8
 LEAST_HIT_SHARE = 1 / 3
 BUSIEST_MEMBERS = 100

@@ -57,9 +57,9 @@ def edge_ends(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array(*EDGE)).alias("id"))
 
 
-def hubs(edges: DataFrame) -> list:
-    """The vertices with more edges than a task should hold."""
-    return hot_keys(edge_ends(edges), "id")
+def hubs(edges: DataFrame, max_degree: float | None = None) -> list:
+    """The vertices with more than `max_degree` edges, by default more than a task should hold."""
+    return hot_keys(edge_ends(edges), "id", max_degree)
 
 
 def join_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner", hot: Sequence | None = None) -> DataFrame:

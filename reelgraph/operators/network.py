@@ -22,6 +22,8 @@ from reelgraph.storage import materialize
 # A strong edge weighs more than the mean plus this many standard deviations.
 STRONG_DEVIATIONS = 4
 
+# A pilot runs once the pairs would fill this many tasks. It counts about `PILOT_PAIRS` of them, and the floor
+# is `PILOT_MARGIN` times its threshold. None of these values changes a result.
 LEAST_TASKS_FOR_PILOT = 4
 PILOT_PAIRS = 150_000
 PILOT_MARGIN = 0.6

@@ -16,7 +16,7 @@ BYTES_PER_ROW = 4
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the planner's size for `rows` is within what one task may hold.
 
-    That size comes from the stored files and is an upper bound for filters, aggregates and joins.
+    That size starts from the stored files. Filters and aggregates do not lower its row count and joins multiply it.
     """
     n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return n_bytes <= task_rows(rows.sparkSession) * BYTES_PER_ROW

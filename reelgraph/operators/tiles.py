@@ -21,15 +21,15 @@ from reelgraph.functions.hashing import bucket, each_bucket
 from reelgraph.functions.numeric import pairs_among, total
 from reelgraph.kernels.overlaps import BOTH, LEFT, RIGHT, Summary, on_tile
 from reelgraph.operators.skew import balanced_join, hot_keys
-from reelgraph.session import MAX_TASKS, task_count, task_rows
+from reelgraph.session import MAX_TASKS, STREAMED_PER_HELD_ROW, task_count, task_rows
 from reelgraph.storage import materialize
 
+# Up to this many blocks, sending every list to all of them is cheaper than finding out where it is needed.
 FEW_BLOCKS = 4
+# Below this many members per list, strips are cheaper than square tiles.
 LEAST_LIST_LENGTH = 6
 LEAST_CELLS_PER_TASK = 20_000
 LEAST_PAIRS_PER_TILE = 200_000
-# A task streams through its pairs, so it may count this many times more of them than it may hold rows.
-PAIRS_PER_HELD_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def shared_within(
     spark = cells.sparkSession
     n_blocks = round(math.sqrt(2 * _tile_count(cells, workload)))
     lists_are_short = n_blocks > max(FEW_BLOCKS, workload.partners / LEAST_LIST_LENGTH)
-    if lists_are_short and workload.most_pairs <= PAIRS_PER_HELD_ROW * task_rows(spark):
+    if lists_are_short and workload.most_pairs <= STREAMED_PER_HELD_ROW * task_rows(spark):
         n_tiles = task_count(spark, workload.n_pairs)
         tiles = _strips(cells, n_tiles, workload)
     else:
@@ -99,7 +99,7 @@ def _tile_count(cells: DataFrame, workload: Workload) -> float:
     limit = task_rows(spark)
     for_cores = min(spark.sparkContext.defaultParallelism, workload.n_pairs // LEAST_PAIRS_PER_TILE)
     for_memory = min((workload.n_cells / limit) ** 2, workload.n_pairs / limit)
-    return max(1, for_cores, workload.n_pairs / (PAIRS_PER_HELD_ROW * limit), for_memory)
+    return max(1, for_cores, workload.n_pairs / (STREAMED_PER_HELD_ROW * limit), for_memory)
 
 
 def _squares(cells: DataFrame, n_blocks: int, workload: Workload) -> DataFrame:

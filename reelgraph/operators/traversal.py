@@ -22,7 +22,7 @@ from reelgraph.operators.components import Components
 from reelgraph.operators.graph import EDGE, hubs, mirrored
 from reelgraph.operators.skew import balanced_join
 from reelgraph.operators.tables import union_all
-from reelgraph.session import task_count, task_rows
+from reelgraph.session import STREAMED_PER_HELD_ROW, task_count, task_rows
 from reelgraph.storage import materialize, materialize_counted, scratch_folder
 
 SOURCES_PER_COPY = 256
@@ -53,8 +53,11 @@ class JoinedSearch:
 def search_by_joins(edges: DataFrame, sources: DataFrame, scratch: str | None = None) -> JoinedSearch:
     """Expand from all `sources` at once, one stored level per hop, until no new vertex turns up."""
     start = sources.select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(1.0).alias("n_paths"))
+    start, n_sources = materialize_counted(start, scratch)
+    # Every source may arrive at a vertex at once, so the more there are, the sooner a vertex counts as a hub.
+    max_degree = task_rows(edges.sparkSession) * min(1, STREAMED_PER_HELD_ROW / max(n_sources, 1))
     arcs = mirrored(edges.select(EDGE)).toDF("parent", "target")
-    search = JoinedSearch(arcs, hubs(edges), [materialize(start, scratch)], scratch)
+    search = JoinedSearch(arcs, hubs(edges, max_degree), [start], scratch)
     while True:
         steps = search.expand(search.levels[-1])
         reached = steps.groupBy("source", "target").agg(F.sum("parent_paths").alias("n_paths"))
@@ -110,7 +113,8 @@ def _report_in_tasks(edges: DataFrame, n_edges: int, starts: DataFrame, report:
     spark = edges.sparkSession
     n_tasks = task_count(spark, n_edges)
     if n_edges > EDGES_PER_COPIER:
-        edges = edges.repartition(task_count(spark, n_edges), *EDGE)
+        # Making the copies of a large component is itself too much work for one task.
+        edges = edges.repartition(n_tasks, *EDGE)
     n_copies = F.least(F.ceil(F.count("*") / SOURCES_PER_COPY), F.lit(n_tasks)).cast("int")
     copies = starts.groupBy("component").agg(n_copies.alias("n_copies"))
 

@@ -12,6 +12,8 @@ T = TypeVar("T")
 
 TASK_ROWS_KEY = "spark.reelgraph.taskRows"
 DEFAULT_TASK_ROWS = 2_000_000
+# A task may stream through this many times more rows than it may hold.
+STREAMED_PER_HELD_ROW = 16
 # Beyond this many tiles in a stage, each task takes several of them in turn.
 MAX_TASKS = 100_000
 

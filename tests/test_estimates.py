@@ -74,6 +74,7 @@ def test_small_components_get_exact_betweenness(spark, data_dir):
     assert_matches_sql(network.approx_edge_betweenness(spark, data_dir), data_dir, exact)
 
 
+@pytest.mark.slow
 def test_sampled_betweenness_of_a_large_tree(spark):
     n, draw = 16_000, random.Random(7)
     parents = {child: draw.randrange(child) for child in range(1, n)}

@@ -17,7 +17,7 @@ from tests.helpers import assert_same_rows, graph_of, rows_of, sql_rows, with_ta
 BRIDGED = {"ab": 5, "ac": 1, "bc": 5, "bd": 12, "de": 4.5, "df": 4, "dg": 4.5, "ef": 1.5, "fg": 1.5}
 
 
-@pytest.fixture(params=[None, 4], ids=["in_tasks", "by_joins"])
+@pytest.fixture(params=[None, pytest.param(4, marks=pytest.mark.slow)], ids=["in_tasks", "by_joins"])
 def session(request, spark):
     return with_task_rows(spark, request.param)
 

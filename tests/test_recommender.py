@@ -96,6 +96,7 @@ def test_planted_tastes_are_recovered(planted, reg_param, bound):
     assert errors["test_rmse"] < bound < 0.8 < errors["baseline_rmse"]
 
 
+@pytest.mark.slow
 def test_a_user_with_a_third_of_the_rows_is_split_at_no_cost_in_accuracy(spark):
     rows = planted_ratings()
     rows += [row for row in rows if row[0] == 5 << 32] * 100
@@ -128,6 +129,7 @@ def test_exactly_the_scorable_rows_are_predicted(spark, odd_dir):
     assert all(0 <= row["prediction"] < math.inf for row in predictions.collect())
 
 
+@pytest.mark.slow
 def test_training_error_is_below_held_out_error_at_every_rank(spark, medium_dir):
     report = recommender.als_overfitting_by_rank(spark, medium_dir).collect()
     assert sorted(row["rank"] for row in report) == [10, 25, 40, 50]
@@ -136,6 +138,7 @@ def test_training_error_is_below_held_out_error_at_every_rank(spark, medium_dir)
 
 
 @pytest.mark.parametrize("max_codes", [tuning.MAX_CODES, 1], ids=["folds_together", "folds_apart"])
+@pytest.mark.slow
 def test_each_fold_scores_as_a_separate_fit_without_it_would(spark, monkeypatch, max_codes):
     draw = random.Random(9)
     noise = [(user, movie, draw.uniform(1, 5), draw.randrange(3)) for user, movie, _ in planted_ratings()]
@@ -162,6 +165,7 @@ def test_a_search_picks_and_refits_the_best_combination(planted):
     assert best["grid_stddev"] == pytest.approx(statistics.stdev(errors))
 
 
+@pytest.mark.slow
 def test_the_rank_search_beats_the_mean(spark, medium_dir):
     report = recommender.als_tune_rank_only(spark, medium_dir).collect()
     assert sorted(row[:2] for row in report) == [(10, 0.1), (15, 0.1), (20, 0.1)]

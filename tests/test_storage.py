@@ -176,6 +176,7 @@ def test_a_stopped_run_resumes_from_the_stored_subgraph(spark, odd_dir, tmp_path
     assert_matches_sql(resumed, odd_dir, sampled_network_sql.USER_COMMUNITIES)
 
 
+@pytest.mark.slow
 def test_the_full_analysis_reports_every_stage_and_resumes(spark, tmp_path, monkeypatch):
     rows = [row for row in odd_tables.ratings() if None not in row[:3] and abs(row[0]) < 10**18 and abs(row[2]) < 99]
     lines = [("all.csv", number, f"{user},{movie},{stars},") for number, (user, movie, stars, _) in enumerate(rows, 1)]
