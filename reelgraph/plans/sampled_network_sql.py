@@ -19,6 +19,7 @@ WITH RECURSIVE {SAMPLE}, {graph_sql.co_rating_network("sampled_ratings")}, large
 
 _SCORED = f"{_SUBGRAPH}, {graph_sql.components('largest')}, {graph_sql.betweenness('largest')}"
 
+SAMPLED_USERS = f"WITH {SAMPLE} SELECT * FROM sampled_users"
 SAMPLED_RATINGS = f"WITH {SAMPLE} SELECT * FROM sampled_ratings"
 STRONG_EDGES = f"{_SUBGRAPH} SELECT *, (SELECT threshold FROM weight_stats) AS threshold FROM strong_edges"
 SUBGRAPH_EDGES = f"{_SUBGRAPH} SELECT * FROM largest_edges"

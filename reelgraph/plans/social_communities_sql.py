@@ -18,6 +18,11 @@ COMMUNITIES_AFTER_CUT = f"""{_CUT}
 SELECT id, component, size AS component_size, label FROM rest_components JOIN rest_labels USING (id)
 """
 
+SIZES_AFTER_CUT = f"""{_CUT}
+SELECT component, size, row_number() OVER (ORDER BY size DESC, component) AS position
+FROM rest_components WHERE id = component
+"""
+
 
 def _counts(stage: str, g: str) -> str:
     return f"""
