@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.hashing import bucket
 from reelgraph.session import task_rows
+from reelgraph.storage import known_row_bound
 
 MAX_HOT_KEYS = 1_000
 SALTS_PER_CORE = 2
 BYTES_PER_ROW = 4
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the planner's size for `rows` is within what one task may hold.
+def fits_one_task(rows: DataFrame, max_rows: float | None = None) -> bool:
+    """Whether `rows` are few bytes on disk and, by count, at most `max_rows` or what one task may hold.
 
-    That size starts from the stored files. Filters and aggregates do not lower its row count and joins multiply it.
+    The planner's size can only say no, since well-compressed files hide any number of rows.
     """
-    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return n_bytes <= task_rows(rows.sparkSession) * BYTES_PER_ROW
+    limit = task_rows(rows.sparkSession)
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit * BYTES_PER_ROW:
+        return False
+    limit, bound = max_rows or limit, known_row_bound(rows)
+    return (bound is not None and bound <= limit) or rows.count() <= limit
 
 
 def hot_keys(rows: DataFrame, key: str, max_rows: float | None = None) -> list:
@@ -27,7 +31,7 @@ def hot_keys(rows: DataFrame, key: str, max_rows: float | None = None) -> list:
 
     At most `MAX_HOT_KEYS` are returned; any further key holds under a thousandth of the rows.
     """
-    if fits_one_task(rows):
+    if fits_one_task(rows, max_rows):
         return []
     crowded = rows.groupBy(key).count().where(F.col("count") > (max_rows or task_rows(rows.sparkSession)))
     return [row[key] for row in crowded.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()]

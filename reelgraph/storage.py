@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-_ROW_COUNTS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_NARROWING_STEPS = {"Project", "Filter", "Aggregate", "Window", "WindowGroupLimit", "Sort", "GlobalLimit", "LocalLimit"}
+_ROW_COUNTS: dict[str, int] = {}
+_COUNTED: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,35 +49,48 @@ def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFram
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
-    The copy lasts as long as the application, or as long as `folder` from `scratch_folder`.
+    The copy lasts as long as `folder` from `scratch_folder`, else as long as the enclosing `scratch_scope`, and
+    else as long as the application.
     """
-    spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "scratch")
-    # Without dictionaries the write is faster, and the size on disk stays a fair guide to the size in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    if folder is None:
-        file_system, location = _locate(spark, path)
-        file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_with(rows, folder)[0]
 
 
 def materialize_with(rows: DataFrame, folder: str | None = None, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Materialise `rows` and evaluate the aggregates in `metrics` during the same write."""
-    observation = Observation()
+    """Materialise `rows` and evaluate the aggregates in `metrics`, and `n_rows`, during the same write."""
+    spark, folder, observation = rows.sparkSession, folder or _SCOPE.get(), Observation()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "scratch")
+    metrics = {"n_rows": F.count(F.lit(1))} | metrics
     watched = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    return materialize(watched, folder), observation.get
+    # Without dictionaries the write is faster, and the size on disk stays a fair guide to the size in memory.
+    watched.write.option("parquet.enable.dictionary", False).parquet(path)
+    file_system, location = _locate(spark, path)
+    if folder is None:
+        file_system.deleteOnExit(location)
+    observed = observation.get
+    _ROW_COUNTS[file_system.makeQualified(location).toString()] = observed["n_rows"]
+    return spark.read.schema(rows.schema).parquet(path), observed
 
 
 def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
     """Materialise `rows` and count them during the same write. A table that came from here is not copied again."""
-    if rows in _ROW_COUNTS:
-        return rows, _ROW_COUNTS[rows]
-    stored, metrics = materialize_with(rows, folder, n_rows=F.count(F.lit(1)))
+    if rows in _COUNTED:
+        return rows, _COUNTED[rows]
+    stored, metrics = materialize_with(rows, folder)
     if folder is None:
-        _ROW_COUNTS[stored] = metrics["n_rows"]
+        _COUNTED[stored] = metrics["n_rows"]
     return stored, metrics["n_rows"]
 
 
+def known_row_bound(rows: DataFrame) -> int | None:
+    """The row count of the materialised table that `rows` only narrows, if there is one. This starts no job."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in _NARROWING_STEPS:
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return None
+    return _ROW_COUNTS.get(plan.relation().location().rootPaths().mkString(","))
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder for the state of a loop, and remove it when the loop is over."""
@@ -83,6 +100,20 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield path
     finally:
         file_system.delete(location, True)
+        prefix = file_system.makeQualified(location).toString()
+        for table in [table for table in list(_ROW_COUNTS) if table.startswith(prefix)]:
+            del _ROW_COUNTS[table]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A `scratch_folder` that also takes whatever the operators called inside it materialise."""
+    with scratch_folder(spark) as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield folder
+        finally:
+            _SCOPE.reset(outer)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
