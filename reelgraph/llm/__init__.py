@@ -3,3 +3,10 @@
 Operators take a table of documents with a `doc_id` (bigint) and a `text`, and work on whole texts. Each one
 states what it does with nulls, repeats and further columns. Nothing else in the library depends on this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in tasks travels with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

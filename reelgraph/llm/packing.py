@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelgraph.functions.hashing import bucket
 from reelgraph.llm.batches import Batches, binary_array, offsets_of, slabs
 from reelgraph.llm.tables import ids_and_texts, text_bytes
-from reelgraph.llm.tokenizer import ID_TYPE, Encoder, encoder_for, share_tokenizer
+from reelgraph.llm.tokenizer import ID_TYPE, Encoder, share_encoder
 from reelgraph.operators.skew import hot_keys
 
 POOL_BYTES = 4 << 20
@@ -97,7 +97,7 @@ def pack_documents(
     Sequence ids are unique but may have gaps. Repeated rows and rows without an id are packed like any other,
     further columns are ignored, and an empty table gives no pieces.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = share_encoder(docs.sparkSession, tokenizer_path)
     docs = ids_and_texts(docs)
     n_pools = max(1, math.ceil((text_bytes(docs) + docs.count()) / pool_bytes))
     crowded = F.col("doc_id").isNull() | F.col("doc_id").isin(hot_keys(docs, "doc_id", MAX_ROWS_PER_ID))
@@ -106,7 +106,7 @@ def pack_documents(
     def pack_pool(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_sequences = 0
         for load in _loads(batches, 2 * pool_bytes):
-            pieces = _pack_load(load, encoder_for(definition.value), end_id, model)
+            pieces = _pack_load(load, encoder(), end_id, model)
             numbers = pieces["sequence_id"] + n_sequences
             n_sequences = numbers.max() + 1
             yield pa.record_batch(pieces | {"sequence_id": numbers * n_pools + key[0].as_py()})

@@ -5,7 +5,6 @@ so a step codes one token of every lane at once.
 """
 
 import zlib
-from functools import cached_property
 
 import numpy as np
 
@@ -44,7 +43,6 @@ class FrequencyTable:
         frequencies[counts.argmax()] += (1 << PRECISION) - frequencies.sum()
         return cls(frequencies)
 
-    @cached_property
     def owners(self) -> np.ndarray:
         """The id that owns each slot."""
         n_ids = len(self.frequencies)
@@ -71,11 +69,11 @@ def encode(ids: np.ndarray, table: FrequencyTable) -> tuple[np.ndarray, np.ndarr
 
 def decode(states: np.ndarray, words: np.ndarray, n_ids: int, table: FrequencyTable) -> np.ndarray:
     """The ids from `encode`. Every lane must end where encoding began, with no word left over."""
-    states, ids, n_read = states.copy(), np.empty(n_ids, ID_TYPE), 0
+    states, owners, ids, n_read = states.copy(), table.owners(), np.empty(n_ids, ID_TYPE), 0
     for start in range(0, n_ids, len(states)):
         state = states[: n_ids - start]
         slot = state & ((1 << PRECISION) - 1)
-        ids[start : start + len(state)] = step = table.owners[slot].astype(np.intp)
+        ids[start : start + len(state)] = step = owners[slot].astype(np.intp)
         state[:] = table.frequencies[step] * (state >> PRECISION) + slot - table.first_slots[step]
         low = np.flatnonzero(state < 1 << FLOOR_BITS)
         if n_read + len(low) > len(words):

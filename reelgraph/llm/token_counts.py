@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelgraph.llm.batches import offsets_of, with_text_results
-from reelgraph.llm.tokenizer import ID_TYPE, Encoder, encoder_for, share_tokenizer
+from reelgraph.llm.tokenizer import ID_TYPE, Encoder, share_encoder
 
 
 def prove_whole_tokens(tokenizer: Tokenizer) -> list[str]:
@@ -42,12 +42,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int) -> DataFrame:
     one, whatever their ids, and keep their other columns; a column with one of the new names is replaced.
     """
     spark = docs.sparkSession
-    definition = share_tokenizer(spark, tokenizer_path)
-    proven = prove_whole_tokens(Encoder(definition.value).tokenizer)
-    whole_tokens = spark.sparkContext.broadcast(pa.array(proven, pa.binary()))
+    encoder = share_encoder(spark, tokenizer_path)
+    whole_tokens = spark.sparkContext.broadcast(pa.array(prove_whole_tokens(encoder().tokenizer), pa.binary()))
 
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
-        return count_slab(texts, encoder_for(definition.value), whole_tokens.value)
+        return count_slab(texts, encoder(), whole_tokens.value)
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     counted = with_text_results(docs.withColumn("n_bytes", n_bytes), count, "n_tokens bigint, n_whole_tokens bigint")

@@ -32,8 +32,8 @@ from reelgraph.storage import materialize, materialize_with, scratch_folder
 
 MAGIC = b"RAN1"
 # The magic, the frequency table's checksum, and the numbers of documents, lanes and stream words.
-HEADER = struct.Struct("<4sIIIQ")
-TRAILER = struct.Struct("<Ic")
+HEADER = "<4sIIIQ"
+TRAILER = "<Ic"
 FIELD_TYPES = [np.dtype(name) for name in ("<i8", "<i8", "<i8", "<u4")]
 BLOCK_TOKENS = 1 << 20
 BLOCKS_PER_FILE = 8
@@ -50,9 +50,9 @@ class Block(NamedTuple):
 
     def to_bytes(self, table: FrequencyTable) -> bytes:
         """The block as it is stored."""
-        header = HEADER.pack(MAGIC, table.checksum, len(self.doc_ids), len(self.states), len(self.words))
+        header = struct.pack(HEADER, MAGIC, table.checksum, len(self.doc_ids), len(self.states), len(self.words))
         body = b"".join([header, *(field.astype(kind).tobytes() for field, kind in zip(self, FIELD_TYPES))])
-        return body + TRAILER.pack(zlib.crc32(body), b"\n")
+        return body + struct.pack(TRAILER, zlib.crc32(body), b"\n")
 
 
 def read_blocks(content: bytes | memoryview, table: FrequencyTable, file: str) -> Iterator[Block]:
@@ -60,17 +60,17 @@ def read_blocks(content: bytes | memoryview, table: FrequencyTable, file: str) -
     start = 0
     while start < len(content):
         problem = CorruptDataError(f"The block at byte {start} of {file} is damaged or has another frequency table.")
-        if start + HEADER.size > len(content):
+        fields, end = [], start + struct.calcsize(HEADER)
+        if end > len(content):
             raise problem
-        magic, table_checksum, n_docs, n_lanes, n_words = HEADER.unpack_from(content, start)
-        fields, end = [], start + HEADER.size
+        magic, table_checksum, n_docs, n_lanes, n_words = struct.unpack_from(HEADER, content, start)
         for kind, count in zip(FIELD_TYPES, (n_docs, n_docs, n_lanes, n_words)):
             fields.append(content[end : (end := end + count * kind.itemsize)])
-        trailer = TRAILER.pack(zlib.crc32(content[start:end]), b"\n")
-        if (magic, table_checksum, bytes(content[end : end + TRAILER.size])) != (MAGIC, table.checksum, trailer):
+        trailer = struct.pack(TRAILER, zlib.crc32(content[start:end]), b"\n")
+        if (magic, table_checksum, bytes(content[end : end + len(trailer)])) != (MAGIC, table.checksum, trailer):
             raise problem
         yield Block(*map(np.frombuffer, fields, FIELD_TYPES))
-        start = end + TRAILER.size
+        start = end + len(trailer)
 
 
 def write_token_store(encoded: DataFrame, path: str, n_ids: int, block_tokens: int = BLOCK_TOKENS) -> None:
@@ -98,21 +98,21 @@ def write_token_store(encoded: DataFrame, path: str, n_ids: int, block_tokens: i
     def to_frames(batches: Batches) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "ids", block_tokens * narrow.itemsize):
             ids, bounds = _ids_of(slab, narrow)
-            block = Block(slab["doc_id"].to_numpy(), np.diff(bounds), *rans.encode(ids, table.value))
-            yield pa.record_batch({"frame": [block.to_bytes(table.value)]})
+            block = Block(slab["doc_id"].to_numpy(), np.diff(bounds), *rans.encode(ids, table))
+            yield pa.record_batch({"frame": [block.to_bytes(table)]})
 
     with scratch_folder(spark) as scratch:
         rows = encoded.select(F.col("doc_id").cast("bigint"), "ids").where(F.col("doc_id").isNotNull())
         rows, sizes = materialize_with(rows.mapInArrow(narrowed, rows.schema), scratch, n_bytes=F.sum(F.length("ids")))
-        table = spark.sparkContext.broadcast(FrequencyTable.from_counts(sum_over_tasks(rows, count, n_ids, np.int64)))
-        _write_frequencies(spark, table.value, path)
+        table = FrequencyTable.from_counts(sum_over_tasks(rows, count, n_ids, np.int64))
+        _write_frequencies(spark, table, path)
         n_blocks = math.ceil((sizes["n_bytes"] or 1) / narrow.itemsize / block_tokens)
         n_ranges = max(math.ceil(n_blocks / BLOCKS_PER_FILE), min(n_blocks, spark.sparkContext.defaultParallelism))
         # The last key lets a crowd of identical rows span several ranges.
         rows, order = rows.withColumn("origin", F.spark_partition_id()), ["doc_id", F.xxhash64("ids"), "origin"]
         frames = rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
         write_frames(frames.mapInArrow(to_frames, "frame binary"), f"{path}/blocks", b"\n", BLOCKS_PER_FILE)
-    _write_index(spark, table.value, path)
+    _write_index(spark, table, path)
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
@@ -120,18 +120,18 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     A damaged, shortened or missing file fails the read.
     """
-    table = spark.sparkContext.broadcast(_read_frequencies(spark, path))
+    table = _read_frequencies(spark, path)
     index = spark.read.parquet(f"{path}/index").select("file", "start", "n_tokens")
     files = read_files(spark, f"{path}/blocks")
     if missing := index.join(files, "file", "left_anti").first():
         raise CorruptDataError(f"{missing.file} is missing from {path}.")
 
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for row, blocks in _blocks_by_file(batches, table.value):
+        for row, blocks in _blocks_by_file(batches, table):
             start = row["start"]
             for block in blocks:
                 bounds = offsets_of(block.lengths)
-                ids = rans.decode(block.states, block.words, bounds[-1], table.value)
+                ids = rans.decode(block.states, block.words, bounds[-1], table)
                 columns = {"doc_id": block.doc_ids.copy(), "start": start + bounds[:-1], "n_tokens": np.diff(bounds)}
                 yield pa.record_batch(columns | {"ids": binary_array(ids, bounds * ID_TYPE.itemsize)})
                 start += bounds[-1]

@@ -9,8 +9,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -18,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -147,25 +145,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send the definition at `path` to the executors, which then need no copy of the file."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+    """Send the tokenizer at `path` to the executors, and return a function that gives a task its encoder.
 
+    A worker process keeps a broadcast from task to task, and with it the encoder and what that has learned.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """This process's encoder, which its tasks share. It uses one thread, as a task has one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """`(doc_id, ids)` for every row: the text's ids and then `end_id`, as `ID_TYPE` bytes. A null text is empty."""
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
-            ids, bounds = encoder_for(definition.value).encode(slab["text"], end_id)
+            ids, bounds = encoder().encode(slab["text"], end_id)
             yield pa.record_batch({"doc_id": slab["doc_id"], "ids": binary_array(ids, bounds * ID_TYPE.itemsize)})
 
     return ids_and_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary")
