@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from reelgraph.llm.decontamination import find_contamination
 from reelgraph.llm.jaccard_join import jaccard_join
@@ -12,7 +11,7 @@ from reelgraph.llm.substring_dedup import remove_repeated_passages
 from reelgraph.llm.tables import read_corpus_table
 from reelgraph.llm.token_counts import count_tokens
 from reelgraph.llm.token_store import read_token_store, write_token_store
-from reelgraph.llm.tokenizer import encode_documents, tokenizer_file
+from reelgraph.llm.tokenizer import tokenizer_file
 from reelgraph.llm.top_k_search import quantize, top_k_search
 from reelgraph.llm.toxicity import fit_from_verdicts
 from reelgraph.operators.skew import balanced_join
@@ -76,9 +75,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents' ids to a new token store, and list each document as it is read back from the files."""
-    tokenizer, store = tokenizer_file(BYTE_TOKENIZER), output_dir or new_folder(spark, "token_store")
-    encoded = encode_documents(_texts(spark, data_dir), tokenizer, END_ID)
-    write_token_store(encoded, store, n_ids=Tokenizer.from_file(tokenizer).get_vocab_size())
+    store = output_dir or new_folder(spark, "token_store")
+    write_token_store(_texts(spark, data_dir), tokenizer_file(BYTE_TOKENIZER), END_ID, store)
     return read_token_store(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

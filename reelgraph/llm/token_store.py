@@ -20,12 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reelgraph.llm import rans
 from reelgraph.llm.batches import Batches, binary_array, flat_bytes, offsets_of, slabs, sum_over_tasks
 from reelgraph.llm.rans import CorruptDataError, FrequencyTable
 from reelgraph.llm.raw_files import read_files, write_frames
-from reelgraph.llm.tokenizer import ID_TYPE
+from reelgraph.llm.tokenizer import ID_TYPE, encode_documents
 from reelgraph.operators.ranking import with_running_total
 from reelgraph.operators.skew import balanced_join
 from reelgraph.storage import materialize, materialize_with, scratch_folder
@@ -73,24 +74,19 @@ def read_blocks(content: bytes | memoryview, table: FrequencyTable, file: str) -
         start = end + len(trailer)
 
 
-def write_token_store(encoded: DataFrame, path: str, n_ids: int, block_tokens: int = BLOCK_TOKENS) -> None:
-    """Store `(doc_id, ids)` from `encode_documents` in the new folder `path`. Ids must be below `n_ids`.
+def write_token_store(
+    docs: DataFrame, tokenizer_path: str, end_id: int, path: str, block_tokens: int = BLOCK_TOKENS
+) -> None:
+    """Store each text's ids, followed by `end_id`, in the new folder `path`. A null text is empty.
 
     A row without a `doc_id` has no place in the order and is left out. Repeated rows are all stored, and rows
     that share an id follow each other in a fixed order. A document longer than `block_tokens` stays in one
     block. Further columns are ignored, and an empty table gives an empty store. The index is written last, so
     a store that was interrupted cannot be read.
     """
-    spark = encoded.sparkSession
+    spark, n_ids = docs.sparkSession, max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) + 1
     narrow = np.min_scalar_type(n_ids - 1)
 
-    def narrowed(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, "ids"):
-            ids, bounds = _ids_of(slab, ID_TYPE)
-            if ids.max(initial=0) >= n_ids:
-                raise ValueError(f"Ids must be below {n_ids}.")
-            yield slab.set_column(1, "ids", binary_array(ids.astype(narrow), bounds * narrow.itemsize))
-
     def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for slab in slabs([batch], "ids"):
             total += np.bincount(_ids_of(slab, narrow)[0], minlength=n_ids)
@@ -102,8 +98,8 @@ def write_token_store(encoded: DataFrame, path: str, n_ids: int, block_tokens: i
             yield pa.record_batch({"frame": [block.to_bytes(table)]})
 
     with scratch_folder(spark) as scratch:
-        rows = encoded.select(F.col("doc_id").cast("bigint"), "ids").where(F.col("doc_id").isNotNull())
-        rows, sizes = materialize_with(rows.mapInArrow(narrowed, rows.schema), scratch, n_bytes=F.sum(F.length("ids")))
+        rows = encode_documents(docs.where(F.col("doc_id").isNotNull()), tokenizer_path, end_id, narrow)
+        rows, sizes = materialize_with(rows, scratch, n_bytes=F.sum(F.length("ids")))
         table = FrequencyTable.from_counts(sum_over_tasks(rows, count, n_ids, np.int64))
         _write_frequencies(spark, table, path)
         n_blocks = math.ceil((sizes["n_bytes"] or 1) / narrow.itemsize / block_tokens)

@@ -160,14 +160,15 @@ def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     return encoder
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """`(doc_id, ids)` for every row: the text's ids and then `end_id`, as `ID_TYPE` bytes. A null text is empty."""
+def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_type: np.dtype = ID_TYPE) -> DataFrame:
+    """`(doc_id, ids)` for every row: the text's ids and then `end_id`, as `id_type` bytes. A null text is empty."""
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
             ids, bounds = encoder().encode(slab["text"], end_id)
-            yield pa.record_batch({"doc_id": slab["doc_id"], "ids": binary_array(ids, bounds * ID_TYPE.itemsize)})
+            packed = binary_array(ids.astype(id_type), bounds * id_type.itemsize)
+            yield pa.record_batch({"doc_id": slab["doc_id"], "ids": packed})
 
     return ids_and_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary")
 
