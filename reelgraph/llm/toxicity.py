@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.batches import Batches, offsets_of, opens_run, slabs, with_text_results
+from reelgraph.llm.batches import SLAB_BYTES, Batches, offsets_of, slabs, with_text_results
 from reelgraph.llm.logistic import SparseRows, fit_logistic, probabilities
 from reelgraph.llm.tables import ids_and_texts
-from reelgraph.llm.words import BETWEEN_MARKS, hash_spans, mix, owners, shingles, split_words
+from reelgraph.llm.words import BETWEEN_MARKS, hash_spans, owners, shingles, split_words
 from reelgraph.operators.skew import balanced_join
 from reelgraph.storage import materialize, materialize_with, scratch_folder
 
@@ -31,9 +31,11 @@ CATEGORY_SEEDS = {
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
     "threat": ("destroy you", "hurt you", "kill you", "watch your back", "you will pay"),
 }
-STEM_BYTES = (4, 5)
-# The G statistic that one unrelated term in a thousand reaches by chance.
-LEAST_EVIDENCE = 10.83
+STEM_BYTES = range(4, 11)
+# The G statistics that one unrelated term in a thousand, and one in a million, reach by chance.
+WEAK_EVIDENCE, STRONG_EVIDENCE = 10.83, 23.93
+# A text's use of a term counts this many times at most. Abuse comes in bursts, while chance words do not.
+MAX_USES = 2
 FILTER_CELLS = 1 << 20
 
 
@@ -51,7 +53,7 @@ class TrainingPlan:
 
 
 class ToxicityChain(NamedTuple):
-    """The sorted `terms` and, per category, weights for them, for the earlier categories and for the intercept."""
+    """The sorted `terms` and, per category, weights for `term_counts`, the earlier categories and the intercept."""
 
     categories: tuple[str, ...]
     terms: np.ndarray
@@ -106,9 +108,9 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], plan: TrainingPlan
     without positive examples is always improbable, so a chain fitted on nothing rejects nothing.
     """
     with scratch_folder(examples.sparkSession) as scratch:
-        positives = {f"n_{place}": F.sum(F.col("labels")[place]) for place in range(len(categories))}
-        examples, totals = materialize_with(_distinct_examples(examples, categories), scratch, **positives)
-        terms = _telling_terms(examples, totals["n_rows"], [totals[name] or 0 for name in positives], plan.max_terms)
+        examples = _distinct_examples(examples, categories).withColumn("any", F.array_max("labels"))
+        examples, totals = materialize_with(examples, scratch, n_positives=F.sum("any"))
+        terms = _telling_terms(examples, totals["n_rows"], totals["n_positives"] or 0, plan.max_terms)
         features, labels = _gather(examples, terms, len(categories), plan.max_examples)
 
     folds, weights = np.arange(features.n_rows) % plan.n_folds, []
@@ -141,25 +143,30 @@ def out_of_fold(features: SparseRows, targets: np.ndarray, folds: np.ndarray, pe
 
 
 def term_counts(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """`log(1 + count)` of each of the sorted `terms` in each text."""
+    """`log(1 + count)` of each of the sorted `terms` in each text, and last of all of them together.
+
+    That last column lets a rare term share in what the frequent ones have taught.
+    """
     may_match = np.zeros(FILTER_CELLS, bool)
     may_match[terms.view(np.int64) & (FILTER_CELLS - 1)] = True
     hashes, text = _terms_of(texts)
     near = np.flatnonzero(may_match[hashes.view(np.int64) & (FILTER_CELLS - 1)])
     column = terms.searchsorted(hashes[near])
     found = terms.take(column, mode="clip") == hashes[near]
-    cells, counts = np.unique(text[near[found]] << 32 | column[found], return_counts=True)
-    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts), len(texts), len(terms))
+    row = text[near[found]] << 32
+    cells, counts = np.unique(np.append(row | column[found], row | len(terms)), return_counts=True)
+    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts), len(texts), len(terms) + 1)
 
 
 def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence of a term: its hash and its text."""
     words = split_words(texts, BETWEEN_MARKS)
-    hashes, text = [words.hashes], [owners(words.bounds)]
+    starts, lengths, hashes, text = words.starts, words.ends - words.starts, [words.hashes], [owners(words.bounds)]
     for n_bytes in STEM_BYTES:
-        longer = np.flatnonzero(words.ends - words.starts > n_bytes)
-        hashes.append(~hash_spans(words.folded, words.starts[longer], np.full(len(longer), n_bytes)))
-        text.append(text[0][longer])
+        longer = np.flatnonzero(lengths > n_bytes)
+        starts, lengths = starts[longer], lengths[longer]
+        hashes.append(~hash_spans(words.folded, starts, np.full(len(longer), n_bytes)))
+        text.append(text[-1][longer])
     return np.concatenate(hashes), np.concatenate(text)
 
 
@@ -177,30 +184,24 @@ def _distinct_examples(examples: DataFrame, categories: Sequence[str]) -> DataFr
     return signed.groupBy("signature", "labels").agg(F.min("text").alias("text"))
 
 
-def _label_matrix(rows: pa.RecordBatch, n_categories: int) -> np.ndarray:
-    return np.asarray(rows["labels"].flatten()).reshape(-1, n_categories)
-
-
-def _telling_terms(examples: DataFrame, n_examples: int, n_positives: list[int], max_terms: int) -> np.ndarray:
-    """The terms that go most clearly with some category, by the examples that use them."""
-    names = [f"n_{place}" for place in range(len(n_positives))]
+def _telling_terms(examples: DataFrame, n_examples: int, n_positives: int, max_terms: int) -> np.ndarray:
+    """The terms that go most clearly with any category. Weak evidence will do only where none is far stronger."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
+        for slab in slabs(batches, limit=SLAB_BYTES // 2):
             hashes, text = _terms_of(slab["text"])
-            once = np.unique(hashes ^ mix(text.view(np.uint64)), return_index=True)[1]
-            once = once[np.argsort(hashes[once])]
-            firsts = np.flatnonzero(opens_run(hashes[once]))
-            positives = np.add.reduceat(_label_matrix(slab, len(names))[text[once]], firsts, dtype=np.int64)
-            totals = {"term": hashes[once[firsts]].view(np.int64), "n": np.diff(firsts, append=len(once))}
-            yield pa.record_batch(totals | dict(zip(names, np.ascontiguousarray(positives.T))))
+            cells = pa.table({"term": hashes.view(np.int64), "text": text})
+            cells = cells.group_by(cells.column_names, use_threads=False).aggregate([([], "count_all")])
+            uses = np.minimum(cells["count_all"], MAX_USES)
+            cells = pa.table({"term": cells["term"], "n": uses, "both": uses * slab["any"].to_numpy()[cells["text"]]})
+            yield from cells.group_by("term", use_threads=False).aggregate([("n", "sum"), ("both", "sum")]).to_batches()
 
-    counts = examples.mapInArrow(count, ", ".join(f"{name} bigint" for name in ["term", "n", *names]))
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ["n", *names]))
-    evidence = (_g_statistic(F.col(name), F.col("n"), total, n_examples) for name, total in zip(names, n_positives))
-    ranked = counts.select("term", F.greatest(F.lit(0.0), *evidence).alias("evidence"))
-    best = ranked.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return np.sort(np.array([row.term for row in best.collect()], np.int64).view(np.uint64))
+    counts = examples.select("text", "any").mapInArrow(count, "term bigint, n_sum bigint, both_sum bigint")
+    evidence = _g_statistic(F.sum("both_sum"), F.sum("n_sum"), MAX_USES * n_positives, MAX_USES * n_examples)
+    ranked = counts.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= WEAK_EVIDENCE)
+    best = ranked.orderBy(F.desc("evidence"), "term").take(max_terms)
+    terms = [row.term for row in best if row.evidence >= min(STRONG_EVIDENCE, best[0].evidence / 2)]
+    return np.sort(np.array(terms, np.int64).view(np.uint64))
 
 
 def _g_statistic(both: Column, with_term: Column, positive: int, total: int) -> Column:
@@ -211,7 +212,7 @@ def _g_statistic(both: Column, with_term: Column, positive: int, total: int) ->
 
     cells = n_log_n(both, with_term - both, positive - both, total - positive - with_term + both)
     fixed = sum(sign * n * math.log(max(n, 1)) for sign, n in ((1, total), (-1, positive), (-1, total - positive)))
-    attracted = (both > 1) & (both * total > with_term * positive)
+    attracted = (both > MAX_USES) & (both * total > with_term * positive)
     return F.when(attracted, 2 * (cells - n_log_n(with_term, total - with_term) + fixed))
 
 
@@ -228,4 +229,4 @@ def _gather(examples: DataFrame, terms: np.ndarray, n_categories: int, limit: in
     rows = materialize(rows).orderBy("signature", "labels").limit(limit).toArrow()
     columns, values, labels = (rows[name].combine_chunks() for name in ("columns", "values", "labels"))
     cells = (np.asarray(part) for part in (columns.value_parent_indices(), columns.flatten(), values.flatten()))
-    return SparseRows(*cells, len(rows), len(terms)), np.asarray(labels.flatten()).reshape(-1, n_categories)
+    return SparseRows(*cells, len(rows), len(terms) + 1), np.asarray(labels.flatten()).reshape(-1, n_categories)
