@@ -13,8 +13,9 @@ import numpy as np
 from reelgraph.llm.batches import opens_run
 from reelgraph.llm.words import Words, owners, shingles
 
+MAX_WINDOW = 256
 # A matched word earns 1, and a word skipped in either text between two matches costs this.
-GAP_COST = 0.25
+GAP_COST = 0.125
 # In a text that repeats a few words over and over, one seed per this many words is enough.
 REPEAT_STRIDE = 32
 # The most edits in a row that a passage survives, and the matching words that end such a stretch.

@@ -32,7 +32,7 @@ from reelgraph.llm.batches import (
     slabs,
     unpack,
 )
-from reelgraph.llm.chaining import MAX_GAP_EDITS, Aligner, Match, collinear_chains, minimizers
+from reelgraph.llm.chaining import MAX_GAP_EDITS, MAX_WINDOW, Aligner, Match, collinear_chains, minimizers
 from reelgraph.llm.tables import ids_and_texts, text_bytes
 from reelgraph.llm.words import mix, split_words
 from reelgraph.operators.skew import balanced_join, hot_keys, salted_join
@@ -43,7 +43,7 @@ ANCHOR = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("source_id", "<i8"),
 ANCHOR_SCHEMA = "doc_id bigint, position int, source_id bigint, source_position int, within_slab boolean"
 # Alignment compares words by this much of their hash.
 WORD_TYPE = np.dtype("<u4")
-TEXT_BYTES_PER_SEED = 24
+TEXT_BYTES_PER_SEED = 20
 MAX_CHAINS_PER_TASK = 20_000
 
 CHAIN_TYPE = pa.struct(
@@ -62,13 +62,18 @@ class PassageRule:
     seed_words: int = 8
 
     def __post_init__(self):
-        if not (2 <= self.seed_words <= min(self.min_words // 2 + 1, 256) and 0 < self.min_identity <= 1):
+        if not (2 <= self.seed_words <= min(self.min_words // 2 + 1, MAX_WINDOW) and 0 < self.min_identity <= 1):
             raise ValueError("Seeds need 2 to 256 words, at most half a passage; the identity lies in (0, 1].")
 
     @property
-    def window(self) -> int:
-        """One seed is drawn from every so many k-mers. Neighbouring seeds then always overlap."""
-        return self.seed_words - 1
+    def seed_shapes(self) -> list[tuple[int, int]]:
+        """The words of a k-mer and the number of k-mers that give one seed, for the short and the long seeds.
+
+        Short seeds survive edits, and neighbours among them always overlap. Every unedited passage also holds a
+        long seed, which leads to its source even where each short one was seen earlier in some stock phrase.
+        """
+        long = self.min_words // 2 + 1
+        return [(self.seed_words, self.seed_words - 1), (long, min(self.min_words - long + 1, MAX_WINDOW))]
 
     @property
     def margin(self) -> int:
@@ -113,7 +118,8 @@ def _anchors(texts: DataFrame, rule: PassageRule, scratch: str) -> DataFrame:
 
     def draw(batches: Batches) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
-            seeds, text, position = minimizers(split_words(slab["text"]), rule.seed_words, rule.window)
+            words = split_words(slab["text"])
+            seeds, text, position = map(np.concatenate, zip(*(minimizers(words, *shape) for shape in rule.seed_shapes)))
             firsts, anchors = _join_to_first(records_of(SEED, seeds, slab["doc_id"].to_numpy()[text], position))
             yield _flagged(pack(firsts, firsts["seed"] % n_buckets), within_slab=False)
             yield _flagged(pack(anchors, mix(anchors["doc_id"].view(np.uint64)) % n_buckets), within_slab=True)
