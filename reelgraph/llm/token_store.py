@@ -29,7 +29,7 @@ from reelgraph.llm.raw_files import read_files, write_frames
 from reelgraph.llm.tokenizer import ID_TYPE, encode_documents
 from reelgraph.operators.ranking import with_running_total
 from reelgraph.operators.skew import balanced_join
-from reelgraph.storage import materialize, materialize_with, scratch_folder
+from reelgraph.storage import materialize, scratch_folder
 
 MAGIC = b"RAN1"
 # The magic, the frequency table's checksum, and the numbers of documents, lanes and stream words.
@@ -99,10 +99,12 @@ def write_token_store(
 
     with scratch_folder(spark) as scratch:
         rows = encode_documents(docs.where(F.col("doc_id").isNotNull()), tokenizer_path, end_id, narrow)
-        rows, sizes = materialize_with(rows, scratch, n_bytes=F.sum(F.length("ids")))
-        table = FrequencyTable.from_counts(sum_over_tasks(rows, count, n_ids, np.int64))
+        # Ids have hardly any repeats to find, so only a codec with an entropy stage shrinks them.
+        rows.write.parquet(f"{scratch}/ids", compression="zstd")
+        rows = spark.read.schema(rows.schema).parquet(f"{scratch}/ids")
+        counts = sum_over_tasks(rows, count, n_ids, np.int64)
+        table, n_blocks = FrequencyTable.from_counts(counts), math.ceil(max(counts.sum(), 1) / block_tokens)
         _write_frequencies(spark, table, path)
-        n_blocks = math.ceil((sizes["n_bytes"] or 1) / narrow.itemsize / block_tokens)
         n_ranges = max(math.ceil(n_blocks / BLOCKS_PER_FILE), min(n_blocks, spark.sparkContext.defaultParallelism))
         # The last key lets a crowd of identical rows span several ranges.
         rows, order = rows.withColumn("origin", F.spark_partition_id()), ["doc_id", F.xxhash64("ids"), "origin"]
