@@ -32,6 +32,7 @@ TREE_SCHEMA = (
     "replica string, file string, level int, position bigint, parent bigint, digest binary, readable boolean, "
     "length bigint, record_id string, copy int, url string"
 )
+FINDING_COLUMNS = ["file", "replica", "finding", "offset", "length", "record_id", "url", "good_replica"]
 
 
 class Node(NamedTuple):
@@ -125,10 +126,9 @@ def audit(files: DataFrame, replicas: Sequence[str]) -> DataFrame:
     with scratch_folder(files.sparkSession) as scratch:
         trees = store_trees(build_trees(files), f"{scratch}/trees")
         leaves = materialize(suspect_leaves(trees, replicas).distinct().withColumnRenamed("position", "offset"))
-    columns = ["file", "replica", "finding", "offset", "length", "record_id", "url", "good_replica"]
     broken = {"finding": F.lit("unreadable"), "good_replica": F.lit(None).cast("string")}
     unreadable = leaves.where(~F.col("readable")).withColumns(broken)
-    return unreadable.select(columns).union(_record_findings(leaves, replicas).select(columns))
+    return unreadable.select(FINDING_COLUMNS).union(_record_findings(leaves, replicas))
 
 
 def _range_over(children: list[Node], shift: int) -> Node:
@@ -169,5 +169,6 @@ def _record_findings(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
         {"finding": finding, "good_replica": F.when(settled & ~F.col("denied"), F.col("best.replica"))}
         | {name: F.coalesce(name, f"best.{name}") for name in ("offset", "length", "url")}
     ).where(F.col("finding").isNotNull())
-    first = F.col("offset") == F.min("offset").over(Window.partitionBy("file", "replica", "finding"))
-    return rows.withColumn("first", first).where(F.col("first") | (F.col("finding") != "shifted"))
+    own_place = F.when(F.col("finding") != "shifted", F.struct(*record))
+    firsts = rows.groupBy("file", "replica", own_place).agg(F.min_by(F.struct(*FINDING_COLUMNS), "offset").alias("row"))
+    return firsts.select("row.*")
