@@ -12,7 +12,6 @@ Shingles are told apart by 56-bit hashes.
 """
 
 import hashlib
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
