@@ -38,6 +38,7 @@ def rmse(prediction: Column, label: str = "rating") -> Column:
     return F.sqrt(F.avg(squared_error(prediction, label)))
 
 
-def dot(left: str, right: str, length: int) -> Column:
+def dot(left: Column | str, right: Column | str, length: int) -> Column:
     """The dot product of two arrays, written out term by term so that Spark generates code for it."""
-    return reduce(operator.add, (F.col(left)[i] * F.col(right)[i] for i in range(length)))
+    left, right = (F.col(side) if isinstance(side, str) else side for side in (left, right))
+    return reduce(operator.add, (left[i] * right[i] for i in range(length)))

@@ -1,5 +1,6 @@
 """The folder in which one run of a job keeps its tables."""
 
+import copy
 import logging
 from collections.abc import Callable, Sequence
 
@@ -22,6 +23,20 @@ class Outputs:
         self._origin = "\n".join([job, *(version_stamp(spark, path) for path in inputs)])
         log.info("%s keeps its tables in %s", job, self.folder)
 
+    def given(self, settings: object) -> "Outputs":
+        """The same folder for stages that also depend on `settings`, and are rebuilt when those change."""
+        dependent = copy.copy(self)
+        dependent._origin += f"\n{settings!r}"
+        return dependent
+
+    def refuse_changed_inputs(self) -> None:
+        """Fail if an earlier run in this folder read other inputs, for state that cannot be rebuilt in part."""
+        marker = self.path("_INPUTS")
+        if not (found := read_note(self.spark, marker)):
+            write_note(self.spark, marker, self._origin)
+        elif found != self._origin:
+            raise ValueError(f"{self.folder} was built from other inputs and cannot be resumed:\n{found}")
+
     def path(self, name: str) -> str:
         """Where the named output lies."""
         return f"{self.folder}/{name}"

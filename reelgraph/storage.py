@@ -7,9 +7,10 @@ executor, and reading it back tells the planner its true size.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from itertools import count
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -95,14 +96,10 @@ def known_row_bound(rows: DataFrame) -> int | None:
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder for the state of a loop, and remove it when the loop is over."""
     path = new_folder(spark, "scratch")
-    file_system, location = _locate(spark, path)
     try:
         yield path
     finally:
-        file_system.delete(location, True)
-        prefix = file_system.makeQualified(location).toString()
-        for table in [table for table in list(_ROW_COUNTS) if table.startswith(prefix)]:
-            del _ROW_COUNTS[table]
+        remove_own(spark, path)
 
 
 @contextmanager
@@ -116,6 +113,34 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
             _SCOPE.reset(outer)
 
 
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame, int], DataFrame], until: Column, max_steps: int | None = None
+) -> DataFrame:
+    """Replace `state` by `step(state, number)` until the aggregate `until` holds for it, or for `max_steps`.
+
+    Each state is stored, and everything that a step stored is removed once the next state is.
+    """
+    spark = state.sparkSession
+    with scratch_folder(spark) as folder:
+        for number in count() if max_steps is None else range(max_steps):
+            with scratch_scope(spark):
+                state, seen = materialize_with(step(state, number), f"{folder}/{number}", done=until)
+            if number:
+                remove_own(spark, f"{folder}/{number - 1}")
+            if seen["done"] or not seen["n_rows"]:
+                break
+        return materialize(state)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote earlier in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    prefix = f"{file_system.makeQualified(location).toString()}/"
+    for table in [table for table in list(_ROW_COUNTS) if table.startswith(prefix)]:
+        del _ROW_COUNTS[table]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -134,6 +159,13 @@ def complete_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    statuses = file_system.globStatus(location)
+    return [path.toString() for path in spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses) or []]
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Put a short text into a file, replacing what it held."""
     file_system, location = _locate(spark, path)

@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
+
 
 def neighbors(edges):
     found = defaultdict(set)
@@ -95,6 +97,29 @@ def best_partition(vertices, edges):
     return [(vertex, home[vertex], community[vertex]) for vertex in vertices]
 
 
+def greedy_modularity(edges):
+    """The modularity reached by always merging the two communities that raise it most."""
+    group = {end: end for edge in edges for end in edge}
+    while True:
+        ends = Counter(group[end] for edge in edges for end in edge)
+        between = Counter(tuple(sorted((group[a], group[b]))) for a, b in edges if group[a] != group[b])
+        merges = [(ends[a] * ends[b] - 2 * len(edges) * n, a, b) for (a, b), n in between.items()]
+        loss, a, b = min(merges, default=(0, None, None))
+        if loss >= 0:
+            return modularity(edges, group)
+        group = {vertex: a if name == b else name for vertex, name in group.items()}
+
+
+def pagerank(vertices, weighted_edges, damping=0.85):
+    n, place = len(vertices), {vertex: number for number, vertex in enumerate(vertices)}
+    steps = np.zeros((n, n))
+    for a, b, weight in weighted_edges:
+        steps[place[a], place[b]] = steps[place[b], place[a]] = weight
+    steps[:, ~steps.any(axis=0)] = 1
+    ranks = np.linalg.solve(np.eye(n) - damping * steps / steps.sum(axis=0), np.ones(n))
+    return dict(zip(vertices, ranks / ranks.sum()))
+
+
 def item_sets(cells):
     sets = defaultdict(set)
     for member, item in cells:

@@ -1,7 +1,9 @@
 """Comparing results, and writing small tables for the jobs to read."""
 
 import math
+import tempfile
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 from reelgraph.operators.graph import Graph
 from reelgraph.session import TASK_ROWS_KEY
 from reelgraph.sources.tables import SCHEMAS, table_path
+from reelgraph.storage import shared_root
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -18,6 +21,7 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string"}
+MAX_ROWS_IN_PYTHON = 100_000
 
 
 def with_task_rows(spark, n_rows):
@@ -84,7 +88,31 @@ def assert_matches_sql(table, data_dir, sql):
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert table.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(table, expected.fetchall())
+        expected.create("expected")
+        if len(connection.table("expected")) <= MAX_ROWS_IN_PYTHON:
+            assert_same_rows(table, connection.table("expected").fetchall())
+        else:
+            _assert_same_in_duckdb(table, connection)
+
+
+def _assert_same_in_duckdb(table, connection, tolerance=1e-9):
+    """Rows with equal exact columns must cancel out between the two sides, in number and in their floats."""
+    floats = [f'"{name}"' for name, kind in table.dtypes if kind == "double"]
+    exact = [f'"{name}"' for name, kind in table.dtypes if kind != "double"]
+    exact += [f"if(isfinite({name}), 0, {name})" for name in floats]
+    apart = [f"abs(sum(side * {x}) FILTER (isfinite({x}))) > {tolerance} * (1 + max(abs({x})))" for x in floats]
+    with tempfile.TemporaryDirectory() as folder:
+        table.write.parquet(f"{folder}/actual")
+        different = connection.execute(f"""
+            SELECT sum(side)
+            FROM (SELECT 1 AS side, * FROM '{folder}/actual/*.parquet' UNION ALL SELECT -1, * FROM expected)
+            GROUP BY hash({", ".join(exact)}) HAVING {" OR ".join(["sum(side) <> 0", *apart])} LIMIT 5""")
+        assert different.fetchall() == []
+
+
+def scratch_tables(spark):
+    """The intermediate tables that the session has on disk."""
+    return set(Path(urlparse(shared_root(spark)).path).glob("reelgraph/scratch/**/_SUCCESS"))
 
 
 def physical_plan(table):
