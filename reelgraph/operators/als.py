@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.functions.hashing import SEED, bucket
@@ -13,22 +13,26 @@ from reelgraph.kernels.vectors import solve_non_negative
 from reelgraph.operators.ratings import CELL
 from reelgraph.operators.skew import balanced_join, hot_keys
 from reelgraph.operators.tables import literal_table, stack_tables
-from reelgraph.session import run_concurrently, task_count, task_rows
+from reelgraph.session import run_concurrently, task_count
 from reelgraph.storage import materialize, materialize_with
 
-# A prime, so that the codes of a split id fall into different blocks.
+# A prime, so that the codes spread evenly over any number of blocks.
 CODE_BUCKETS = 1_021
 LEAST_ROWS_PER_BLOCK = 40_000
 
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """The regularisation is `reg_param` times each user's or movie's number of rows."""
+    """The regularisation is `reg_param` times each user's or movie's number of rows.
+
+    MLlib draws its random start block by block. Fix `n_blocks` to get the same factors on every cluster.
+    """
 
     rank: int = 10
     reg_param: float = 0.1
     max_iter: int = 10
     seed: int = SEED
+    n_blocks: int | None = None
 
 
 STANDARD_SETTINGS = AlsSettings()
@@ -58,60 +62,38 @@ class FactorModel:
 
 @dataclass(frozen=True)
 class Codes:
-    """Stand-ins below `span` for the 64-bit ids in the column `key`, because MLlib takes only 32 bits.
-
-    MLlib also keeps all rows of an id in one block. An id with more rows than a task may hold therefore gets
-    several codes, and its rows are dealt to them in turn.
-    """
+    """One stand-in below `span` for each 64-bit id in the column `key`, because MLlib takes only 32 bits."""
 
     key: str
     table: DataFrame
     span: int
-    any_split: bool
 
     @classmethod
     def of(cls, ratings: DataFrame, key: str) -> "Codes":
         """Number the ids within hash buckets, so that no task has to sort them all."""
-        n_codes = F.ceil(F.count("*") / task_rows(ratings.sparkSession)).alias("n_codes")
-        ids = ratings.groupBy(key).agg(n_codes).withColumn("bucket", bucket(CODE_BUCKETS, key))
-        taken = F.sum("n_codes").over(Window.partitionBy("bucket").orderBy(key)) - F.col("n_codes")
-        codes = ids.select(key, (taken * CODE_BUCKETS + F.col("bucket")).alias("first_code"), "n_codes")
-        table, seen = materialize_with(codes, last=F.max(_last_code()), most=F.max("n_codes"))
-        return cls(key, table, (seen["last"] or 0) + 1, (seen["most"] or 1) > 1)
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add what `code` needs to each row."""
-        table = self.table.toDF(self.key, f"{self.key}_code", f"{self.key}_codes")
-        return balanced_join(rows, table, self.key, hot=None if self.any_split else [])
-
-    def code(self) -> Column:
-        """A row's code. Any dealing is as good as another, so it may differ when a task is retried."""
-        turn = F.monotonically_increasing_id() % F.col(f"{self.key}_codes") if self.any_split else 0
-        return F.col(f"{self.key}_code") + turn * CODE_BUCKETS
-
-    def decode(self, factors: DataFrame, rank: int) -> DataFrame:
-        """MLlib's `(id, features)` as a stored table under the original ids; a split id gets their mean."""
-        every_code = F.explode(F.sequence("first_code", _last_code(), F.lit(CODE_BUCKETS)))
-        found = self.table.select(self.key, every_code.alias("id")).join(factors, "id")
-        if not self.any_split:
-            return materialize(found.select(self.key, F.col("features").cast("array<double>").alias("factors")))
-        mean = F.array(*(F.avg(F.col("features")[i]) for i in range(rank)))
-        return materialize(found.groupBy(self.key).agg(mean.alias("factors")))
-
-    def reunite(self, own: DataFrame, others: DataFrame, ratings: DataFrame, settings: AlsSettings) -> DataFrame:
-        """Replace the factors of each split id by those that fit all of its rows best."""
-        if not self.any_split:
-            return own
-        split = materialize(self.table.where(F.col("n_codes") > 1).select(self.key))
-        solved = solve_factors(balanced_join(ratings, split, self.key, "left_semi"), self.key, others, settings)
-        return materialize(own.join(split, self.key, "left_anti").unionByName(solved))
+        ids = ratings.select(key).distinct().withColumn("bucket", bucket(CODE_BUCKETS, key))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(key)) - 1
+        codes = ids.select(key, (place * CODE_BUCKETS + F.col("bucket")).alias("id"))
+        table, seen = materialize_with(codes, last=F.max("id"))
+        return cls(key, table, (seen["last"] or 0) + 1)
+
+    def encode(self, rows: DataFrame, name: str, hot: list) -> DataFrame:
+        """Replace the ids in `rows` by their codes in the column `name`; `hot` are the ids with many rows."""
+        return balanced_join(rows, self.table.toDF(self.key, name), self.key, hot=hot).drop(self.key)
+
+    def decode(self, factors: DataFrame) -> DataFrame:
+        """MLlib's `(id, features)` as a stored table under the original ids."""
+        found = self.table.join(factors, "id")
+        return materialize(found.select(self.key, F.col("features").cast("array<double>").alias("factors")))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Usable `ratings` and their coded `rows`, stored once so that many models can be fitted to them."""
+    """Coded rating `rows`, stored once so that many models can be fitted to them.
+
+    MLlib solves an id from all its rows in one block, so a very busy id makes its block the slowest.
+    """
 
-    ratings: DataFrame
     rows: DataFrame
     n_rows: int
     mean_rating: float | None
@@ -121,12 +103,11 @@ class TrainingSet:
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingSet":
         """Code `(user_id, movie_id, rating)`; further columns, such as a fold, pass through."""
-        users, movies = run_concurrently(ratings.sparkSession, [partial(Codes.of, ratings, key) for key in CELL])
-        values = [name for name in ratings.columns if name not in CELL]
-        codes = users.code().alias("user"), movies.code().alias("item")
-        coded = movies.attach(users.attach(ratings)).select(*codes, *values)
-        rows, seen = materialize_with(coded, n_rows=F.count("*"), mean_rating=F.avg("rating"))
-        return cls(ratings, rows, seen["n_rows"], seen["mean_rating"], users, movies)
+        surveys = [partial(survey, ratings, key) for survey in (Codes.of, hot_keys) for key in CELL]
+        users, movies, busy_users, busy_movies = run_concurrently(ratings.sparkSession, surveys)
+        coded = movies.encode(users.encode(ratings, "user", busy_users), "item", busy_movies)
+        rows, seen = materialize_with(coded, mean_rating=F.avg("rating"))
+        return cls(rows, seen["n_rows"], seen["mean_rating"], users, movies)
 
     def fit(self, settings: AlsSettings = STANDARD_SETTINGS) -> FactorModel:
         """Fit all rows. Without rows the model knows nobody."""
@@ -135,18 +116,13 @@ class TrainingSet:
             users, movies = (literal_table(spark, [], f"{key} bigint, factors array<double>") for key in CELL)
             return FactorModel(users, movies, settings.rank, None)
         fitted = run_als(self.rows, settings, task_count(spark, self.n_rows, LEAST_ROWS_PER_BLOCK))
-        decodes = [
-            partial(self.users.decode, fitted.userFactors, settings.rank),
-            partial(self.movies.decode, fitted.itemFactors, settings.rank),
-        ]
-        users, movies = run_concurrently(spark, decodes)
-        movies = self.movies.reunite(movies, users, self.ratings, settings)
-        users = self.users.reunite(users, movies, self.ratings, settings)
-        return FactorModel(users, movies, settings.rank, self.mean_rating)
+        decodes = [partial(self.users.decode, fitted.userFactors), partial(self.movies.decode, fitted.itemFactors)]
+        return FactorModel(*run_concurrently(spark, decodes), settings.rank, self.mean_rating)
 
 
 def run_als(coded: DataFrame, settings: AlsSettings, n_blocks: int) -> ALSModel:
-    """Fit explicit, non-negative factors to coded `(user, item, rating)` rows."""
+    """Fit explicit, non-negative factors to coded `(user, item, rating)` rows, by default in `n_blocks` blocks."""
+    n_blocks = settings.n_blocks or n_blocks
     estimator = ALS(
         rank=settings.rank,
         regParam=settings.reg_param,
@@ -180,7 +156,3 @@ def solve_factors(ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsS
     matrix = F.expr("array({})".format(", ".join(f"a{min(i, j)}_{max(i, j)}" for i in span for j in span)))
     systems = sums.select("id", matrix.alias("A"), "b")
     return systems.mapInArrow(solve_non_negative, "id bigint, factors array<double>").toDF(key, "factors")
-
-
-def _last_code() -> Column:
-    return F.col("first_code") + (F.col("n_codes") - 1) * CODE_BUCKETS

@@ -1,17 +1,23 @@
 """Jobs that train, tune, evaluate and apply the recommender."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelgraph.operators import evaluation, recommend, tuning
-from reelgraph.operators.als import AlsSettings, FactorModel, als_fit
+from reelgraph.operators.als import AlsSettings, FactorModel, TrainingSet, als_fit
 from reelgraph.operators.evaluation import Holdout
-from reelgraph.operators.ratings import CELL, usable_ratings
+from reelgraph.operators.ratings import CELL, usable_ratings, user_item_matrix
 from reelgraph.operators.sampling import split_ratings, train_and_test
 from reelgraph.operators.skew import balanced_join
-from reelgraph.sources.models import write_model
+from reelgraph.operators.tables import stack_tables
+from reelgraph.session import run_concurrently
+from reelgraph.sources.models import ModelRegistry, write_model
 from reelgraph.sources.outputs import Outputs
 from reelgraph.sources.tables import read_table
-from reelgraph.storage import materialize
+from reelgraph.storage import materialize, materialize_with
+
+# A retrained model is judged on the events of the last week.
+HELD_OUT_MICROSECONDS = 168 * 3600 * 10**6
 
 
 def fit_history(spark: SparkSession, data_dir: str) -> FactorModel:
@@ -58,9 +64,9 @@ def als_overfitting_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_rank(_holdout(spark, data_dir), (10, 25, 40, 50), AlsSettings(reg_param=0.05))
 
 
-def als_tune_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_tune_full_grid(spark: SparkSession, data_dir: str, grid: tuning.Grid = tuning.FULL_GRID) -> DataFrame:
     """Choose among three ranks and three regularisations on five folds, and show how much the choice matters."""
-    return tune(_holdout(spark, data_dir), tuning.FULL_GRID)
+    return tune(_holdout(spark, data_dir), grid)
 
 
 def als_tune_small_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +79,52 @@ def als_tune_rank_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune(_holdout(spark, data_dir), tuning.RANK_GRID).drop("grid_mean", "grid_stddev")
 
 
+def als_fold_errors(spark: SparkSession, data_dir: str, grid: tuning.Grid = tuning.FULL_GRID) -> DataFrame:
+    """The error of every combination on every fold and its spread, which show how stable a search is."""
+    return tuning.fold_errors(_holdout(spark, data_dir).train, grid)
+
+
+def als_ranking_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Precision and recall of each user's ten recommendations and ten most popular movies; stores the means."""
+    holdout = _holdout(spark, data_dir)
+    methods = {
+        "als": lambda: recommend.top_movies(als_fit(holdout.train), holdout.train),
+        "popular": lambda: materialize(recommend.popular_movies(holdout.train)),
+    }
+    lists = dict(zip(methods, run_concurrently(spark, methods.values())))
+    report = materialize(evaluation.ranking_quality(holdout, lists))
+    means = {name: report.agg(*(F.avg(f"{name}_{x}").alias(x) for x in ("precision", "recall"))) for name in methods}
+    Outputs(spark, "als_ranking_quality", output_dir).write("means", stack_tables("method", means))
+    return report
+
+
+def als_retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain on history and feed, and replace the live model only if that predicts the feed's last week better."""
+    registry = ModelRegistry(spark, Outputs(spark, "als_retrain_and_promote", output_dir).path("registry"))
+    history = user_item_matrix(usable_ratings(read_table(spark, data_dir, "ratings")))
+    received = F.unix_micros("received_at")
+    events = usable_ratings(read_table(spark, data_dir, "rating_feed")).dropDuplicates(["event_id"])
+    events, seen = materialize_with(events, latest=F.max(received))
+    is_held_out = F.lit(seen["latest"]) - received < HELD_OUT_MICROSECONDS
+    earlier_events = user_item_matrix(events.where(~is_held_out))
+
+    numbers, n_train = {}, {}
+    for name, rows in (("current", history), ("retrained", history.union(earlier_events))):
+        training = TrainingSet.of(rows)
+        numbers[name], n_train[name] = registry.add(training.fit()), training.n_rows
+        if name == "current":
+            registry.promote(numbers[name])
+
+    stored = {name: registry.read(number) for name, number in numbers.items()}
+    report = materialize(evaluation.compare_models(stored, events.where(is_held_out)))
+    errors = dict(report.select("model", "rmse").fillna(0).collect())
+    winner = "retrained" if errors["retrained"] < errors["current"] else "current"
+    registry.promote(numbers[winner])
+    size = F.when(F.col("model") == "current", n_train["current"]).otherwise(n_train["retrained"]).cast("bigint")
+    is_live = F.col("model") == winner
+    return report.select("model", size.alias("n_train"), *report.columns[1:], is_live.alias("is_live"))
+
+
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the taste factors of every user and movie under their original ids."""
     return fit_history(spark, data_dir).factor_rows()

@@ -4,22 +4,24 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelgraph.operators import tuning
-from reelgraph.operators.als import AlsSettings, TrainingSet, als_fit
-from reelgraph.operators.evaluation import Holdout, holdout_error
+from reelgraph.operators import recommend, tuning
+from reelgraph.operators.als import AlsSettings, FactorModel, TrainingSet, als_fit
+from reelgraph.operators.evaluation import Holdout, holdout_error, ranking_quality
 from reelgraph.operators.recommend import fold_in
 from reelgraph.operators.sampling import split_ratings
 from reelgraph.plans import recommender
 from reelgraph.plans.ingest_sql import USABLE
 from reelgraph.plans.recommender_sql import HOLDOUT
 from reelgraph.session import run_concurrently
-from reelgraph.sources.models import read_model
+from reelgraph.sources.models import ModelRegistry, read_model
 from reelgraph.sources.tables import read_table
 from reelgraph.storage import materialize
 from tests.helpers import assert_same_rows, rows_of, sql_rows, with_task_rows
@@ -97,21 +99,17 @@ def test_planted_tastes_are_recovered(planted, reg_param, bound):
 
 
 @pytest.mark.slow
-def test_a_user_with_a_third_of_the_rows_is_split_at_no_cost_in_accuracy(spark):
-    rows = planted_ratings()
+def test_a_user_with_a_third_of_the_rows_gets_the_same_model_at_any_task_size(spark):
+    rows, settings = planted_ratings(), AlsSettings(n_blocks=3)
     rows += [row for row in rows if row[0] == 5 << 32] * 100
-    whole, split = holdout_of(spark, rows), holdout_of(with_task_rows(spark, 500), rows)
-    training = TrainingSet.of(split.train)
-    assert training.n_rows == whole.n_train
-    assert training.rows.groupBy("user").count().agg(F.max("count")).first()[0] <= 500
-    assert_users_fit_best(training.fit(), split.train.where(F.col("user_id") == 5 << 32))
 
-    def mean_error(training):
-        fits = [partial(training.fit, AlsSettings(seed=seed)) for seed in range(6)]
-        models = run_concurrently(spark, fits)
-        return statistics.fmean(holdout_error(model, whole.test).first()["test_rmse"] for model in models)
+    def search(task_rows):
+        train = holdout_of(with_task_rows(spark, task_rows), rows).train
+        return tuning.grid_search(train, tuning.Grid((10,), (0.1,), folds=2), settings)
 
-    assert mean_error(training) < 1.05 * mean_error(TrainingSet.of(whole.train))
+    roomy, tiny = run_concurrently(spark, [partial(search, None), partial(search, 500)])
+    assert_same_rows(tiny.metrics, rows_of(roomy.metrics), tolerance=1e-4)
+    assert_same_rows(tiny.model.factor_rows(), rows_of(roomy.model.factor_rows()), tolerance=1e-3)
 
 
 def test_held_out_error_beats_the_mean(spark, medium_dir):
@@ -166,13 +164,115 @@ def test_a_search_picks_and_refits_the_best_combination(planted):
 
 
 @pytest.mark.slow
-def test_the_rank_search_beats_the_mean(spark, medium_dir):
-    report = recommender.als_tune_rank_only(spark, medium_dir).collect()
-    assert sorted(row[:2] for row in report) == [(10, 0.1), (15, 0.1), (20, 0.1)]
+@pytest.mark.parametrize(
+    ("job", "ranks", "reg_params", "folds"),
+    [
+        (recommender.als_tune_rank_only, (10, 15, 20), (0.1,), 3),
+        (recommender.als_tune_small_grid, (20, 45), (0.01, 0.05), 5),
+        (recommender.als_tune_full_grid, (10, 25, 40), (0.01, 0.05, 0.1), 5),
+    ],
+    ids=["rank_only", "small_grid", "full_grid"],
+)
+def test_a_search_tries_its_grid_and_beats_the_mean(spark, medium_dir, monkeypatch, job, ranks, reg_params, folds):
+    tried, cross_validate = [], tuning.cross_validate
+    monkeypatch.setattr(tuning, "cross_validate", lambda *given: tried.append(cross_validate(*given)) or tried[0])
+    report = job(spark, medium_dir).collect()
+    assert sorted(row[:3] for row in tried[0].dropna().collect()) == list(product(ranks, reg_params, range(folds)))
+    assert sorted(row[:2] for row in report) == list(product(ranks, reg_params))
     [best] = [row for row in report if row["is_best"]]
+    assert best["cv_rmse"] == min(row["cv_rmse"] for row in report)
     assert best["test_rmse"] <= 0.8 * best["baseline_rmse"]
 
 
+def test_fold_errors_cover_the_training_rows_and_show_their_spread(spark, medium_dir):
+    report = recommender.als_fold_errors(spark, medium_dir, tuning.Grid((10,), (0.1,), folds=5)).collect()
+    train = rows_of(recommender.train_test_split(spark, medium_dir).where("split = 'train'").drop("split"))
+    errors = [row["rmse"] for row in report]
+    for row in report:
+        own, others = ([rated for rated in train if (rated[3] == row["fold"]) == kind] for kind in (True, False))
+        users, movies, stars, _ = zip(*others)
+        users, movies, mean = set(users), set(movies), statistics.fmean(stars)
+        scored = [rating for user, movie, rating, _ in own if user in users and movie in movies]
+        assert (row["n_train"], row["n_rows"], row["n_scored"]) == (len(train), len(own), len(scored))
+        assert row["baseline_rmse"] == pytest.approx(root_mean_square(rating - mean for rating in scored))
+        assert row[-2:] == pytest.approx((statistics.mean(errors), statistics.stdev(errors)))
+    assert sorted(row["fold"] for row in report) == [0, 1, 2, 3, 4]
+    assert statistics.mean(errors) <= 0.85 * statistics.mean(row["baseline_rmse"] for row in report)
+
+
+def test_precision_and_recall_of_the_popular_list_by_hand(spark):
+    schema = "user_id bigint, movie_id bigint, rating double"
+    train = [(1, 10, 3.0), (2, 10, 3.0), (2, 20, 3.0), (3, 20, 3.0), (3, 30, 1.0), (3, 30, 1.0), (3, 40, 1.0)]
+    test = [(1, 30, 4.0), (1, 30, 1.0), (1, 40, 5.0), (1, 99, 5.0), (2, 30, 3.5), (3, 10, 4.5), (4, 10, 5.0)]
+    holdout = Holdout(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema), 7, 7)
+    report = ranking_quality(holdout, {"popular": recommend.popular_movies(holdout.train, k=2)}, k=2)
+    assert_same_rows(report, [(1, 2, "20,30", 0.5, 0.5), (3, 1, "10", 0.5, 1.0)])
+
+
+def test_ranked_lists_hold_well_rated_movies_and_their_means_are_stored(spark, medium_dir, tmp_path):
+    report = recommender.als_ranking_quality(spark, medium_dir, str(tmp_path)).collect()
+    means = dict(sql_rows(medium_dir, f"WITH {HOLDOUT} SELECT movie_id, avg(rating) FROM train GROUP BY CUBE (1)"))
+    listed = [means[int(movie)] for row in report for movie in row["als_movies"].split(",")]
+    assert len(listed) == 10 * len(report)
+    assert statistics.fmean(listed) >= means[None] + 0.5
+    liked = Counter(user for user, _ in {row[:2] for row in sql_rows(medium_dir, SCORABLE) if row[2] >= 4})
+    assert {row["user_id"]: row["n_liked"] for row in report} == liked
+    expected = [
+        (method, *(statistics.fmean(row[f"{method}_{name}"] for row in report) for name in ("precision", "recall")))
+        for method in ("als", "popular")
+    ]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/means"), expected)
+
+
+def test_the_better_model_on_the_last_week_goes_live(spark, medium_dir, tmp_path):
+    current, retrained = sorted(recommender.als_retrain_and_promote(spark, medium_dir, str(tmp_path)).collect())
+    events = f"""
+        SELECT DISTINCT event_id, user_id, movie_id, rating, max(received_at) OVER () - received_at < INTERVAL 168 HOUR
+        FROM rating_feed WHERE {USABLE}"""
+    events, n_history = sql_rows(medium_dir, events), len(sql_rows(medium_dir, USED))
+    assert (current["n_train"], retrained["n_train"]) == (n_history, n_history + sum(not row[4] for row in events))
+    assert all(row["rmse"] <= 0.8 * row["baseline_rmse"] for row in (current, retrained))
+    assert retrained["is_live"] == (retrained["rmse"] < current["rmse"]) != current["is_live"]
+    live = ModelRegistry(spark, f"{tmp_path}/registry").live()
+    users, movies = vectors(live.users), vectors(live.movies)
+    n_scorable = sum(held_out and user in users and movie in movies for _, user, movie, _, held_out in events)
+    assert n_scorable == (retrained if retrained["is_live"] else current)["n_scorable"]
+    assert current["n_scorable"] < retrained["n_scorable"]
+
+
+def test_a_model_that_was_not_stored_whole_never_goes_live(spark, planted, tmp_path):
+    registry, model = ModelRegistry(spark, str(tmp_path)), als_fit(planted.train, AlsSettings(max_iter=1))
+    assert registry.live() is None
+    registry.promote(registry.add(model))
+    with pytest.raises(Exception, match="planned stop"):
+        registry.add(replace(model, movies=model.movies.where(F.raise_error("planned stop").isNull())))
+    assert registry.live().movies.count() == 60
+    registry.promote(registry.add(replace(model, movies=model.movies.limit(5))))
+    assert registry.live().movies.count() == 5
+
+
+def test_answers_to_requests_beat_the_mean_where_ratings_exist(spark, medium_dir):
+    answers = {row[1:3]: row[3] for row in recommender.als_score_requests(spark, medium_dir).collect()}
+    used = sql_rows(medium_dir, USED)
+    mean, rated = statistics.fmean(row[2] for row in used), [row for row in used if row[:2] in answers]
+    error = root_mean_square(answers[user, movie] - rating for user, movie, rating in rated)
+    assert error < root_mean_square(mean - rating for *_, rating in rated)
+
+
+def test_a_query_visits_few_of_many_blocks(spark, monkeypatch):
+    draw, session = np.random.default_rng(3), with_task_rows(spark, 600)
+    users, movies = draw.random((300, 3)), draw.random((6_000, 3)) * draw.lognormal(0, 0.5, (6_000, 1))
+    tables = [session.createDataFrame(list(enumerate(side.tolist()))) for side in (users, movies)]
+    model = FactorModel(tables[0].toDF("user_id", "factors"), tables[1].toDF("movie_id", "factors"), 3, None)
+    n_visits, search = [], recommend._search_blocks
+    monkeypatch.setattr(recommend, "LEAST_VALUES_PER_BLOCK", 600)
+    monkeypatch.setattr(recommend, "_search_blocks", lambda *given: n_visits.append(given[0].count()) or search(*given))
+    found = recommend.top_movies(model, session.createDataFrame([], "user_id bigint, movie_id bigint"))
+    expected = [(user, *row) for user, taste in enumerate(users) for row in top_ten(dict(enumerate(movies @ taste)))]
+    assert_same_rows(found, expected)
+    assert sum(n_visits) < 0.2 * 300 * 30
+
+
 def test_exported_factors_reproduce_the_ratings(spark, medium_dir):
     factors = defaultdict(lambda: np.full(10, np.nan))
     for side, id_, position, value in recommender.als_factors(spark, medium_dir).collect():
@@ -203,6 +303,8 @@ def test_recommendations_are_the_best_unrated_movies(request, spark, tmp_path, t
         scores = {movie: score for movie, score in zip(movies, (matrix @ taste).tolist()) if (user, movie) not in rated}
         expected += [(user, *row) for row in top_ten(scores)]
     assert_same_rows(found, expected)
+    means = dict(sql_rows(data_dir, f"SELECT movie_id, avg(rating) FROM ({USED}) GROUP BY ROLLUP (movie_id)"))
+    assert statistics.fmean(means[movie] for _, _, movie, _ in expected) > means[None]
 
 
 def test_similar_movies_have_the_highest_cosines(spark, odd_dir, tmp_path):
