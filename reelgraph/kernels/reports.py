@@ -36,6 +36,16 @@ def path_counts(piece: Piece, sources: np.ndarray) -> Batches:
             yield pa.record_batch({**_pairs(piece, level, slice(None)), "distance": hops, "n_paths": level.n_paths})
 
 
+def reach(piece: Piece, sources: np.ndarray) -> Batches:
+    """For each source: the vertices that it reaches, those at one hop, the most hops and the sum of all hops."""
+    for levels in piece.search(sources):
+        own = levels[0].source
+        counts = np.stack([np.bincount(own.searchsorted(level.source), minlength=len(own)) for level in levels[1:]])
+        columns = {"id": piece.ids.take(own), "n_reached": counts.sum(axis=0), "degree": counts[0]}
+        columns["farthest"] = (counts > 0).sum(axis=0, dtype=np.int32)
+        yield pa.record_batch({**columns, "total_distance": np.arange(1, len(levels)) @ counts})
+
+
 def edge_flows(piece: Piece, sources: np.ndarray) -> Batches:
     """For each edge, the summed shares of the sources' shortest paths that cross it."""
     yield pa.record_batch({**_edges(piece, slice(None)), "flow": _flows(piece, sources)})
@@ -79,32 +89,53 @@ def pair_credits(piece: Piece, sources: np.ndarray) -> Batches:
                     (target, state), share = np.divmod(merged, len(near.vertex)), np.bincount(into, credit)
 
 
-def best_divisions(edges: pa.Table, slack: float) -> pa.Table:
-    """Run Girvan-Newman on all components side by side and keep each one's most modular division.
+def divide(state: pa.Table, slack: float, share: slice = slice(0, None), max_work: float = np.inf) -> pa.Table:
+    """Carry Girvan-Newman on from a `state` of whole components, side by side, and return the new state.
 
-    Modularity is compared as the whole number `4 m^2 Q`, so ties are exact. Only the parts that lost an edge
-    are rescored, and a component stops once its inner edges alone could not beat its best division.
+    An edge's `score` is null once it is removed and 0 while it awaits rescoring, which only the parts that lost
+    an edge do. The edges `in_best` hold the most modular division so far together. Modularity is compared as the
+    whole number `4 m^2 Q`, so ties are exact, and a component stops once its inner edges alone could not beat it.
+
+    At a rescoring of more than `max_work` sources times edges, only the given `share` of the sources is
+    searched and the call returns. The scores of all shares add up to those from which to go on.
     """
-    whole = Piece.of(edges)
+    state = state.sort_by([("src", "ascending"), ("dst", "ascending")])
+    whole, score, in_best = Piece.of(state), state["score"].to_numpy().copy(), np.array(state["in_best"])
     n, src, dst, home = len(whole.ids), whole.src, whole.dst, whole.root
     n_edges, degree = np.bincount(home[src], minlength=n), np.bincount(np.r_[src, dst])
-    part, best_part, best_quality = home, home, np.zeros(n)
-    remaining, score = np.arange(len(src)), _flows(whole, np.arange(n))
-    while len(remaining):
-        top = np.zeros(n)
-        np.maximum.at(top, home[src[remaining]], score[remaining])
-        cut = score[remaining] >= top[home[src[remaining]]] * (1 - slack)
-        touched, remaining = np.isin(part, part[src[remaining[cut]]]), remaining[~cut]
-        stale = remaining[touched[src[remaining]]]
-        rest = Piece(whole.ids, src[stale], dst[stale])
-        part, score[stale] = np.where(touched, rest.root, part), _flows(rest, np.flatnonzero(touched))
 
+    def division(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        part = Piece(whole.ids, src[edges], dst[edges]).root
         ceiling = 4 * n_edges * np.bincount(home[src[part[src] == part[dst]]], minlength=n)
-        quality = ceiling - np.bincount(home, degree * np.bincount(part, degree)[part], minlength=n)
-        best_part = np.where((quality > best_quality)[home], part, best_part)
+        return part, ceiling, ceiling - np.bincount(home, degree * np.bincount(part, degree)[part], minlength=n)
+
+    part, best_quality = division(score >= 0)[0], division(in_best)[2]
+    while (score >= 0).any():
+        stale = score == 0
+        rest, sources = Piece(whole.ids, src[stale], dst[stale]), np.union1d(src[stale], dst[stale])
+        if len(sources) * len(rest.src) > max_work:
+            score *= share.start == 0
+            score[stale] = _flows(rest, sources[share])
+            break
+        score[stale], top = _flows(rest, sources), np.zeros(n)
+        np.fmax.at(top, home[src], score)
+        cut = score >= top[home[src]] * (1 - slack)
+        score[np.isin(part[src], part[src[cut]])] *= 0
+        score[cut] = np.nan
+        part, ceiling, quality = division(score >= 0)
+        in_best = np.where((quality > best_quality)[home[src]], score >= 0, in_best)
         best_quality = np.maximum(quality, best_quality)
-        remaining = remaining[(ceiling > best_quality)[home[src[remaining]]]]
-    return pa.table({"id": whole.ids, "component": whole.ids.take(home), "community": whole.ids.take(best_part)})
+        score[(ceiling <= best_quality)[home[src]]] = np.nan
+    changed = {"score": pa.array(score, mask=np.isnan(score)), "in_best": in_best}
+    return pa.table(dict(zip(state.column_names, state.columns)) | changed)
+
+
+def best_divisions(state: pa.Table, slack: float) -> pa.Table:
+    """`divide` to the end, and give each vertex its `component` and its `community` in the best division."""
+    state = divide(state, slack)
+    whole, in_best = Piece.of(state), np.array(state["in_best"])
+    best = Piece(whole.ids, whole.src[in_best], whole.dst[in_best])
+    return pa.table({"id": whole.ids, "component": whole.ids.take(whole.root), "community": whole.ids.take(best.root)})
 
 
 def _flows(piece: Piece, sources: np.ndarray) -> np.ndarray:

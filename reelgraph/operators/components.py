@@ -51,6 +51,13 @@ def find_components(edges: DataFrame) -> Components:
         return Components(edges, n_edges, materialize(_contract_in_passes(links, scratch)))
 
 
+def merge_components(members: DataFrame | None, edges: DataFrame) -> DataFrame:
+    """The `members (id, component)` of a graph once `edges` are added to it, found without its earlier edges."""
+    if members is None:
+        return find_components(edges).members
+    return find_components(edges.select(EDGE).union(members.select("component", "id"))).members
+
+
 def connected_components(graph: Graph) -> DataFrame:
     """`(id, component)` for every vertex."""
     return find_components(graph.edges).of(graph.vertices.select("id"))
@@ -84,7 +91,8 @@ def largest_component(members: DataFrame) -> DataFrame:
 
 def in_largest_component(members: DataFrame) -> DataFrame:
     """The members of the largest component, with its `size`."""
-    return members.join(F.broadcast(largest_component(members)), "component").select(*members.columns, "size")
+    name, size = largest_component(members).first() or (None, None)
+    return component_members(members, name).withColumn("size", F.lit(size).cast("bigint"))
 
 
 def largest_component_subgraph(graph: Graph, min_weight: int = 2) -> Graph:

@@ -118,10 +118,10 @@ def filter_edges(graph: Graph, condition: Column) -> Graph:
     return Graph(graph.vertices, graph.edges.where(condition))
 
 
-def filter_vertices(graph: Graph, condition: Column) -> Graph:
-    """The induced subgraph: the matching vertices and the edges between them."""
+def filter_vertices(graph: Graph, condition: Column, with_ends: bool = False) -> Graph:
+    """The induced subgraph: the matching vertices and the edges between them, `with_ends` as in `join_ends`."""
     kept = graph.vertices.where(condition)
-    return Graph(kept, edges_among(graph.edges, kept))
+    return Graph(kept, join_ends(graph.edges, kept) if with_ends else edges_among(graph.edges, kept))
 
 
 def drop_isolated_vertices(graph: Graph) -> Graph:

@@ -3,20 +3,19 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions.hashing import SEED, bucket
 from reelgraph.functions.numeric import total
-from reelgraph.operators.components import find_components, group_sizes
-from reelgraph.operators.corating import Overlaps, busiest_members, co_rating_edges, set_hits_aside
+from reelgraph.operators.components import group_sizes, merge_components
+from reelgraph.operators.corating import Overlaps, co_rating_edges, set_hits_aside, weight_histogram, with_shared_count
 from reelgraph.operators.graph import EDGE, Graph
 from reelgraph.operators.ranking import with_running_total
 from reelgraph.operators.tables import stack_tables
 from reelgraph.operators.tiles import measure
-from reelgraph.session import run_concurrently, task_rows
+from reelgraph.session import task_rows
 from reelgraph.storage import materialize
 
 # A strong edge weighs more than the mean plus this many standard deviations.
@@ -28,6 +27,11 @@ LEAST_TASKS_FOR_PILOT = 4
 PILOT_PAIRS = 150_000
 PILOT_MARGIN = 0.6
 
+# An estimate's tolerance is this many of its standard errors.
+SAFETY_DEVIATIONS = 4.5
+# An edge that alone could move the deviation by a tenth of the tolerance is expected this often in a sample.
+LEAST_SIGHTINGS = 10
+
 
 @dataclass(frozen=True)
 class Network:
@@ -85,44 +89,73 @@ def strong_network(cells: DataFrame, k: float = STRONG_DEVIATIONS) -> Network:
 
 
 def threshold_sweep(cells: DataFrame, ks: Sequence[int] = (0, 1, 2, 4)) -> DataFrame:
-    """How the network falls apart: its threshold, edges and components for each `k`, from one pass over the pairs."""
+    """How the network falls apart: its threshold, edges and components for each `k`, from one pass over the pairs.
+
+    The networks are nested, so each starts from the components of the next stricter one and adds its lighter edges.
+    """
     widest = strong_network(cells, min(ks))
-    thresholds = widest.weights.select(*map(threshold_at, ks)).first()
-    vertices = materialize(widest.graph.vertices)
-
-    def summarise(threshold: int | None) -> DataFrame:
-        components = find_components(widest.graph.edges.where(F.col("weight") > F.lit(threshold)).select(EDGE))
-        return group_sizes(components.of(vertices)).agg(
-            F.lit(threshold).cast("bigint").alias("threshold"),
-            F.lit(components.n_edges).cast("bigint").alias("n_edges"),
-            F.count("*").alias("n_components"),
-            F.count_if(F.col("size") == 1).alias("n_isolated"),
-            F.coalesce(F.max("size"), F.lit(0)).alias("max_size"),
+    thresholds = dict(zip(ks, widest.weights.select(*map(threshold_at, ks)).first()))
+    kept = {k: F.col("weight") > F.lit(threshold) for k, threshold in thresholds.items()}
+    edges, n_vertices = widest.graph.edges, widest.graph.vertices.count()
+    members, taken, summaries = None, F.lit(False), {}
+    for k in sorted(ks, reverse=True):
+        members, taken = merge_components(members, edges.where(kept[k] & ~taken).select(EDGE)), kept[k]
+        n_isolated = n_vertices - total("size")
+        summaries[k] = group_sizes(members).agg(
+            F.lit(thresholds[k]).cast("bigint").alias("threshold"),
+            edges.agg(F.count_if(kept[k])).scalar().alias("n_edges"),
+            (F.count("*") + n_isolated).alias("n_components"),
+            n_isolated.alias("n_isolated"),
+            F.coalesce(F.max("size"), F.lit(min(n_vertices, 1))).alias("max_size"),
         )
-
-    summaries = run_concurrently(cells.sparkSession, [partial(summarise, threshold) for threshold in thresholds])
-    return stack_tables("k", dict(zip(ks, summaries)))
+    return stack_tables("k", {k: summaries[k] for k in ks})
 
 
-def estimate_weight_stats(cells: DataFrame, sample_pairs: int = 1_000_000, seed: int = SEED) -> DataFrame:
-    """The exact `total_weight` and estimated `weight_stats`, from about `sample_pairs` pairs.
+def estimate_weight_stats(
+    cells: DataFrame, sample_pairs: int = 50_000, tolerance: float = 0.1, seed: int = SEED
+) -> DataFrame:
+    """The exact `total_weight`, and `weight_stats` estimated to within the relative `tolerance`.
 
-    Members are dealt into groups and paired within their group only, which samples pairs evenly and keeps
-    the sampled weights exact. The busiest members, whose few edges can dominate the deviation, are all paired.
+    Every item deals its members into groups anew, and members who meet in a group are weighed exactly. The
+    heavier an edge, the surer it is to be drawn, and it counts inversely to that chance (Horvitz and Thompson
+    1952). The sample starts at about `sample_pairs` and grows until its own variance says that it suffices.
     """
     total_weight = measure(cells).n_pairs
     n_groups = min(max(1, total_weight // sample_pairs), 2**31 - 1)
-    busiest, own_group = busiest_members(cells), bucket(n_groups, F.lit(seed), "member")
-    groups = F.when(F.col("member").isin(busiest), F.array(own_group, F.lit(-1))).otherwise(F.array(own_group))
-    dealt = cells.select("item", F.explode(groups).alias("group"), "member")
+    while True:
+        sample = materialize(_sampled_histogram(cells, n_groups, seed))
+        shortfall = _shortfall(sample, n_groups, tolerance) if n_groups > 1 else 0
+        if shortfall <= 1:
+            break
+        n_groups = max(1, int(n_groups / (1.5 * shortfall)))
+    n_edges = F.coalesce(F.round(total_weight / F.col("mean_weight")), F.lit(0)).cast("bigint")
+    stats = weight_stats(sample).withColumn("n_edges", n_edges)
+    return stats.select(F.lit(total_weight).cast("bigint").alias("total_weight"), "*")
+
 
+def _sampled_histogram(cells: DataFrame, n_groups: int, seed: int) -> DataFrame:
+    """`(weight, n_edges, chance)`: how many edges the drawn ones stand for, and each one's chance to be drawn."""
+    if n_groups == 1:
+        return weight_histogram(cells).withColumn("chance", F.lit(1.0))
+    dealt = cells.withColumn("group", bucket(n_groups, F.lit(seed), "item", "member"))
     src, dst = (dealt.withColumnRenamed("member", end) for end in EDGE)
     pairs = src.join(dst.hint("merge"), ["item", "group"]).where(F.col("src") < F.col("dst"))
-    edges = pairs.groupBy("group", *EDGE).agg(F.count("*").alias("weight"))
-    both_busy = F.col("src").isin(busiest) & F.col("dst").isin(busiest)
-    sampled = weight_stats(edges.withColumn("n_edges", F.when(F.col("group") < 0, 1).when(~both_busy, n_groups)))
-    n_edges = F.coalesce(F.round(total_weight / F.col("mean_weight")), F.lit(0)).cast("bigint")
-    return sampled.withColumn("n_edges", n_edges).select(F.lit(total_weight).cast("bigint").alias("total_weight"), "*")
+    edges = with_shared_count(materialize(pairs.select(EDGE).distinct()), cells, "weight")
+    chance = -F.expm1(F.col("weight") * math.log1p(-1 / n_groups))
+    return edges.groupBy("weight").agg((F.count("*") / chance).alias("n_edges"), chance.alias("chance"))
+
+
+def _shortfall(sample: DataFrame, n_groups: int, tolerance: float) -> float:
+    """How many times larger the sample has to be, by its standard errors and by the edges that it might miss."""
+    n_edges, mean, deviation = weight_stats(sample).first()
+    if not deviation:
+        return n_groups
+    gap = F.col("weight") - mean
+    influences = gap / mean, (gap * gap / deviation**2 - 1) / 2
+    uncertain = F.col("n_edges") * (1 / F.col("chance") - 1)
+    variance = max(sample.agg(*(F.sum(uncertain * pull * pull) for pull in influences)).first()) / n_edges**2
+    weighty = deviation * math.sqrt(n_edges * tolerance / 5)
+    return max(variance * (SAFETY_DEVIATIONS / tolerance) ** 2, LEAST_SIGHTINGS * n_groups / weighty)
 
 
 def _guess_floor(overlaps: Overlaps, k: float) -> int:

@@ -50,16 +50,8 @@ def pair_edge_credit(graph: Graph, sources: DataFrame | None = None) -> DataFram
 def component_path_summary(graph: Graph) -> DataFrame:
     """`(component, size, n_edges, diameter, mean_distance)`; a single vertex has no mean distance."""
     components = find_components(graph.edges)
-    reach = (
-        _path_counts(components, None)
-        .groupBy(F.col("source").alias("id"))
-        .agg(
-            F.count("*").alias("n_reached"),
-            F.count_if(F.col("distance") == 1).alias("degree"),
-            F.max("distance").alias("farthest"),
-            F.sum("distance").alias("total_distance"),
-        )
-    )
+    schema = "id {id}, n_reached bigint, degree bigint, farthest int, total_distance bigint"
+    reach = traverse(components, None, schema, reports.reach, _reach_by_joins)
     vertices = components.of(graph.vertices.select("id")).join(reach, "id", "left")
     return vertices.groupBy("component").agg(
         F.count("*").alias("size"),
@@ -116,6 +108,17 @@ def _counts_by_joins(search: JoinedSearch) -> list[DataFrame]:
     return [_at_distance(level, distance) for distance, level in enumerate(search.levels[1:], 1)]
 
 
+def _reach_by_joins(search: JoinedSearch) -> list[DataFrame]:
+    pairs = union_all([_at_distance(level, distance) for distance, level in enumerate(search.levels)])
+    totals = {
+        "n_reached": F.count_if(F.col("distance") > 0),
+        "degree": F.count_if(F.col("distance") == 1),
+        "farthest": F.max("distance"),
+        "total_distance": F.sum("distance"),
+    }
+    return [pairs.groupBy(F.col("source").alias("id")).agg(*(value.alias(name) for name, value in totals.items()))]
+
+
 def _paths_by_joins(search: JoinedSearch) -> list[DataFrame]:
     paths = [search.levels[0].select("source", "target", F.array("source").alias("path"))]
     for distance in range(1, len(search.levels)):

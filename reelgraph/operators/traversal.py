@@ -12,6 +12,7 @@ Both ways give the same, exact rows.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,12 @@ from reelgraph.operators.components import Components
 from reelgraph.operators.graph import EDGE, hubs, mirrored
 from reelgraph.operators.skew import balanced_join
 from reelgraph.operators.tables import union_all
-from reelgraph.session import STREAMED_PER_HELD_ROW, task_count, task_rows
-from reelgraph.storage import materialize, materialize_counted, scratch_folder
+from reelgraph.session import MAX_TASKS, STREAMED_PER_HELD_ROW, run_concurrently, task_count, task_rows
+from reelgraph.storage import materialize, materialize_counted, materialize_with, scratch_folder
 
 SOURCES_PER_COPY = 256
 SOURCES_PER_PASS = 4_096
+PASSES_AT_ONCE = 4
 EDGES_PER_COPIER = 50_000
 
 
@@ -84,7 +86,8 @@ def traverse(
     spark = components.edges.sparkSession
     edges, starts = components.label(components.edges.select(EDGE)), components.members
     if sources is not None:
-        starts = starts.join(sources.select("id"), "id", "left_semi")
+        starts = materialize(starts.join(sources.select("id"), "id", "left_semi"))
+        edges = balanced_join(edges, starts.select("component").distinct(), "component", "left_semi")
 
     reports = []
     large = large_components(components, task_rows(spark))
@@ -109,21 +112,34 @@ def split_by(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return balanced_join(rows, listed, "component", "left_semi"), balanced_join(rows, listed, "component", "left_anti")
 
 
-def _report_in_tasks(edges: DataFrame, n_edges: int, starts: DataFrame, report: Report, schema: str) -> DataFrame:
+def copies_for_tasks(edges: DataFrame, n_edges: int, starts: DataFrame) -> tuple[DataFrame, int]:
+    """`(task, copy, src, dst)` for the searches in memory, and the number of tasks. A source has no `dst`.
+
+    A component's work is its edges times its sources. One with more than a task's share is copied as often as
+    that takes, so there are never more copied components than tasks, and their list can be broadcast.
+    """
     spark = edges.sparkSession
-    n_tasks = task_count(spark, n_edges)
+    rows = edges.unionByName(starts.withColumnRenamed("id", "src"), allowMissingColumns=True)
+    n_sources = F.count_if(F.col("dst").isNull())
+    work = (F.count("dst").cast("double") * n_sources).alias("work")
+    loads, totals = materialize_with(rows.groupBy("component").agg(work, n_sources.alias("n")), work=F.sum("work"))
+    all_work = totals["work"] or 1
+    n_tasks = min(task_count(spark, max(n_edges, all_work / SOURCES_PER_COPY)), MAX_TASKS)
+    n_copies = F.ceil(F.least(F.col("work") / all_work * n_tasks, F.col("n") / SOURCES_PER_COPY)).cast("int")
+    copies = loads.select("component", n_copies.alias("n_copies")).where(F.col("n_copies") > 1)
+
     if n_edges > EDGES_PER_COPIER:
         # Making the copies of a large component is itself too much work for one task.
-        edges = edges.repartition(n_tasks, *EDGE)
-    n_copies = F.least(F.ceil(F.count("*") / SOURCES_PER_COPY), F.lit(n_tasks)).cast("int")
-    copies = starts.groupBy("component").agg(n_copies.alias("n_copies"))
-
-    rows = edges.unionByName(starts.withColumnRenamed("id", "src"), allowMissingColumns=True)
+        rows = rows.repartition(n_tasks, *EDGE)
     every_copy, own_copy = F.sequence(F.lit(0), F.col("n_copies") - 1), F.array(bucket(F.col("n_copies"), "src"))
-    copied = balanced_join(rows, copies, "component", hot=[]).withColumn(
-        "copy", F.explode(F.when(F.col("dst").isNull(), own_copy).otherwise(every_copy))
-    )
-    placed = copied.select(((bucket(n_tasks, "component") + F.col("copy")) % n_tasks).alias("task"), "copy", *EDGE)
+    copied = rows.join(F.broadcast(copies), "component", "left").fillna(1, "n_copies")
+    copied = copied.withColumn("copy", F.explode(F.when(F.col("dst").isNull(), own_copy).otherwise(every_copy)))
+    task = (bucket(n_tasks, "component") + F.col("copy")) % n_tasks
+    return copied.select(task.alias("task"), "copy", *EDGE), n_tasks
+
+
+def _report_in_tasks(edges: DataFrame, n_edges: int, starts: DataFrame, report: Report, schema: str) -> DataFrame:
+    placed, n_tasks = copies_for_tasks(edges, n_edges, starts)
     return placed.repartitionById(n_tasks, "task").groupBy("task", "copy").applyInArrow(on_piece(report), schema)
 
 
@@ -131,11 +147,13 @@ def _report_by_joins(
     edges: DataFrame, starts: DataFrame, report: Callable[[JoinedSearch], list[DataFrame]]
 ) -> list[DataFrame]:
     """Take the sources in passes, so that the stored levels grow with the graph and not with its square."""
-    starts, n_starts = materialize_counted(starts)
+    spark, (starts, n_starts) = edges.sparkSession, materialize_counted(starts)
     n_passes = math.ceil(n_starts / SOURCES_PER_PASS)
-    reports = []
-    for number in range(n_passes):
-        with scratch_folder(edges.sparkSession) as scratch:
-            if parts := report(search_by_joins(edges, starts.where(bucket(n_passes, "id") == number), scratch)):
-                reports.append(materialize(union_all(parts)))
-    return reports
+
+    def run_pass(number: int) -> DataFrame | None:
+        with scratch_folder(spark) as scratch:
+            parts = report(search_by_joins(edges, starts.where(bucket(n_passes, "id") == number), scratch))
+            return materialize(union_all(parts)) if parts else None
+
+    reports = run_concurrently(spark, [partial(run_pass, number) for number in range(n_passes)], PASSES_AT_ONCE)
+    return [rows for rows in reports if rows is not None]

@@ -86,7 +86,27 @@ def labels(g: str, iterations: int = 5) -> str:
 )"""
 
 
-def co_rating_network(ratings: str) -> str:
+def modularities(g: str, rest: str) -> str:
+    """After `cut` and `labels`: the query that judges the components, the cut and the labels of `g`."""
+    divisions = {
+        "components": (f"{g}_components", "component"),
+        "cut": (f"{rest}_components", "component"),
+        "labels": (f"{g}_labels", "label"),
+    }
+    return " UNION ALL ".join(
+        f"""
+SELECT '{method}' AS method, (SELECT count(DISTINCT {label}) FROM {division}) AS n_communities,
+    sum(inner_edges / m - pow(degrees / (2 * m), 2)) AS modularity
+FROM (
+    SELECT count(*) FILTER (a.{label} = b.{label}) / 2 AS inner_edges, count(*) AS degrees,
+        (SELECT count(*) FROM {g}_edges) AS m
+    FROM {g}_arcs JOIN {division} a ON a.id = src JOIN {division} b ON b.id = dst GROUP BY a.{label}
+)"""
+        for method, (division, label) in divisions.items()
+    )
+
+
+def co_rating_network(ratings: str, k: int = 4) -> str:
     """`cells`, all `weights`, their `weight_stats` and the graph `strong` of the given ratings."""
     return f"""
 cells AS MATERIALIZED (
@@ -96,7 +116,7 @@ cells AS MATERIALIZED (
     FROM cells a JOIN cells b ON a.movie_id = b.movie_id AND a.user_id < b.user_id GROUP BY ALL
 ), weight_stats AS MATERIALIZED (
     SELECT count(*) // 2 AS n_edges, avg(weight) AS mean_weight, stddev_samp(weight) AS stddev_weight,
-        CAST(round_even(mean_weight + 4 * stddev_weight, 0) AS BIGINT) AS threshold
+        CAST(round_even(mean_weight + {k} * stddev_weight, 0) AS BIGINT) AS threshold
     FROM (SELECT weight FROM weights UNION ALL SELECT weight FROM weights)
 ), strong_vertices AS (
     SELECT DISTINCT user_id AS id FROM cells

@@ -1,12 +1,15 @@
-"""Jobs on the co-rating network of all users."""
+"""Jobs on the co-rating network of all users. An edge is strong above the mean weight plus `k` deviations."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.operators import components, corating, network, paths, similarity
+from reelgraph.operators import centrality, components, corating, network, paths, similarity
 from reelgraph.operators.betweenness import estimate_betweenness
-from reelgraph.operators.communities import label_propagation
+from reelgraph.operators.communities import compare_divisions, label_propagation
 from reelgraph.operators.graph import Graph, degrees, edge_ends
+from reelgraph.operators.louvain import louvain
+from reelgraph.operators.network import STRONG_DEVIATIONS
+from reelgraph.sources.outputs import Outputs
 from reelgraph.sources.tables import read_table
 from reelgraph.storage import materialize
 
@@ -21,15 +24,15 @@ def heaviest_corating_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return corating.heaviest_edges(_cells(spark, data_dir))
 
 
-def edge_weight_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_weight_threshold(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """The number, mean weight and deviation of the edges, and the threshold for strong ones."""
     weights = network.weight_stats(corating.weight_histogram(_cells(spark, data_dir)))
-    return weights.select("*", network.threshold_at())
+    return weights.select("*", network.threshold_at(k))
 
 
-def approx_edge_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_edge_threshold(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """Estimate the network's size and threshold from a sample of pairs, before paying for all of them."""
-    return network.estimate_weight_stats(_cells(spark, data_dir)).select("*", network.threshold_at())
+    return network.estimate_weight_stats(_cells(spark, data_dir)).select("*", network.threshold_at(k))
 
 
 def edge_weight_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,66 +40,91 @@ def edge_weight_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.weight_distribution(corating.weight_histogram(_cells(spark, data_dir)))
 
 
-def strong_corating_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def strong_corating_edges(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """The edges that weigh more than the mean plus four standard deviations."""
-    return _strong_graph(spark, data_dir).edges
+    return _strong_graph(spark, data_dir, k).edges
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (0, 1, 2, 4)) -> DataFrame:
     """How the network falls apart as its threshold rises from the mean to four deviations above it."""
-    return network.threshold_sweep(_cells(spark, data_dir))
+    return network.threshold_sweep(_cells(spark, data_dir), ks)
 
 
-def user_network_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_network_degrees(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """The number and total weight of each user's strong edges."""
-    return _by_user(degrees(_strong_graph(spark, data_dir), strength=F.sum("weight")))
+    return _by_user(degrees(_strong_graph(spark, data_dir, k), strength=F.sum("weight")))
 
 
-def user_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_components(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """Each user's connected component over strong edges, sorted by falling component."""
-    return _by_user(_members(spark, data_dir)).orderBy(F.desc("component"), "user_id")
+    return _by_user(_members(spark, data_dir, k)).orderBy(F.desc("component"), "user_id")
 
 
-def user_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_component_sizes(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """The components of the strong network, ranked by size."""
-    return components.ranked_components(_members(spark, data_dir))
+    return components.ranked_components(_members(spark, data_dir, k))
 
 
-def largest_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_component_members(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """The users in the largest component of the strong network."""
-    return _by_user(components.in_largest_component(_members(spark, data_dir)))
+    return _by_user(components.in_largest_component(_members(spark, data_dir, k)))
 
 
-def user_label_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_label_communities(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """Taste communities by label propagation over strong edges, with their sizes."""
-    labels = label_propagation(_strong_graph(spark, data_dir))
+    labels = label_propagation(_strong_graph(spark, data_dir, k))
     return _by_user(components.with_group_size(labels, "label", "community_size"))
 
 
-def community_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def optimize_user_communities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: float = STRONG_DEVIATIONS
+) -> DataFrame:
+    """Store a division of all users into connected taste communities of high modularity."""
+    members, score = louvain(_strong_graph(spark, data_dir, k))
+    members = _by_user(components.with_group_size(members, "community", "community_size"))
+    outputs = Outputs(spark, "optimize_user_communities", output_dir)
+    return outputs.write("membership", members.withColumn("modularity", F.lit(score).cast("double")))
+
+
+def user_community_modularity(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
+    """Compare components, the betweenness cut and label propagation on the strong network by their modularity."""
+    return compare_divisions(_strong_graph(spark, data_dir, k))
+
+
+def user_pagerank(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
+    """How central each user is, by PageRank over the weighted strong edges."""
+    return _by_user(centrality.pagerank(_strong_graph(spark, data_dir, k)))
+
+
+def user_triangles(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
+    """How tightly knit each user's neighbourhood is: their triangles of strong edges and clustering coefficient."""
+    return _by_user(centrality.triangles(_strong_graph(spark, data_dir, k)))
+
+
+def community_top_movies(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """Describe each taste community of two or more users by the three movies that most of them rated."""
     cells = _cells(spark, data_dir)
-    labels = components.with_group_size(label_propagation(network.strong_network(cells).graph), "label")
+    labels = components.with_group_size(label_propagation(network.strong_network(cells, k).graph), "label")
     members = materialize(labels.where(F.col("size") > 1))
     return similarity.favorite_items(cells, members).withColumnRenamed("item", "movie_id")
 
 
-def hops_from_top_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def hops_from_top_user(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """Distances and shortest-path counts from the user with most strong edges."""
-    edges = _strong_graph(spark, data_dir).edges
+    edges = _strong_graph(spark, data_dir, k).edges
     best_connected = edge_ends(edges).groupBy("id").count().orderBy(F.desc("count"), "id").limit(1)
     reached = paths.search_from(edges, best_connected)
     return reached.select(F.col("target").alias("user_id"), "source", "distance", "n_paths")
 
 
-def approx_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_edge_betweenness(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """Estimate the betweenness of every strong edge from a sample of sources."""
-    return estimate_betweenness(_strong_graph(spark, data_dir))
+    return estimate_betweenness(_strong_graph(spark, data_dir, k))
 
 
-def approx_distance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distance_distribution(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """Estimate how many pairs of users lie within one to ten strong edges of each other."""
-    return paths.estimate_pairs_within(_strong_graph(spark, data_dir).edges)
+    return paths.estimate_pairs_within(_strong_graph(spark, data_dir, k).edges)
 
 
 def user_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +143,10 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_members(_cells(spark, data_dir))
 
 
-def neighbor_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbor_rating_predictions(spark: SparkSession, data_dir: str, k: float = STRONG_DEVIATIONS) -> DataFrame:
     """Answer each request from the opinions of the user's strong neighbours."""
     requests, ratings = read_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "ratings")
-    answers = similarity.predict_from_neighbors(requests, _strong_graph(spark, data_dir).edges, ratings)
+    answers = similarity.predict_from_neighbors(requests, _strong_graph(spark, data_dir, k).edges, ratings)
     return answers.select("request_id", "n_neighbors", "prediction")
 
 
@@ -126,12 +154,12 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return corating.rated_cells(read_table(spark, data_dir, "ratings"))
 
 
-def _strong_graph(spark: SparkSession, data_dir: str) -> Graph:
-    return network.strong_network(_cells(spark, data_dir)).graph
+def _strong_graph(spark: SparkSession, data_dir: str, k: float) -> Graph:
+    return network.strong_network(_cells(spark, data_dir), k).graph
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return components.connected_components(_strong_graph(spark, data_dir))
+def _members(spark: SparkSession, data_dir: str, k: float) -> DataFrame:
+    return components.connected_components(_strong_graph(spark, data_dir, k))
 
 
 def _by_user(vertices: DataFrame) -> DataFrame:

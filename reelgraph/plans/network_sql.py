@@ -110,3 +110,17 @@ FROM k{k}_components
 
 _KS = (0, 1, 2, 4)
 THRESHOLD_SWEEP = f"{NETWORK}, {','.join(map(_sweep_graph, _KS))} {'UNION ALL'.join(map(_sweep_row, _KS))}"
+
+MODULARITIES = f"""{NETWORK},
+{graph_sql.betweenness("strong")}, {graph_sql.cut("strong", "rest")}, {graph_sql.labels("strong")}
+{graph_sql.modularities("strong", "rest")}
+"""
+
+TRIANGLES = f"""{NETWORK}, corners AS (
+    SELECT unnest([a.src, a.dst, b.dst]) AS corner
+    FROM strong_edges a JOIN strong_edges b ON b.src = a.dst JOIN strong_edges c ON c.src = a.src AND c.dst = b.dst
+)
+SELECT id AS user_id, degree, count(corner) AS n_triangles,
+    CASE WHEN degree < 2 THEN 0 ELSE n_triangles / (degree * (degree - 1) / 2) END AS clustering
+FROM strong_degrees LEFT JOIN corners ON corner = id GROUP BY id, degree
+"""

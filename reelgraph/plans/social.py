@@ -38,13 +38,16 @@ def canonical_friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_edges_by_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's degree before and after keeping only the edges that some row marks as 'friend'."""
     graph = friend_graph(spark, data_dir, F.bool_or(F.col("relationship") == "friend").alias("is_friend"))
-    return graphs.degrees(graph, friend_degree=F.count_if("is_friend"))
+    graph = graphs.with_stored_edges(graph)
+    friend_degrees = graphs.degrees(graphs.filter_edges(graph, F.col("is_friend"))).toDF("id", "friend_degree")
+    return graphs.degrees(graph).join(friend_degrees, "id")
 
 
 def induced_subgraph_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges between adults, with both ages."""
-    adults = read_table(spark, data_dir, "people").where(F.col("age") >= ADULT_AGE).select("id", "age")
-    return graphs.join_ends(graphs.canonical_edges(read_table(spark, data_dir, "friendships")), adults)
+    people, friendships = read_table(spark, data_dir, "people"), read_table(spark, data_dir, "friendships")
+    everyone = Graph(people.select("id", "age"), graphs.canonical_edges(friendships))
+    return graphs.filter_vertices(everyone, F.col("age") >= ADULT_AGE, with_ends=True).edges
 
 
 def drop_isolated_people(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,18 +32,6 @@ SELECT '{stage}' AS stage, (SELECT count(*) FROM {g}_edges) AS n_edges,
 """
 
 
-def _modularity(method: str, division: str, label: str) -> str:
-    return f"""
-SELECT '{method}' AS method, (SELECT count(DISTINCT {label}) FROM {division}) AS n_communities,
-    sum(inner_edges / m - pow(degrees / (2 * m), 2)) AS modularity
-FROM (
-    SELECT count(*) FILTER (a.{label} = b.{label}) / 2 AS inner_edges, count(*) AS degrees,
-        (SELECT count(*) FROM friend_edges) AS m
-    FROM friend_arcs JOIN {division} a ON a.id = src JOIN {division} b ON b.id = dst GROUP BY a.{label}
-)
-"""
-
-
 def _without_top_edges(g: str, rest: str) -> str:
     return f"""
 {rest}_vertices AS (
@@ -60,11 +48,7 @@ def _layer(number: int, g: str) -> str:
 
 COMMUNITY_COUNTS = f"{_CUT} {_counts('uncut', 'friend')} UNION ALL {_counts('cut', 'rest')}"
 
-MODULARITIES = f"""{_CUT}
-{_modularity("components", "friend_components", "component")}
-UNION ALL {_modularity("cut", "rest_components", "component")}
-UNION ALL {_modularity("labels", "friend_labels", "label")}
-"""
+MODULARITIES = f"{_CUT} {graph_sql.modularities('friend', 'rest')}"
 
 HIERARCHY = f"""{SCORED},
 {_without_top_edges("friend", "once")}, {graph_sql.betweenness("once")},

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from functools import partial
+from itertools import pairwise
 from math import comb
 
 import pytest
@@ -60,6 +62,25 @@ def test_a_small_sample_of_pairs_still_sees_one_huge_edge(spark, medium_dir, n_t
     assert found[1:] != exact
 
 
+@pytest.mark.parametrize("partners_per_movie", [0, 1])
+def test_busier_users_do_not_hide_a_huge_edge(spark, medium_dir, partners_per_movie):
+    twins = spark.range(4_000).selectExpr("-1 - id % 2 AS user_id", "-(id DIV 2) AS movie_id")
+    busier = spark.range(120 * 2_100).selectExpr("-10 - id % 120", "-10000 - id")
+    partners = spark.range(120 * 2_100 * partners_per_movie).selectExpr("-1000 - id", "-10000 - id")
+    ratings = read_table(spark, medium_dir, "ratings").select(twins.columns)
+    cells = corating.rated_cells(ratings.union(twins).union(busier).union(partners))
+    exact = tuple(weight_stats(corating.weight_histogram(cells)).first())
+    found = estimate_weight_stats(cells).first()
+    assert found[1:] == pytest.approx(exact, rel=0.1)
+    assert found[1:] != exact
+
+
+def test_a_sample_that_is_far_too_small_grows_by_itself(spark, medium_dir):
+    cells = corating.rated_cells(read_table(spark, medium_dir, "ratings"))
+    exact = tuple(weight_stats(corating.weight_histogram(cells)).first())
+    assert estimate_weight_stats(cells, sample_pairs=20).first()[1:] == pytest.approx(exact, rel=0.1)
+
+
 def test_distance_distribution(spark, data_dir):
     edges = [row[:2] for row in sql_rows(data_dir, network_sql.STRONG_EDGES)]
     at_distance = Counter(brute_force.distances(list(brute_force.neighbors(edges)), edges).values())
@@ -90,6 +111,29 @@ def test_sampled_betweenness_of_a_large_tree(spark):
     assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.05)
 
 
+@pytest.mark.slow
+def test_sampled_betweenness_with_cycles_and_several_components(spark):
+    def circles(first, n_circles, size):
+        """Random circles of friends that are joined into a ring by single edges."""
+        draw, starts = random.Random(first), range(first, first + n_circles * size, size)
+        inner = {(s + draw.randrange(member), s + member) for s in starts for member in range(1, size) for _ in "ab"}
+        return [*inner, *pairwise(starts), (starts[0], starts[-1])]
+
+    parts = {5_000: circles(0, 5, 1_000), 3_000: circles(10_000, 30, 100), 60: circles(20_000, 3, 20)}
+    graph = graph_of(spark, [edge for edges in parts.values() for edge in edges])
+    exact, found = (
+        {(src, dst): score for src, dst, score in score_all(graph).collect()}
+        for score_all in (betweenness.edge_betweenness, partial(betweenness.estimate_betweenness, tolerance=0.03))
+    )
+    for n, edges in parts.items():
+        own_exact, own_found = ([scores[edge] for edge in edges] for scores in (exact, found))
+        assert (own_found == pytest.approx(own_exact)) == (n == 60)
+        assert own_found == pytest.approx(own_exact, abs=0.03 * comb(n, 2))
+        assert sum(own_found) == pytest.approx(sum(own_exact), rel=0.05)
+    alone = betweenness.estimate_betweenness(graph_of(spark, parts[3_000]), tolerance=0.03)
+    assert_same_rows(alone, [(*edge, found[edge]) for edge in parts[3_000]])
+
+
 def test_empty_tables(spark, empty_dir):
     assert rows_of(profile.approx_matrix_shape(spark, empty_dir)) == [(0, 0, 0, 0, None)]
     assert rows_of(profile.approx_activity_quantiles(spark, empty_dir)) == []

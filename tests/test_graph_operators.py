@@ -6,12 +6,14 @@ from itertools import combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from reelgraph.operators import betweenness, communities, components, paths, traversal
+from reelgraph.operators import betweenness, centrality, communities, components, paths, traversal
 from reelgraph.operators import graph as graphs
+from reelgraph.operators.louvain import louvain
+from reelgraph.plans import network, network_sql
 from reelgraph.plans.social_communities import girvan_newman_best_partition
 from reelgraph.plans.social_sql import CANONICAL_EDGES
 from tests import brute_force
-from tests.helpers import assert_same_rows, graph_of, rows_of, sql_rows, with_task_rows
+from tests.helpers import assert_same_rows, graph_of, rows_of, scratch_tables, sql_rows, with_task_rows
 
 # The betweenness of each edge of a triangle and a square with one diagonal, joined by the bridge from b to d.
 BRIDGED = {"ab": 5, "ac": 1, "bc": 5, "bd": 12, "de": 4.5, "df": 4, "dg": 4.5, "ef": 1.5, "fg": 1.5}
@@ -142,3 +144,77 @@ def test_the_best_partition_of_the_social_graph(request, spark, tables):
     people = [id_ for (id_,) in sql_rows(data_dir, "SELECT id FROM people")]
     edges = [(src, dst) for src, dst, _ in sql_rows(data_dir, CANONICAL_EDGES)]
     assert_same_rows(girvan_newman_best_partition(spark, data_dir), brute_force.best_partition(people, edges))
+
+
+@pytest.mark.parametrize(
+    ("task_rows", "jobs_per_step"), [(None, 3), pytest.param(10, 150, marks=pytest.mark.slow)], ids=["shares", "joins"]
+)
+def test_a_large_division_stops_early_and_takes_few_jobs_per_step(spark, monkeypatch, task_rows, jobs_per_step):
+    edges = [*combinations(range(4), 2), *combinations(range(4, 8), 2), (3, 4), (0, 8), (8, 9), (1, 9)]
+    job_counts, iterate = [], communities.iterate
+
+    def counting_jobs(state, step, **options):
+        def counted_step(*given):
+            job_counts.append(max(spark.sparkContext.statusTracker().getJobIdsForGroup()))
+            n_tables.append(len(scratch_tables(spark)))
+            return step(*given)
+
+        return iterate(state, counted_step, **options)
+
+    n_tables = []
+    monkeypatch.setattr(communities, "MAX_RESCORING_IN_TASK", 1)
+    monkeypatch.setattr(communities, "iterate", counting_jobs)
+    found = communities.best_partition(graph_of(with_task_rows(spark, task_rows), edges))
+    assert_same_rows(found, brute_force.best_partition(range(10), edges))
+    assert 2 < len(job_counts) < len(edges) / 2
+    assert max(later - earlier for earlier, later in pairwise(job_counts)) <= jobs_per_step
+    assert len(set(n_tables[1:])) == 1
+
+
+def test_users_are_sorted_by_falling_component(spark, odd_dir):
+    rows = rows_of(network.user_components(spark, odd_dir))
+    assert rows == sorted(rows, key=lambda row: (-row[1], row[0]))
+    assert len(rows) > len({component for _, component in rows}) > 1
+
+
+def test_triangles_of_the_bridged_graph(session):
+    expected = {"a": (2, 1, 1.0), "b": (3, 1, 1 / 3), "c": (2, 1, 1.0), "d": (4, 2, 1 / 3), "f": (3, 2, 2 / 3)}
+    expected |= dict.fromkeys("eg", (2, 1, 1.0))
+    assert_same_rows(centrality.triangles(bridged(session)), [(id_, *row) for id_, row in expected.items()])
+
+
+def test_pagerank_of_a_star_and_a_loner(spark):
+    star = graph_of(with_task_rows(spark, 2), [(0, 1), (0, 2), (0, 3)], isolated=[4])
+    ranks = centrality.pagerank(graphs.Graph(star.vertices, star.edges.withColumn("weight", F.col("dst"))))
+    hub = (1 + 3 * 0.85) / (1 - 0.85**2)
+    shares = [hub, *(1 + 0.85 * hub * weight / 6 for weight in (1, 2, 3)), 1]
+    assert [rank for _, rank in sorted(rows_of(ranks))] == pytest.approx([x / sum(shares) for x in shares], rel=1e-3)
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir", "empty_dir"])
+def test_user_pagerank_matches_the_solved_walk(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    users = [user for user, _ in sql_rows(data_dir, network_sql.USER_COMPONENTS)]
+    exact = brute_force.pagerank(users, sql_rows(data_dir, network_sql.STRONG_EDGES))
+    assert dict(network.user_pagerank(spark, data_dir).collect()) == pytest.approx(exact, rel=1e-3)
+
+
+@pytest.mark.slow
+def test_louvain_finds_the_cliques_of_a_ring(spark):
+    cliques = [edge for first in range(0, 30, 5) for edge in combinations(range(first, first + 5), 2)]
+    members, score = louvain(graph_of(spark, cliques + [(n, (n + 1) % 30) for n in range(4, 30, 5)], isolated=[35]))
+    assert_same_rows(members, [(vertex, vertex - vertex % 5) for vertex in [*range(30), 35]])
+    assert score == pytest.approx(60 / 66 - 1 / 6)
+
+
+@pytest.mark.slow
+def test_user_communities_are_connected_and_as_modular_as_greedy_merging(spark, medium_dir, empty_dir):
+    rows = network.optimize_user_communities(spark, medium_dir).collect()
+    edges, community = [row[:2] for row in sql_rows(medium_dir, network_sql.STRONG_EDGES)], dict(r[:2] for r in rows)
+    inner = [(a, b) for a, b in edges if community[a] == community[b]]
+    assert community == brute_force.components(list(community), inner)
+    assert all(row["community_size"] == list(community.values()).count(row["community"]) for row in rows)
+    [score] = {row["modularity"] for row in rows}
+    assert score == pytest.approx(float(brute_force.modularity(edges, community)))
+    assert score >= brute_force.greedy_modularity(edges) - 0.02
+    assert rows_of(network.optimize_user_communities(spark, empty_dir)) == []

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from reelgraph.kernels import overlaps, pieces, reports, vectors
-from reelgraph.operators import ranking, skew
+from reelgraph.operators import ranking, skew, traversal
 from reelgraph.operators.sampling import sample_users
 from reelgraph.plans import ingest, network, profile, recommender, social, social_communities, social_paths
 from reelgraph.sources.tables import read_table
@@ -50,6 +50,26 @@ def test_only_a_small_table_is_broadcast(spark):
     assert "Broadcast" not in physical_plan(skew.balanced_join(rows, large, "id"))
 
 
+def test_well_compressed_rows_still_show_their_hot_key(spark, tmp_path):
+    spark.range(30_000_000).selectExpr("IF(id < 10000000, -1, id DIV 1000) AS key").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert sum(file.stat().st_size for file in tmp_path.glob("rows/*.parquet")) < 1_000_000
+    assert not skew.fits_one_task(rows)
+    assert skew.hot_keys(rows, "key") == [-1]
+
+
+def test_a_large_component_is_copied_in_many_tasks_and_by_its_work(spark, monkeypatch):
+    session = with_task_rows(spark, 2_000)
+    monkeypatch.setattr(traversal, "EDGES_PER_COPIER", 100)
+    members = session.range(3_000).selectExpr("id", "IF(id < 2000, 0, id - id % 2) AS component")
+    edges = members.where("id <> component").selectExpr("id - 1 AS src", "id AS dst", "component")
+    placed, n_tasks = traversal.copies_for_tasks(edges, 2_499, members)
+    made = rows_of(placed.where("dst IS NOT NULL").select("src", "task", F.spark_partition_id()))
+    large = [row for row in made if row[0] < 2_000]
+    assert (n_tasks, len(large), len(made) - len(large)) == (8, 8 * 1_999, 500)
+    assert len({task for _, task, _ in large}) == len({maker for *_, maker in large}) == 8
+
+
 def test_running_totals_continue_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
