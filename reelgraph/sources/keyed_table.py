@@ -1,21 +1,38 @@
 """A Parquet table that takes upserts and can be stopped at any point."""
 
-from collections.abc import Sequence
+import re
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelgraph.functions.hashing import bucket
 from reelgraph.operators.tables import literal_table
-from reelgraph.storage import complete_children
+from reelgraph.storage import complete_children, matching_paths, read_note, remove_own, write_note
+
+BUCKETS_KEY = "spark.reelgraph.tableBuckets"
+
+
+class Part(NamedTuple):
+    """What one version wrote into one bucket: its changed rows, or as a snapshot all its rows."""
+
+    version: int
+    is_snapshot: bool
+    bucket: int
 
 
 class KeyedTable:
-    """A snapshot and the numbered change sets written after it; a key's newest row wins.
+    """Rows in buckets by their first key, each bucket a snapshot and later changes; a key's newest row wins.
 
-    An upsert writes only the changed rows, into a folder of its own that counts once it is complete.
-    Writing a version again replaces it, so a retried batch neither loses nor doubles rows. After
-    `max_changes` change sets the next upsert writes a new snapshot, which keeps reads cheap.
+    An upsert writes only the changed rows, into a folder of its own that counts once it is complete. Writing a
+    version again replaces it, so a retried batch neither loses nor doubles rows. A bucket with `max_changes`
+    change sets gets a new snapshot, and a lookup reads only the buckets of its keys.
+
+    A new table takes its number of buckets from `spark.reelgraph.tableBuckets`, by default one per core.
+    Superseded parts are removed if this object wrote them; those of earlier runs are just no longer read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16):
@@ -24,45 +41,79 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.max_changes = max_changes
+        self._written: set[int] = set()
+        if not (n_buckets := read_note(spark, f"{path}/_BUCKETS")):
+            n_buckets = spark.conf.get(BUCKETS_KEY, str(spark.sparkContext.defaultParallelism))
+            write_note(spark, f"{path}/_BUCKETS", n_buckets)
+        self.n_buckets = int(n_buckets)
 
     def next_version(self) -> int:
         """The number after the last complete version; 0 for a table that was never written."""
-        return max(self._versions("snapshots") + self._versions("changes"), default=-1) + 1
+        return max(self._versions(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version."""
-        snapshot, changes = self._live(before)
-        if snapshot is None:
-            return literal_table(self.spark, [], self.schema.toDDL())
-        rows = self._scan("snapshots", [snapshot]).drop("version")
-        if not changes:
-            return rows
-        newest = F.max_by(F.struct(*self.schema.names), "version").alias("row")
-        return self._overlay(rows, self._scan("changes", changes).groupBy(self.keys).agg(newest).select("row.*"))
+        """The current rows, or the rows as they stood before the last or the next version."""
+        return self._rows(_live(self._parts(before)))
+
+    def near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only the buckets that hold the first keys in the one column of `wanted`."""
+        buckets = {number for (number,) in wanted.toDF(self.keys[0]).select(self._bucket()).distinct().collect()}
+        return self._rows([part for part in _live(self._parts(before)) if part.bucket in buckets])
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace `rows`, which hold each key at most once, as the given version."""
-        snapshot, changes = self._live(before=version)
-        rows = rows.select(self.schema.names)
-        kind = "snapshots" if snapshot is None else "changes"
-        if len(changes) >= self.max_changes:
-            kind, rows = "snapshots", self._overlay(self.read(before=version), rows)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{kind}/version={version}")
+        earlier = self._parts(before=version)
+        live = _live(earlier)
+        n_changes = Counter(part.bucket for part in live if not part.is_snapshot)
+        due = [number for number, count in n_changes.items() if count >= self.max_changes]
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if due:
+            rows = self._overlay(self._rows([part for part in live if part.bucket in due]), rows)
+        is_snapshot = self._bucket().isin(due) | F.lit(not live)
+        placed = rows.withColumns({"snapshot": is_snapshot.cast("int"), "bucket": self._bucket()})
+        writer = placed.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("snapshot", "bucket").parquet(self._folder(version))
+        self._written.add(version)
+        self._remove(set(earlier) - set(live), {part.version for part in live})
+
+    def _remove(self, dead: set[Part], live_versions: set[int]) -> None:
+        own = (part for part in dead if part.version in self._written)
+        for folder in {self._folder(*part) if part.version in live_versions else self._folder(part[0]) for part in own}:
+            remove_own(self.spark, folder)
+
+    def _bucket(self) -> Column:
+        return bucket(self.n_buckets, F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType))
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        snapshots, changes = ([part for part in parts if part.is_snapshot == kind] for kind in (True, False))
+        rows = self._scan(snapshots) if snapshots else literal_table(self.spark, [], self.schema.toDDL())
+        rows, newest = rows.select(self.schema.names), F.max_by(F.struct(*self.schema.names), "version").alias("row")
+        if not changes:
+            return rows
+        return self._overlay(rows, self._scan(changes).groupBy(self.keys).agg(newest).select("row.*"))
 
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         replaced = new.select(F.struct(*self.keys).alias("_replaced"))
         return old.join(replaced, F.struct(*self.keys) == F.col("_replaced"), "left_anti").unionByName(new)
 
-    def _live(self, before: int | None) -> tuple[int | None, list[int]]:
-        snapshot = max(self._versions("snapshots", before), default=None)
-        if snapshot is None:
-            return None, []
-        return snapshot, [version for version in self._versions("changes", before) if version > snapshot]
+    def _versions(self) -> set[int]:
+        return {int(name.removeprefix("version=")) for name in complete_children(self.spark, f"{self.path}/versions")}
+
+    def _parts(self, before: int | None) -> list[Part]:
+        versions = {version for version in self._versions() if before is None or version < before}
+        folders = matching_paths(self.spark, self._folder("*", "*", "*"))
+        parts = (Part(*map(int, re.findall(r"=(\d+)", folder)[-3:])) for folder in folders)
+        return [part for part in parts if part.version in versions]
+
+    def _folder(self, *place: int | str) -> str:
+        levels = (f"{name}={value}" for name, value in zip(("version", "snapshot", "bucket"), place))
+        return "/".join([self.path, "versions", *levels])
+
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self._folder())
+        return reader.parquet(*(self._folder(*part) for part in parts))
 
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        versions = (int(name.removeprefix("version=")) for name in complete_children(self.spark, f"{self.path}/{kind}"))
-        return [version for version in versions if before is None or version < before]
 
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(f"{self.path}/{kind}/version={version}" for version in versions))
+def _live(parts: Sequence[Part]) -> list[Part]:
+    newest_snapshot = {part.bucket: part.version for part in sorted(parts) if part.is_snapshot}
+    return [part for part in parts if part.version >= newest_snapshot.get(part.bucket, 0)]

@@ -1,17 +1,21 @@
 """Graph tables kept current from a stream of ratings or links."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.operators.components import find_components
 from reelgraph.operators.corating import WEIGHTED_EDGES, distinct_cells, edges_around, with_shared_count
-from reelgraph.operators.graph import EDGE, canonical_edges, join_ends
+from reelgraph.operators.graph import EDGE, canonical_edges, edge_ends, join_ends
 from reelgraph.operators.network import strong_network
 from reelgraph.operators.skew import balanced_join
 from reelgraph.operators.tables import literal_table
+from reelgraph.session import run_concurrently
 from reelgraph.sources.keyed_table import KeyedTable
 from reelgraph.storage import materialize, write_table
-from reelgraph.streaming.runner import consume, upsert_batches
+from reelgraph.streaming.runner import consume
 
 CELLS = "member bigint, item bigint"
 THRESHOLD = "threshold bigint"
@@ -21,51 +25,68 @@ def track_components(vertices: DataFrame, links: DataFrame, folder: str) -> Data
     """Keep `(id, component)` for the given vertices as links arrive.
 
     Old links are never needed again: a batch is reduced to the links between current components, and only
-    the members of components that merge are rewritten.
+    the members of components that merge are rewritten. They are stored by id and again by component, so that
+    both lookups read only their buckets.
     """
-    alone = vertices.select("id", F.col("id").alias("component"))
-    table = KeyedTable(links.sparkSession, folder, alone.schema.toDDL(), ["id"])
-    if table.next_version() == 0:
-        table.upsert(alone, 0)
-
-    def moved_members(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        between = join_ends(canonical_edges(batch), stored).select("src_component", "dst_component").toDF(*EDGE)
+    spark, alone = links.sparkSession, vertices.select("id", F.col("id").alias("component"))
+    by_id = KeyedTable(spark, f"{folder}/by_id", alone.schema.toDDL(), ["id"])
+    # The rows of a component that has merged into another stay here, but nothing asks for its name again.
+    by_component = KeyedTable(spark, f"{folder}/by_component", alone.schema.toDDL(), ["component", "id"])
+    _upsert_all([table for table in (by_id, by_component) if table.next_version() == 0], alone, 0)
+
+    def add_links(batch: DataFrame, number: int) -> None:
+        version, edges = number + 1, materialize(canonical_edges(batch))
+        ids = edge_ends(edges).distinct()
+        ends = materialize(by_id.near(ids, before=version).join(ids, "id", "left_semi"))
+        between = join_ends(edges, ends).select("src_component", "dst_component").toDF(*EDGE)
         merged = find_components(canonical_edges(between)).members.where(F.col("id") != F.col("component"))
-        moved = balanced_join(stored, merged.toDF("component", "new_component"), "component")
-        return moved.select("id", F.col("new_component").alias("component"))
+        members = by_component.near(merged.select("id"), before=version)
+        moved = balanced_join(members, merged.toDF("component", "new_name"), "component").select("id", "new_name")
+        _upsert_all([by_id, by_component], materialize(moved.toDF("id", "component")), version)
 
-    return upsert_batches(links, table, moved_members)
+    consume(links, folder, add_links)
+    return by_id.read()
 
 
 def track_strong_edges(history: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Keep the edges above the history's threshold; `stored_weight` is what the history alone gave them.
 
     Only the rated cells and the strong edges are stored, never the far more numerous weak edges. Weights
-    only grow, so each batch just recounts the edges of the users to whom it adds a movie.
+    only grow, so each batch just recounts the edges of the users to whom it adds a movie. The cells are stored
+    by user and again by movie, so that it reads only the buckets of those users and of their movies.
     """
-    spark = feed.sparkSession
+    spark, first = feed.sparkSession, f"{folder}/history"
     edges = KeyedTable(spark, f"{folder}/edges", WEIGHTED_EDGES, EDGE)
-
-    def cells_before(version: int) -> DataFrame:
-        return spark.read.schema(CELLS).parquet(*(f"{folder}/cells/version={earlier}" for earlier in range(version)))
+    by_member = KeyedTable(spark, f"{folder}/cells_by_member", CELLS, ["member", "item"])
+    by_item = KeyedTable(spark, f"{folder}/cells_by_item", CELLS, ["item", "member"])
 
     if edges.next_version() == 0:
-        network = strong_network(write_table(distinct_cells(history), f"{folder}/cells/version=0"))
-        write_table(literal_table(spark, [(network.threshold,)], THRESHOLD), f"{folder}/threshold")
-        edges.upsert(network.graph.edges, 0)
-    threshold = spark.read.schema(THRESHOLD).parquet(f"{folder}/threshold").first()["threshold"]
+        cells = write_table(distinct_cells(history), f"{first}/cells")
+        network = strong_network(cells)
+        write_table(literal_table(spark, [(network.threshold,)], THRESHOLD), f"{first}/threshold")
+        _upsert_all([by_member, by_item], cells, 0)
+        edges.upsert(write_table(network.graph.edges, f"{first}/edges"), 0)
+    threshold = spark.read.schema(THRESHOLD).parquet(f"{first}/threshold").first()["threshold"]
 
     def add_ratings(batch: DataFrame, number: int) -> None:
-        version = number + 1
-        unseen = distinct_cells(batch).join(cells_before(version), ["member", "item"], "left_anti")
-        touched = write_table(unseen, f"{folder}/cells/version={version}").select("member").distinct()
-        edges.upsert(edges_around(cells_before(version + 1), touched, above=threshold), version)
+        version, offered = number + 1, materialize(distinct_cells(batch))
+        known = by_member.near(offered.select("member"), before=version)
+        unseen = materialize(offered.join(known, ["member", "item"], "left_anti"))
+        touched = materialize(unseen.select("member").distinct())
+        own = balanced_join(known, touched, "member", "left_semi").unionByName(unseen)
+        nearby = by_item.near(own.select("item"), before=version).unionByName(unseen)
+        edges.upsert(edges_around(nearby, touched, above=threshold), version)
+        _upsert_all([by_member, by_item], unseen, version)
 
     if threshold is not None:
         consume(feed, folder, add_ratings)
 
-    at_first = edges.read(before=1).withColumnRenamed("weight", "stored_weight")
+    at_first = spark.read.schema(WEIGHTED_EDGES).parquet(f"{first}/edges").withColumnRenamed("weight", "stored_weight")
     current = materialize(edges.read().join(at_first, EDGE, "left"))
-    is_new = F.col("stored_weight").isNull()
-    risen = with_shared_count(current.where(is_new).drop("stored_weight"), cells_before(1), "stored_weight")
+    is_new, first_cells = F.col("stored_weight").isNull(), spark.read.schema(CELLS).parquet(f"{first}/cells")
+    risen = with_shared_count(current.where(is_new).drop("stored_weight"), first_cells, "stored_weight")
     return current.where(~is_new).unionByName(risen)
+
+
+def _upsert_all(tables: Sequence[KeyedTable], rows: DataFrame, version: int) -> None:
+    run_concurrently(rows.sparkSession, [partial(table.upsert, rows, version) for table in tables])

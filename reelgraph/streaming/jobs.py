@@ -1,6 +1,7 @@
 """Streaming jobs over the tables in a data folder, which are replayed in several batches.
 
-Run again with the same `output_dir`, a job resumes where it stopped.
+Run again with the same `output_dir`, a job resumes where it stopped and takes in the rows added since. It fails
+if rows that it has read were changed, or the table that it started from.
 """
 
 from functools import partial
@@ -8,19 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgraph.plans.recommender import fit_history
-from reelgraph.sources.csv_files import read_lines, unpack_files
+from reelgraph.sources.csv_files import read_lines, read_unpacked, unpack_files
 from reelgraph.sources.models import read_model, write_model
 from reelgraph.sources.outputs import Outputs
-from reelgraph.sources.tables import read_table
+from reelgraph.sources.tables import read_table, table_path
 from reelgraph.streaming import graphs, ratings
-from reelgraph.streaming.runner import batched_reader, stream_table
+from reelgraph.streaming.runner import batched_reader, deliver_new_rows, stream_table
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV files as they arrive, each exactly once, and count every file's good, bad and skipped lines."""
     outputs = Outputs(spark, "stream_ingest_csv", output_dir)
-    inbox = outputs.once("inbox", partial(unpack_files, read_table(spark, data_dir, "rating_lines")))
-    lines = read_lines(batched_reader(read_lines(spark.read, inbox)), inbox)
+    for number, delivery in enumerate(deliver_new_rows(data_dir, "rating_lines", outputs)):
+        outputs.once(f"csv/{number}", partial(unpack_files, delivery))
+    reader = batched_reader(read_lines(spark.read, outputs.path("csv/*/parts")))
+    lines = read_unpacked(spark, reader, outputs.path("csv/*"))
     return ratings.ingest_lines(lines, outputs.folder)
 
 
@@ -32,7 +35,7 @@ def stream_movie_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_user_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the number of ratings per user current by adding the feed to the history's counts."""
-    outputs = Outputs(spark, "stream_user_activity", output_dir)
+    outputs = _built_on("ratings", spark, data_dir, "stream_user_activity", output_dir)
     history = read_table(spark, data_dir, "ratings")
     return ratings.track_user_activity(history, _feed(data_dir, outputs), outputs.path("user_activity"))
 
@@ -51,24 +54,30 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_model_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor the daily error and coverage of a model of the history, which is stored once and kept on restarts."""
-    outputs = Outputs(spark, "stream_model_error", output_dir)
+    outputs = _built_on("ratings", spark, data_dir, "stream_model_error", output_dir)
     model = read_model(spark, outputs.once("model", lambda path: write_model(fit_history(spark, data_dir), path)))
     return ratings.track_model_error(model, _feed(data_dir, outputs), outputs.path("daily_errors"))
 
 
 def stream_corating_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the strong user network current as the feed streams in, against the history's threshold."""
-    outputs = Outputs(spark, "stream_corating_edges", output_dir)
+    outputs = _built_on("ratings", spark, data_dir, "stream_corating_edges", output_dir)
     history = read_table(spark, data_dir, "ratings")
     return graphs.track_strong_edges(history, _feed(data_dir, outputs), outputs.path("network"))
 
 
 def stream_friend_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the components of the social graph as friendships stream in."""
-    outputs = Outputs(spark, "stream_friend_components", output_dir)
+    outputs = _built_on("people", spark, data_dir, "stream_friend_components", output_dir)
     links = stream_table(data_dir, "friendships", outputs)
     return graphs.track_components(read_table(spark, data_dir, "people"), links, outputs.path("components"))
 
 
+def _built_on(table: str, spark: SparkSession, data_dir: str, job: str, output_dir: str | None) -> Outputs:
+    outputs = Outputs(spark, job, output_dir, inputs=[table_path(data_dir, table)])
+    outputs.refuse_changed_inputs()
+    return outputs
+
+
 def _feed(data_dir: str, outputs: Outputs) -> DataFrame:
     return stream_table(data_dir, "rating_feed", outputs)

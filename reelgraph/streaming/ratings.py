@@ -13,7 +13,7 @@ from reelgraph.operators.ratings import CELL, latest_events
 from reelgraph.session import run_concurrently
 from reelgraph.sources import csv_files
 from reelgraph.sources.keyed_table import KeyedTable
-from reelgraph.storage import complete_children, materialize, write_table
+from reelgraph.storage import complete_children, write_table
 from reelgraph.streaming.runner import consume, upsert_batches
 
 FILE_COUNTS = "file_name string, n_good bigint, n_bad bigint, n_skipped bigint"
@@ -88,7 +88,7 @@ def track_model_error(model: FactorModel, feed: DataFrame, folder: str) -> DataF
     """Keep, by day of receipt, how many events the model can score and its error against that of the mean rating."""
 
     def updated_days(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        events = model.predict(materialize(batch), keep_unknown=True)
+        events = model.predict(batch, keep_unknown=True)
         is_scored = is_finite("rating") & F.col("prediction").isNotNull()
         new = events.groupBy("received_on").agg(
             F.count("*").alias("n_events"),

@@ -4,17 +4,20 @@ import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from reelgraph.operators.tables import union_all
+from reelgraph.session import task_rows
 from reelgraph.sources.keyed_table import KeyedTable
 from reelgraph.sources.outputs import Outputs
 from reelgraph.sources.tables import SCHEMAS, read_table, table_path
-from reelgraph.storage import is_folder, write_table
+from reelgraph.storage import complete_children, is_folder, materialize, scratch_scope, version_stamp, write_table
 
 REPLAY_BATCHES = 3
+# By default a file stream ignores a new file that is a week older than the newest.
+MAX_FILE_AGE = "36500d"
 
 # Events may be redelivered or late without bound, so state never expires and has to live on disk.
 STATE_SETTINGS = {
@@ -27,9 +30,17 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 def consume(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Pass every available batch and its number to `handle`, keeping the checkpoint in `folder`."""
+    """Pass every available batch and its number to `handle`, keeping the checkpoint in `folder`.
+
+    Whatever `handle` materialises is removed when its batch is over.
+    """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+
+    def handle_in_scope(batch: DataFrame, number: int) -> None:
+        with scratch_scope(spark):
+            handle(batch, number)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope).trigger(availableNow=True)
     with _defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     query.awaitTermination()
@@ -40,12 +51,15 @@ def upsert_batches(
 ) -> DataFrame:
     """Upsert each batch into `table` and return the table. Version 0 is left for its starting rows.
 
-    `changes` turns a batch and the table as it stood before that batch into the rows to upsert.
+    `changes` turns a batch and the stored rows near its keys, as they stood before it, into the rows to upsert.
     """
 
     def upsert(batch: DataFrame, number: int) -> None:
         version = number + 1
-        table.upsert(changes(batch, table.read(before=version)) if changes else batch, version)
+        if changes:
+            batch = materialize(batch)
+            batch = changes(batch, table.near(batch.select(table.keys[0]), before=version))
+        table.upsert(batch, version)
 
     consume(stream, table.path, upsert, "update")
     return table.read()
@@ -54,22 +68,58 @@ def upsert_batches(
 def batched_reader(files: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataStreamReader:
     """A stream reader that takes the files behind a table in about `n_batches` batches."""
     per_batch = max(1, math.ceil(len(files.inputFiles()) / n_batches))
-    return files.sparkSession.readStream.option("maxFilesPerTrigger", per_batch)
+    return files.sparkSession.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=MAX_FILE_AGE)
 
 
 def stream_table(data_dir: str, name: str, outputs: Outputs, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """An input table as a stream of about `n_batches` batches.
 
-    A folder is read in place, so a later run picks up the files added since. A table that is a single file is
-    first split, with its rows unchanged, into an inbox among the `outputs`.
+    A folder is read in place, so a later run picks up the files added since. A table that is a single file goes
+    through an inbox, to which a later run adds its new rows. Rows that were read must not change.
     """
     spark, path = outputs.spark, table_path(data_dir, name)
-    if not is_folder(spark, path):
-        path = outputs.once("inbox", partial(write_table, read_table(spark, data_dir, name).repartition(n_batches)))
+    if is_folder(spark, path):
+        _refuse_rewritten_files(path, outputs)
+    else:
+        deliver_new_rows(data_dir, name, outputs, n_batches)
+        path = outputs.path("inbox/*")
     files = spark.read.schema(SCHEMAS[name]).parquet(path)
     return batched_reader(files, n_batches).schema(SCHEMAS[name]).parquet(path)
 
 
+def deliver_new_rows(data_dir: str, name: str, outputs: Outputs, n_files: int = REPLAY_BATCHES) -> list[DataFrame]:
+    """Add the rows of an input table that no earlier run took to the inbox, and return all its deliveries."""
+    spark, path, inbox = outputs.spark, table_path(data_dir, name), outputs.path("inbox")
+
+    def deliveries() -> list[DataFrame]:
+        numbers = range(len(complete_children(spark, inbox)))
+        return [spark.read.schema(SCHEMAS[name]).parquet(f"{inbox}/{number}") for number in numbers]
+
+    def deliver(_: str) -> None:
+        rows, earlier = read_table(spark, data_dir, name), deliveries()
+        if earlier:
+            if not union_all(earlier).exceptAll(rows).isEmpty():
+                raise ValueError(f"{path} has lost rows that the stream already read, so it cannot be resumed.")
+            rows = materialize(rows.exceptAll(union_all(earlier)))
+        n_parts = max(n_files, math.ceil(rows.count() / task_rows(spark)))
+        write_table(rows.repartition(n_parts), f"{inbox}/{len(earlier)}")
+
+    outputs.given(version_stamp(spark, path)).once("delivered", deliver)
+    return deliveries()
+
+
+def _refuse_rewritten_files(path: str, outputs: Outputs) -> None:
+    """A file stream knows files by name alone, and would pass over one that was written again."""
+    spark, listings = outputs.spark, outputs.path("listings")
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    earlier = [f"{listings}/{name}" for name in complete_children(spark, listings)]
+    known = spark.read.schema(files.schema).parquet(*earlier)
+    fresh = files.exceptAll(known)
+    if earlier and (rewritten := fresh.join(known, "path").first()):
+        raise ValueError(f"{rewritten.path} changed after the stream read it, so the stream cannot be resumed.")
+    write_table(fresh, f"{listings}/{len(earlier)}")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict) -> Iterator[None]:
     """Apply the settings that the session leaves unset, for as long as a query needs to copy them."""

@@ -13,11 +13,20 @@ from pyspark.errors import StreamingQueryException
 from reelgraph.plans import ingest_sql
 from reelgraph.plans.recommender import fit_history
 from reelgraph.sources.csv_files import read_lines
+from reelgraph.sources.keyed_table import KeyedTable
 from reelgraph.sources.models import read_model
 from reelgraph.sources.tables import SCHEMAS, read_table
 from reelgraph.streaming import graphs, jobs, jobs_sql, ratings, runner
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows, write_rows
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    scratch_tables,
+    sql_rows,
+    write_data_dir,
+    write_rows,
+)
 
 # For each tracker: the table that it starts from, if any, the table that streams in, and its result in SQL.
 TRACKERS = {
@@ -110,6 +119,56 @@ def test_a_folder_is_read_in_place_and_later_files_are_added(spark, odd_dir, tmp
     assert not (tmp_path / "out" / "inbox").exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "streamed", "sql"),
+    [
+        (jobs.stream_ingest_csv, "rating_lines", jobs_sql.FILE_COUNTS),
+        (jobs.stream_movie_stats, "rating_feed", jobs_sql.MOVIE_STATS),
+        (jobs.stream_user_activity, "rating_feed", jobs_sql.USER_ACTIVITY),
+        (jobs.stream_daily_ratings, "rating_feed", jobs_sql.DAILY_RATINGS),
+        (jobs.stream_latest_ratings, "rating_feed", jobs_sql.LATEST_RATINGS),
+        (jobs.stream_model_error, "rating_feed", None),
+        (jobs.stream_corating_edges, "rating_feed", jobs_sql.GROWN_STRONG_EDGES),
+        (jobs.stream_friend_components, "friendships", jobs_sql.FRIEND_COMPONENTS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_resumed_job_takes_in_the_rows_that_its_table_gained(spark, tmp_path, job, streamed, sql):
+    rows = odd_tables.all_tables()[streamed]
+    data_dir = write_data_dir(tmp_path / "in", **{**odd_tables.all_tables(), streamed: rows[: len(rows) // 2]})
+    job(spark, data_dir, f"{tmp_path}/out")
+    write_rows(f"{data_dir}/{streamed}.parquet", streamed, rows)
+    resumed = job(spark, data_dir, f"{tmp_path}/out")
+    expected = sql_rows(data_dir, sql) if sql else daily_errors(read_model(spark, f"{tmp_path}/out/model"))
+    assert_same_rows(resumed, expected)
+
+
+@pytest.mark.parametrize("changed", ["rating_feed.parquet", "rating_feed.parquet/0.parquet", "ratings.parquet"])
+def test_a_stream_refuses_to_resume_when_rows_that_it_read_have_changed(spark, tmp_path, changed):
+    table = changed.split(".")[0]
+    paths = {name: tmp_path / f"{name}.parquet" for name in ("ratings", "rating_feed")} | {table: tmp_path / changed}
+    for name, path in paths.items():
+        write_rows(path, name, odd_tables.all_tables()[name][:1])
+    jobs.stream_user_activity(spark, str(tmp_path), f"{tmp_path}/out")
+    write_rows(paths[table], table, odd_tables.all_tables()[table][1:9])
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        jobs.stream_user_activity(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+@pytest.mark.slow
+def test_small_batches_read_only_their_buckets_and_leave_no_scratch(spark, tmp_path, monkeypatch):
+    for number in range(20):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "friendships", [(f"{number:02}", f"{number + 1:02}", "")])
+    links = spark.readStream.schema(SCHEMAS["friendships"]).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox")
+    people = spark.range(100).selectExpr("format_string('%02d', id) AS id")
+    scans, scan, before = [], KeyedTable._scan, scratch_tables(spark)
+    monkeypatch.setattr(KeyedTable, "_scan", lambda table, parts: scans.append(parts) or scan(table, parts))
+    members = graphs.track_components(people, links, f"{tmp_path}/state")
+    assert_same_rows(members, [(f"{number:02}", f"{number if number > 20 else 0:02}") for number in range(100)])
+    assert max(len({part.bucket for part in parts}) for parts in scans[:-2]) <= 2
+    assert scratch_tables(spark) == before
+
+
 def test_no_events_give_no_days(spark, empty_dir):
     assert rows_of(jobs.stream_model_error(spark, empty_dir)) == []
 
