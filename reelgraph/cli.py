@@ -1,6 +1,8 @@
 """Run a job from the command line."""
 
 import argparse
+import ast
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -52,6 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("data_dir", help="folder with the input tables")
     run.add_argument("--output", help="folder for the result and for the tables that the job stores")
     run.add_argument("--master", help="Spark master; by default the one that spark-submit names")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     run.add_argument("--show", type=int, default=20, metavar="N", help="number of rows to print")
     options = parser.parse_args(arguments)
 
@@ -63,13 +66,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelgraph").setLevel(logging.INFO)
     job = jobs[options.job]
-    stores_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(build_session(options.master), options.data_dir, *([options.output] if stores_tables else []))
+    try:
+        settings = job_settings(job, options.set)
+    except (SyntaxError, ValueError) as problem:
+        parser.error(str(problem))
+    if "output_dir" in inspect.signature(job).parameters:
+        settings["output_dir"] = options.output
+    result = job(build_session(options.master), options.data_dir, **settings)
     if options.output:
         result = write_table(result, f"{options.output}/result")
     result.show(options.show, truncate=60)
 
 
+def job_settings(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict:
+    """The arguments for `NAME=VALUE` texts. A name is a parameter of the job, or a field of one such as its grid."""
+    values = {name: ast.literal_eval(text) for name, _, text in (given.partition("=") for given in assignments)}
+    arguments = {}
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if dataclasses.is_dataclass(parameter.default):
+            fields = {field: values.pop(field) for field in vars(parameter.default) if field in values}
+            arguments[name] = dataclasses.replace(parameter.default, **fields)
+        elif name in values:
+            arguments[name] = values.pop(name)
+    if values:
+        raise ValueError(f"{job.__name__} has no setting {', '.join(values)}")
+    return arguments
+
+
 def _is_job(name: str, value: object) -> bool:
     if name.startswith("_") or not inspect.isfunction(value) or inspect.getmodule(value) not in JOB_MODULES:
         return False

@@ -14,11 +14,13 @@ TRAIN_FRACTION = 0.75
 
 
 def sample_users(
-    ratings: DataFrame, fraction: float = SAMPLE_FRACTION, n: int = SAMPLE_SIZE, seed: int = SEED
+    ratings: DataFrame, fraction: float = SAMPLE_FRACTION, n: int | None = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
-    """Draw `fraction` of the users, at most `n`. How much a user rated has no effect on the draw."""
+    """Draw `fraction` of the users, at most `n` if that is given. How much a user rated has no effect on the draw."""
     users = ratings.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    drawn = users.withColumn("draw", digest("user_id", seed=seed)).orderBy("draw", "user_id").limit(n)
+    drawn = users.withColumn("draw", digest("user_id", seed=seed))
+    if n is not None:
+        drawn = drawn.orderBy("draw", "user_id").limit(n)
     return drawn.where(in_leading_share(F.col("draw"), fraction)).select("user_id")
 
 

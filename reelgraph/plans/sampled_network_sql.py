@@ -10,13 +10,25 @@ sampled_users AS (
     SELECT user_id, movie_id, rating FROM ratings SEMI JOIN sampled_users USING (user_id)
 )"""
 
-_SUBGRAPH = f"""
-WITH RECURSIVE {SAMPLE}, {graph_sql.co_rating_network("sampled_ratings")}, largest_vertices AS MATERIALIZED (
+
+def _subgraph(ratings: str, k: int) -> str:
+    return f"""
+WITH RECURSIVE {SAMPLE}, {graph_sql.co_rating_network(ratings, k)}, largest_vertices AS MATERIALIZED (
     SELECT id FROM strong_components WHERE size > 1 QUALIFY rank() OVER (ORDER BY size DESC, component) = 1
 ), largest_edges AS MATERIALIZED (
     SELECT * FROM strong_edges SEMI JOIN largest_vertices ON id = src
 )"""
 
+
+def _run(number: int, ratings: str, k: int) -> str:
+    return f"""({_subgraph(ratings, k)}
+SELECT {number} AS run_no, {k} AS k, (SELECT count(DISTINCT user_id) FROM {ratings}) AS n_users, threshold,
+    (SELECT count(*) FROM strong_edges) AS n_edges, (SELECT count(*) FROM largest_vertices) AS subgraph_users,
+    (SELECT count(*) FROM largest_edges) AS subgraph_edges
+FROM weight_stats)"""
+
+
+_SUBGRAPH = _subgraph("sampled_ratings", 4)
 _SCORED = f"{_SUBGRAPH}, {graph_sql.components('largest')}, {graph_sql.betweenness('largest')}"
 
 SAMPLED_USERS = f"WITH {SAMPLE} SELECT * FROM sampled_users"
@@ -38,3 +50,5 @@ USER_COMMUNITIES = f"""{_SCORED}, {graph_sql.cut("largest", "rest")}, {graph_sql
 SELECT id AS user_id, degree, component, label
 FROM rest_degrees JOIN rest_components USING (id) JOIN rest_labels USING (id)
 """
+
+RERUNS = " UNION ALL ".join([_run(1, "sampled_ratings", 4), _run(2, "sampled_ratings", 2), _run(3, "ratings", 2)])

@@ -1,11 +1,13 @@
 """Stored tables: where they lie, what replaces what, and how runs resume."""
 
+from dataclasses import replace
 from functools import partial
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from reelgraph import storage
 from reelgraph.operators.tuning import Grid
@@ -27,7 +29,15 @@ from reelgraph.sources.datasets import read_graph, write_graph
 from reelgraph.sources.keyed_table import KeyedTable
 from reelgraph.sources.outputs import Outputs
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, graph_of, rows_of, sql_rows, write_data_dir
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    graph_of,
+    rows_of,
+    scratch_tables,
+    sql_rows,
+    write_data_dir,
+)
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -65,7 +75,32 @@ def test_a_keyed_table_keeps_the_newest_row_through_retries_and_snapshots(spark,
         assert_same_rows(table.read(before=version), expected.items())
         expected |= rows
         assert_same_rows(table.read(), expected.items())
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["version=0", "version=3"]
+    assert sorted(path.parent.name for path in tmp_path.glob("versions/*/snapshot=1"))[-1] == "version=3"
+
+
+def test_a_keyed_table_compacts_busy_buckets_and_removes_only_its_own_dead_parts(spark, tmp_path):
+    def table():
+        return KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], max_changes=3)
+
+    table().upsert(spark.range(100).selectExpr("id AS key", "0 AS value"), 0)
+    first_files, later = set(tmp_path.glob("versions/version=0/*/*/*.parquet")), table()
+    for version in range(1, 10):
+        later.upsert(spark.sql(f"SELECT 7 AS key, {version} AS value"), version)
+    assert_same_rows(later.read(), [(key, 9 * (key == 7)) for key in range(100)])
+    files = set(tmp_path.glob("versions/*/*/*/*.parquet"))
+    assert first_files < files
+    assert sorted(file.parts[-4] for file in files - first_files) == ["version=8", "version=9"]
+    assert len(later.near(spark.sql("SELECT 7")).inputFiles()) == 2
+
+
+def test_a_loop_keeps_only_its_last_state(spark):
+    def step(state, _):
+        n_tables.append(len(scratch_tables(spark) - before))
+        return storage.materialize(state).selectExpr("id + 1 AS id")
+
+    before, n_tables = scratch_tables(spark), []
+    assert rows_of(storage.iterate(spark.range(1), step, until=F.max("id") == 6)) == [(6,)]
+    assert (n_tables, len(scratch_tables(spark) - before)) == ([0, 1, 1, 1, 1, 1], 1)
 
 
 def test_an_upsert_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
@@ -123,11 +158,41 @@ def test_merging_a_feed_in_parts_equals_merging_it_whole(spark, odd_dir, tmp_pat
     assert_matches_sql(merged, odd_dir, ingest_sql.MERGED_MATRIX)
 
 
-def test_the_strict_reader_fails_on_a_malformed_line(spark, tmp_path):
-    # A made-up line that is broken on purpose.
-    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,2,three,4\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        read_ratings_csv(spark, str(tmp_path)).collect()
+# Made-up lines that are broken on purpose.
+@pytest.mark.parametrize("line", ["1,2,three,4", "1,2,3,5,999", "4,5,2.5,oops", "7,8", f"1,2,3,{2**63}"])
+def test_the_strict_reader_fails_on_a_malformed_line_whatever_is_selected(spark, tmp_path, line):
+    (tmp_path / "ratings.csv").write_text(f"userId,movieId,rating,timestamp\n9,9,1.0,9\n{line}\n")
+    rows = read_ratings_csv(spark, str(tmp_path))
+    for action in (rows.collect, rows.count, rows.drop("rated_at").collect, rows.where("user_id = 9").collect):
+        with pytest.raises(SparkRuntimeException, match=f"Malformed line in ratings.csv: {line}"):
+            action()
+
+
+def test_a_long_file_name_beyond_ascii_loads(spark, tmp_path):
+    name = "оценки_фильмов_" * 13 + "0.csv"
+    data_dir = write_data_dir(tmp_path / "in", rating_lines=[(name, 1, "1,2,3.5,4"), (name, 2, "1,2")])
+    assert rows_of(ingest.ingest_ratings_csv(spark, data_dir, f"{tmp_path}/out")) == [(1, 2, 3.5)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [(name, "1,2", "field_count")]
+
+
+def test_a_rerun_redoes_exactly_the_stages_that_its_settings_affect(spark, odd_dir, tmp_path, monkeypatch):
+    def recording(name, step):
+        return lambda *given: calls.append(name) or step(*given)
+
+    calls, standard = [], sampled_network.STANDARD_NETWORK
+    for name in ("sample_users", "strong_network"):
+        monkeypatch.setattr(sampled_network, name, recording(name, getattr(sampled_network, name)))
+    for settings, expected in [
+        (standard, ["sample_users", "strong_network"]),
+        (standard, []),
+        (replace(standard, k=1), ["strong_network"]),
+        (replace(standard, k=1, size=20), ["sample_users", "strong_network"]),
+    ]:
+        calls.clear()
+        figures = sampled_network.analyze_network(spark, odd_dir, str(tmp_path), settings)
+        assert calls == expected
+    assert rows_of(figures) == rows_of(sampled_network.analyze_network(spark, odd_dir, None, settings))
+    assert figures.first()["n_users"] == 20
 
 
 def test_the_summary_stores_its_tables_and_histograms(spark, odd_dir, tmp_path):
