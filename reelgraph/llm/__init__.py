@@ -1,7 +1,8 @@
 """Preparing text for language-model training: filtering, deduplication, tokens, search and archives.
 
 Operators take a table of documents with a `doc_id` (bigint) and a `text`, and work on whole texts. Each one
-states what it does with nulls, repeats and further columns. Nothing else in the library depends on this package.
+states what it does with nulls, repeats and further columns. Give them a stored table, as most read it several
+times and a repeated task must see the same rows. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -4,9 +4,11 @@
 2. Equal sets form a class and are compared once. Sets that are probably near copies form a family, which has a
    single entry in an index list, so a crowd of copies does not lengthen the lists.
 3. The index lists of the prefixes are probed with block skipping, giving candidate pairs of families.
-4. Neighbouring families merge into clusters, which are cut into parts of bounded size. Two parts that may hold a
-   link meet in a tile, where the overlaps of all sets are derived from those of one similar set.
-5. A tile returns each set's number of links and a spanning forest, never the pairs themselves.
+4. Neighbouring families merge into clusters. In a large one, the sets close to its consensus form a core: their
+   distances from it prove that they all link, so they are counted and never compared with each other.
+5. Clusters are cut into parts of bounded size. Two parts that may hold a further link meet in a tile, where the
+   overlaps of all sets are derived from those of one similar set. A tile returns each set's number of links and
+   a spanning forest, never the pairs themselves.
 
 Shingles are told apart by 56-bit hashes.
 """
@@ -51,6 +53,7 @@ PART_TOKENS = 1 << 19
 # A set's name is its document's id, made to sort as bytes, followed by the set's digest.
 SIGN_BIT = 1 << 63
 ID_BYTES = 8
+LINKS_SCHEMA = "src binary, dst binary, n_links bigint"
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, part_sets: int = PART_SETS) -> DataFrame:
@@ -75,13 +78,9 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, part_s
         classes = materialize(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), scratch)
         classes = classes.where(F.col("n_shingles") > 0)
         candidates = materialize(_candidate_families(sets, (sizes["n_bytes"] or 0) // 8, exact), scratch)
-        members, routes = _plan_tiles(classes, candidates, part_sets, scratch)
-
-        needed = sets_of(balanced_join(docs, members.select("doc_id"), "doc_id", "left_semi"), prefixes=False)
-        needed = needed.select("doc_id", "name", "tokens", _digest().alias("digest")).dropDuplicates(["name"])
-        tiles = _send_to_tiles(balanced_join(needed, members.withColumnRenamed("doc_id", "first_id"), "digest"), routes)
-        compare = partial(_compare_tiles, threshold=exact)
-        links = materialize(map_whole_groups(tiles, "tile", compare, "src binary, dst binary, n_links bigint"), scratch)
+        members, routes = _clusters(classes, candidates, part_sets, scratch)
+        whole_sets = sets_of(balanced_join(docs, members.select("doc_id"), "doc_id", "left_semi"), prefixes=False)
+        links = materialize(_links(_with_cores(whole_sets, members, exact, scratch), routes, exact, part_sets), scratch)
         return materialize(_label_rows(sets, classes, links, scratch))
 
 
@@ -171,8 +170,8 @@ def _candidate_families(sets: DataFrame, n_entries: int, threshold: Fraction) ->
     return meetings.groupBy("src", "dst").agg(enough.alias("enough")).where("enough").drop("enough")
 
 
-def _plan_tiles(classes: DataFrame, candidates: DataFrame, part_sets: int, scratch: str) -> tuple[DataFrame, DataFrame]:
-    """The classes that need comparing with their cluster and part, and the parts that each cluster must meet."""
+def _clusters(classes: DataFrame, candidates: DataFrame, part_sets: int, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The classes that need comparing with their `cluster`, and the routes `(cluster, other)` to possible partners."""
     lowest = F.least("family", F.min("dst")).alias("cluster")
     clusters = materialize(mirrored(candidates).groupBy(F.col("src").alias("family")).agg(lowest), scratch)
 
@@ -181,34 +180,75 @@ def _plan_tiles(classes: DataFrame, candidates: DataFrame, part_sets: int, scrat
         return found.withColumn(name, F.coalesce(name, family)).drop(family)
 
     classes = with_cluster(classes, "family", "cluster")
-    pairs = with_cluster(with_cluster(mirrored(candidates), "src", "cluster"), "dst", "other")
-    n_parts = F.ceil(F.greatest(F.count("*") / part_sets, F.sum("n_shingles") / PART_TOKENS)).cast("int")
-    sizes = classes.groupBy("cluster").agg(F.count("*").alias("n_sets"), n_parts.alias("n_parts"))
-    sizes = materialize(sizes, scratch)
-    within = sizes.where(F.col("n_sets") > 1).select("cluster", F.col("cluster").alias("other"), "n_parts")
-    between = pairs.where(F.col("cluster") != F.col("other")).distinct()
-    between = between.join(sizes.withColumnRenamed("cluster", "other"), "other").select(within.columns)
-    routes = materialize(within.union(between), scratch)
-
-    routed = materialize(sizes.join(routes, "cluster", "left_semi"), scratch)
-    part = F.xxhash64("cluster", bucket(F.col("n_parts"), "digest")).alias("part")
-    members = balanced_join(classes, routed, "cluster").select("doc_id", "digest", "copies", "cluster", part)
-    return materialize(members, scratch), routes
-
-
-def _send_to_tiles(sets: DataFrame, routes: DataFrame) -> DataFrame:
-    sent = balanced_join(sets.where(F.col("doc_id") == F.col("first_id")), routes, "cluster")
-    sent = sent.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    parts = F.col("part"), F.xxhash64("other", "number")
+    between = with_cluster(with_cluster(mirrored(candidates), "src", "cluster"), "dst", "other")
+    sizes = classes.groupBy("cluster").agg(F.count("*").alias("n_sets"), _n_parts(part_sets))
+    within = sizes.where(F.col("n_sets") > 1).select("cluster", F.col("cluster").alias("other"))
+    routes = materialize(within.unionByName(between).distinct(), scratch)
+    routed = materialize(sizes.join(routes, "cluster", "left_semi").drop("n_sets"), scratch)
+    return materialize(balanced_join(classes, routed, "cluster"), scratch), routes
+
+
+def _n_parts(part_sets: int) -> Column:
+    return F.ceil(F.greatest(F.count("*") / part_sets, F.sum("n_shingles") / PART_TOKENS)).cast("int").alias("n_parts")
+
+
+def _with_cores(whole_sets: DataFrame, members: DataFrame, threshold: Fraction, scratch: str) -> DataFrame:
+    """One set for each member, with `in_core`. A cluster of several parts takes its consensus from the first."""
+    sets = whole_sets.select(_digest().alias("digest"), "name", "tokens").dropDuplicates(["name"])
+    sets = balanced_join(sets, members, "digest", hot=[]).where(_id_in("name") == F.col("doc_id"))
+    is_large = F.col("n_parts") > 1
+    sets, seen = materialize_with(sets, scratch, any_large=F.bool_or(is_large))
+    small = sets.where(~is_large).withColumn("in_core", F.lit(False))
+    if not seen["any_large"]:
+        return small
+
+    def agree(part: pa.Table) -> pa.Table:
+        pivot = relations.consensus(_token_arrays(part["tokens"].combine_chunks()))
+        return pa.table({"cluster": part["cluster"][:1], "pivot": [pivot.tobytes()]})
+
+    @F.arrow_udf("boolean")
+    def in_core(tokens: pa.Array, pivots: pa.Array) -> pa.Array:
+        pairs = zip(_token_arrays(tokens), _token_arrays(pivots))
+        return pa.array([relations.is_in_core(*pair, threshold) for pair in pairs])
+
+    first_parts = sets.where(is_large & (bucket(F.col("n_parts"), "digest") == 0)).groupBy("cluster")
+    pivots = materialize(first_parts.applyInArrow(agree, "cluster bigint, pivot binary"), scratch)
+    large = balanced_join(sets.where(is_large), pivots, "cluster", "left")
+    large = large.withColumn("in_core", in_core("tokens", "pivot")).drop("pivot")
+    return small.unionByName(materialize(large, scratch))
+
+
+def _links(sets: DataFrame, routes: DataFrame, threshold: Fraction, part_sets: int) -> DataFrame:
+    """`(src, dst, n_links)`: set `dst` is connected to `src`, and has that many links in one core or tile."""
+    totals = _n_parts(part_sets), F.sum("copies").alias("n_rows"), F.min("name").alias("first")
+    tiers = materialize(sets.groupBy(F.struct("cluster", "in_core").alias("tier")).agg(*totals))
+    sets = balanced_join(sets.withColumn("tier", F.struct("cluster", "in_core")).drop("n_parts"), tiers, "tier")
+    tiles = _send_to_tiles(sets, routes, tiers)
+    compared = map_whole_groups(tiles, "tile", partial(_compare_tiles, threshold=threshold), LINKS_SCHEMA)
+    return compared.union(sets.where("in_core").select("first", "name", F.col("n_rows") - F.col("copies")))
+
+
+def _send_to_tiles(sets: DataFrame, routes: DataFrame, tiers: DataFrame) -> DataFrame:
+    """A copy of each set for every part that it must meet, with the tile and the side or sides that it is on."""
+    targets = tiers.select("tier.cluster", "tier", "n_parts").toDF("other", "other_tier", "n_other_parts")
+    sent = balanced_join(sets, materialize(routes.join(targets, "other")), "cluster")
+    sent = sent.where(~F.col("in_core") | (F.col("other_tier") != F.col("tier")))
+    sent = sent.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_other_parts") - 1)))
+    parts = F.xxhash64("tier", bucket(F.col("n_parts"), "digest")), F.xxhash64("other_tier", "number")
     tile = F.xxhash64(F.least(*parts), F.greatest(*parts)).alias("tile")
     sides = (parts[0] <= parts[1]).alias("on_left"), (parts[0] >= parts[1]).alias("on_right")
     return sent.select(tile, *sides, "name", "copies", "tokens")
 
 
+def _token_arrays(packed: pa.Array) -> list[np.ndarray]:
+    raw, offsets = flat_bytes(packed)
+    return np.split(np.frombuffer(raw, np.uint64), offsets[1:-1] // 8)
+
+
 def _compare_tiles(batch: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     """For each linked set of each tile: a set that it is connected to, its own name, and its links in the tile."""
-    raw, offsets = flat_bytes(batch["tokens"])
-    sets, sizes = np.split(np.frombuffer(raw, np.uint64), offsets[1:-1] // 8), np.diff(offsets) // 8
+    sets = _token_arrays(batch["tokens"])
+    sizes = np.array([len(tokens) for tokens in sets])
     on_left, on_right, copies = (np.asarray(batch[name]) for name in ("on_left", "on_right", "copies"))
     root, n_links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
     for tile in runs(batch["tile"].to_numpy()):

@@ -149,6 +149,23 @@ def derived_overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) ->
     return overlaps
 
 
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The tokens that most of the sets have: their common body without anyone's own edits."""
+    tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return tokens[2 * counts > len(sets)]
+
+
+def is_in_core(tokens: np.ndarray, pivot: np.ndarray, threshold: Fraction) -> bool:
+    """Whether a set is so close to the pivot that it surely links with every other set that is.
+
+    Two sets that lack `r` and `r'` of the pivot's `n` tokens and add `a` and `a'` have a similarity of at least
+    `(n - r - r') / (n + a + a')`, so each may use up half of the room that the threshold leaves.
+    """
+    shared = len(np.intersect1d(tokens, pivot, assume_unique=True))
+    lacking, added = len(pivot) - shared, len(tokens) - shared
+    return len(pivot) - 2 * lacking >= threshold * (len(pivot) + 2 * added)
+
+
 def _least_overlap(size, threshold: Fraction):
     return -(-size * threshold.numerator // threshold.denominator)
 
