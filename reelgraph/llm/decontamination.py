@@ -20,6 +20,9 @@ from reelgraph.storage import materialize
 # Words are the runs of letters, marks and digits, so punctuation and layout do not hide an item.
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 SKETCH_HITS = 3
+# The Bloom filter has at most this many 64-bit words, and a hash sets the bits that these shifts select in one.
+FILTER_WORDS = 1 << 20
+FILTER_SHIFTS = (20, 26, 32)
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -63,17 +66,30 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) ->
     item_shingles = materialize(_shingles(items, "item", width).distinct())
 
     sketches = materialize(size_partitioned_sketches(item_shingles, exact))
-    hits = balanced_join(_shingles(docs, "doc", width).drop("shingle"), sketches, "hash")
+    hits = balanced_join(_screened(_shingles(docs, "doc", width).drop("shingle"), sketches), sketches, "hash")
     hits = hits.groupBy("doc", "item", "n_shingles", "hits_needed").agg(F.count_distinct("hash").alias("n_hits"))
     candidates = materialize(hits.where(F.col("n_hits") >= F.col("hits_needed")).select("doc", "item", "n_shingles"))
 
     suspects = balanced_join(docs, candidates.select("doc"), "doc", "left_semi")
-    shared = balanced_join(_shingles(suspects, "doc", width).drop("hash"), item_shingles.drop("hash"), "shingle")
+    shared = _screened(_shingles(suspects, "doc", width), item_shingles)
+    shared = balanced_join(shared, item_shingles.drop("hash"), "shingle")
     counts = shared.groupBy("doc", "item").agg(F.count_distinct("shingle").alias("n_shared"))
     contained = F.col("n_shingles") - F.col("n_shared") <= _may_lack(F.col("n_shingles"), exact)
     return candidates.join(counts, ["doc", "item"]).where(contained)
 
 
+def _screened(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles whose hash may be in `wanted`, by a Bloom filter of a fixed size.
+
+    However many items there are, only a small share of the corpus's shingles goes on to be joined with them.
+    """
+    word = F.col("hash").bitwiseAND(FILTER_WORDS - 1).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in FILTER_SHIFTS))
+    words = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    probed = shingles.select("*", word).join(words, "word")
+    return probed.where(bits.bitwiseAND(F.col("bits")) == bits).select(shingles.columns)
+
+
 def _key(id_column: str) -> Column:
     """Tells rows apart even where ids are null or shared, and spreads the copies of a text."""
     return F.struct(F.col(id_column).alias(id_column), F.xxhash64("text").alias("text_hash"))
