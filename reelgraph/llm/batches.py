@@ -14,6 +14,7 @@ from reelgraph.session import task_count
 
 # Bytes of text that a task turns into arrays at a time.
 SLAB_BYTES = 2 << 20
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 PACKED_SCHEMA = "bucket int, records binary"
 BUCKETS_PER_TASK = 16
 SUM_TASKS_PER_CORE = 4
@@ -22,6 +23,15 @@ CELLS_PER_CHUNK = 8192
 Batches = Iterable[pa.RecordBatch]
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send Python one slab at a time, unless it has a limit of its own.
+
+    Spark's usual batch of texts is tens of megabytes, which the executor and its worker each buffer several times.
+    """
+    if spark.conf.get(BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(BATCH_BYTES_KEY, SLAB_BYTES)
+
+
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """Strings or binaries end to end, null as empty, and the offsets between which each lies."""
     values = values.cast(pa.large_binary()).fill_null(b"")
@@ -67,6 +77,7 @@ def slabs(batches: Batches, column: str = "text", limit: int = SLAB_BYTES) -> It
 
 def with_text_results(docs: DataFrame, compute: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from a slab of texts. Namesakes are replaced."""
+    limit_batch_bytes(docs.sparkSession)
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)

@@ -6,6 +6,8 @@ They work on any file system that Spark reaches, and a task that is lost or repe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgraph.llm.batches import limit_batch_bytes
+
 
 def write_frames(frames: DataFrame, path: str, last_byte: bytes, frames_per_file: int) -> None:
     """Write the binary column `frame` end to end into files under `path`, which must not exist yet.
@@ -13,6 +15,7 @@ def write_frames(frames: DataFrame, path: str, last_byte: bytes, frames_per_file
     Every frame must end in the ASCII `last_byte`. The text writer copies bytes as they are and adds that one as
     its line end, so the files hold nothing but the frames, under Spark's usual `part-*.txt` names.
     """
+    limit_batch_bytes(frames.sparkSession)
     body = F.substring("frame", F.lit(1), F.length("frame") - 1).cast("string")
     options = {"lineSep": last_byte.decode("ascii"), "compression": "none", "maxRecordsPerFile": frames_per_file}
     frames.select(body).write.options(**options).format("text").save(path)
@@ -20,5 +23,6 @@ def write_frames(frames: DataFrame, path: str, last_byte: bytes, frames_per_file
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """`(file, content)` for each file directly under `path`. A task holds whole files, of at most 2 GB each."""
+    limit_batch_bytes(spark)
     files = spark.read.format("binaryFile").load(path)
     return files.select(F.substring_index("path", "/", -1).alias("file"), "content")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgraph.llm.batches import limit_batch_bytes
 from reelgraph.sources.tables import table_path
 
 SCHEMAS = {
@@ -20,7 +21,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only the `doc_id` and `text` of `docs`, with the empty text in place of null."""
+    """Only the `doc_id` and `text` of `docs`, with the empty text in place of null, ready to be sent to Python."""
+    limit_batch_bytes(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
 
