@@ -141,8 +141,10 @@ class Aligner:
 
     def align(self, chain: Sequence[Match]) -> Iterator[Alignment]:
         """Bridge the gaps of a chain by edit distance, break it where they are too dear, and extend the ends."""
-        passage = None
+        passage = run = None
         for match in chain:
+            if run and match.start < run.end and match.start - run.start == match.source_start - run.source_start:
+                continue
             run = self._exact_run(match)
             if run.end - run.start < match.length or (passage and run.end <= passage.end):
                 continue
