@@ -7,11 +7,10 @@ but hits are counted by mask. No item is dropped, and all results are exact.
 """
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +30,12 @@ WEIGHTED_EDGES = "src bigint, dst bigint, weight bigint"
 CENSUS = f"{WEIGHTED_EDGES}, hit_weight bigint, n_edges bigint"
 HISTOGRAM = "weight bigint, n_edges bigint"
 
-# Up to this many items become masks, provided that together they give this share of all pairs.
-MAX_HITS = 8
+# An item becomes a bit of the mask if that saves this share of all pairs, and if all such items save that share.
+LEAST_HIT_SAVING = 0.01
 LEAST_HIT_SHARE = 1 / 3
+# Counting by mask takes a cell for every possible mask, and finding neighbours one for every two masks.
+MAX_HITS = 20
+MAX_HITS_FOR_NEIGHBORS = 8
 BUSIEST_MEMBERS = 100
 
 
@@ -73,14 +75,20 @@ class Overlaps:
         masks = self.masks.where(drawn) if self.n_hits else None
         return Overlaps(self.cells.where(drawn), workload, self.n_hits, masks)
 
-    def _pairs_by_hit_weight(self) -> Counter:
-        """Count the pairs with a common hit from the sizes of the at most `2 ** MAX_HITS` mask classes."""
-        classes = self.masks.groupBy("mask").count().collect()
-        pairs = Counter()
-        for (mask, n), (other_mask, other_n) in combinations_with_replacement(classes, 2):
-            pairs[(mask & other_mask).bit_count()] += n * (n - 1) // 2 if mask == other_mask else n * other_n
-        del pairs[0]
-        return pairs
+    def _pairs_by_hit_weight(self) -> dict[int, int]:
+        """Count the pairs by their number of common hits, from the sizes of the at most `2 ** MAX_HITS` mask classes.
+
+        Summing over supersets gives the members who have all of a set of hits; inclusion and exclusion does the rest.
+        """
+        classes, weights = self.masks.groupBy("mask").count().toArrow(), range(1, self.n_hits + 1)
+        holders = np.zeros(2**self.n_hits, np.int64)
+        holders[classes["mask"]] = classes["count"]
+        for bit in range(self.n_hits):
+            halves = holders.reshape(-1, 2, 2**bit)
+            halves[:, 0] += halves[:, 1]
+        n_bits = np.bitwise_count(np.arange(len(holders)))
+        sharing = {size: sum(math.comb(n, 2) for n in holders[n_bits == size].tolist()) for size in weights}
+        return {w: sum((-1) ** (size + w) * math.comb(size, w) * sharing[size] for size in weights) for w in weights}
 
 
 def distinct_cells(ratings: DataFrame, member: str = "user_id", item: str = "movie_id") -> DataFrame:
@@ -94,8 +102,9 @@ def rated_cells(ratings: DataFrame, member: str = "user_id", item: str = "movie_
 
 
 def set_hits_aside(cells: DataFrame, max_hits: int = MAX_HITS) -> Overlaps:
-    """Turn up to `max_hits` of the most crowded items into masks, if they cause much of the work."""
-    workload, limit = measure(cells), task_rows(cells.sparkSession)
+    """Turn as many of the most crowded items into masks as save much of the work, at most `max_hits`."""
+    workload = measure(cells)
+    limit = max(task_rows(cells.sparkSession), int(LEAST_HIT_SAVING * workload.n_pairs))
     max_hits, enough = min(max_hits, MAX_HITS), LEAST_HIT_SHARE * workload.n_pairs
     if workload.most_pairs <= limit or workload.most_pairs * max_hits <= enough:
         return Overlaps(cells, workload)
@@ -161,7 +170,7 @@ def heaviest_edges(cells: DataFrame, n: int = 5) -> DataFrame:
 
 def nearest_members(cells: DataFrame, k: int = 10, above: int = 0) -> DataFrame:
     """`(src, position, dst, weight)`: each member's `k` heaviest edges above a weight; smaller ids win ties."""
-    overlaps = set_hits_aside(cells)
+    overlaps = set_hits_aside(cells, MAX_HITS_FOR_NEIGHBORS)
     order = [F.desc("weight"), "dst"]
     best_in_tile = partial(heaviest_per_member, k=k, above=above)
     arcs = shared_within(overlaps.cells, overlaps.workload, best_in_tile, WEIGHTED_EDGES, both_ways=True)
