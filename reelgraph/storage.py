@@ -11,12 +11,14 @@ from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from itertools import count
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+MAX_FOOTERS = 16
 
 _NARROWING_STEPS = {"Project", "Filter", "Aggregate", "Window", "WindowGroupLimit", "Sort", "GlobalLimit", "LocalLimit"}
 _ROW_COUNTS: dict[str, int] = {}
@@ -83,13 +85,20 @@ def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[Dat
 
 
 def known_row_bound(rows: DataFrame) -> int | None:
-    """The row count of the materialised table that `rows` only narrows, if there is one. This starts no job."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in _NARROWING_STEPS:
+    """The most rows that a plain query on one Parquet table can give, or None if that takes a job to find out."""
+    plan, factor = rows._jdf.queryExecution().optimizedPlan(), 1
+    while (step := plan.nodeName()) != "LogicalRelation":
+        if step == "Generate" and (exploded := plan.generator().children().head()).nodeName() == "CreateArray":
+            factor *= exploded.children().size()
+        elif step not in _NARROWING_STEPS:
+            return None
         plan = plan.child()
-    if plan.nodeName() != "LogicalRelation" or plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
+    if plan.relation().toString() != "parquet":
         return None
-    return _ROW_COUNTS.get(plan.relation().location().rootPaths().mkString(","))
+    n_rows = _ROW_COUNTS.get(plan.relation().location().rootPaths().mkString(","))
+    if n_rows is None and len(files := rows.inputFiles()) <= MAX_FOOTERS:
+        n_rows = sum(_rows_in_file(rows.sparkSession, file) for file in files)
+    return n_rows and factor * n_rows
 
 
 @contextmanager
@@ -190,6 +199,13 @@ def version_stamp(spark: SparkSession, path: str) -> str:
     return f"{path}:{modified}:{content.getFileCount()}:{content.getLength()}"
 
 
+def _rows_in_file(spark: SparkSession, uri: str) -> int:
+    parquet, (_, location) = spark._jvm.org.apache.parquet.hadoop, _locate(spark, unquote(uri))
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRecordCount()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,7 +13,7 @@ from reelgraph.operators import ranking, skew, traversal
 from reelgraph.operators.sampling import sample_users
 from reelgraph.plans import ingest, network, profile, recommender, social, social_communities, social_paths
 from reelgraph.sources.tables import read_table
-from reelgraph.storage import materialize
+from reelgraph.storage import known_row_bound, materialize, write_table
 from tests.helpers import assert_same_rows, physical_plan, rows_of, sql_rows, with_task_rows
 
 RELATIONAL_JOBS = [
@@ -58,6 +58,14 @@ def test_well_compressed_rows_still_show_their_hot_key(spark, tmp_path):
     assert skew.hot_keys(rows, "key") == [-1]
 
 
+def test_a_row_bound_is_given_only_where_it_is_certain(spark, tmp_path):
+    table = write_table(spark.range(50), f"{tmp_path}/a b%20c")
+    doubled = table.where("id < 5").selectExpr("explode(array(id, -id)) AS id").distinct()
+    assert list(map(known_row_bound, [table, materialize(table), doubled])) == [50, 50, 100]
+    growing = [table.union(table), table.join(doubled, "id"), table.selectExpr("explode(sequence(0, id))")]
+    assert list(map(known_row_bound, growing)) == [None] * 3
+
+
 def test_a_large_component_is_copied_in_many_tasks_and_by_its_work(spark, monkeypatch):
     session = with_task_rows(spark, 2_000)
     monkeypatch.setattr(traversal, "EDGES_PER_COPIER", 100)
