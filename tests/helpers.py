@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+import uuid
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -61,7 +62,8 @@ def write_data_dir(folder, **tables):
 
 def connect(data_dir):
     """An in-process DuckDB with a view for each input table."""
-    connection = duckdb.connect()
+    spill_folder = f"{tempfile.gettempdir()}/duckdb-{uuid.uuid4().hex}"
+    connection = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": spill_folder})
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
     return connection
