@@ -103,7 +103,9 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
     rows = salted_join(rows, _chains_with_source_words(chains, texts), "doc_id", "left", hot_keys(rows, "doc_id"))
-    rows = rows.withColumn("cut", cut(F.when(F.col("chains").isNotNull(), F.col("row.text")), "chains"))
+    # Told that the result may vary, Spark does not align a second time for a later filter on it.
+    chained_text = F.when(F.col("chains").isNotNull(), F.col("row.text"))
+    rows = rows.withColumn("cut", cut.asNondeterministic()(chained_text, "chains"))
     columns = {name: F.col("row").getField(name) for name in docs.columns} | {
         "text": F.coalesce(F.col("cut.text").cast("string"), "row.text"),
         "removed_words": F.col("cut.removed_words"),
