@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from reelgraph.session import task_count
 
-# Bytes of text that a task turns into arrays at a time.
-SLAB_BYTES = 2 << 20
+# Bytes of text that a task receives at a time, and that it turns into arrays at a time.
+BATCH_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 PACKED_SCHEMA = "bucket int, records binary"
 BUCKETS_PER_TASK = 16
@@ -24,12 +25,12 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have the session send Python one slab at a time, unless it has a limit of its own.
+    """Have the session send Python `BATCH_BYTES` at a time, unless it has a limit of its own.
 
     Spark's usual batch of texts is tens of megabytes, which the executor and its worker each buffer several times.
     """
     if spark.conf.get(BATCH_BYTES_KEY, None) is None:
-        spark.conf.set(BATCH_BYTES_KEY, SLAB_BYTES)
+        spark.conf.set(BATCH_BYTES_KEY, BATCH_BYTES)
 
 
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from reelgraph.llm.batches import Batches, binary_array, flat_bytes, offsets_of, slabs
+from reelgraph.llm.batches import BATCH_BYTES, Batches, binary_array, flat_bytes, offsets_of, slabs
 from reelgraph.llm.tables import ids_and_texts
 from reelgraph.llm.words import hash_spans
 
@@ -165,7 +165,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_type:
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
+        for slab in slabs(batches, limit=BATCH_BYTES):
             ids, bounds = encoder().encode(slab["text"], end_id)
             packed = binary_array(ids.astype(id_type), bounds * id_type.itemsize)
             yield pa.record_batch({"doc_id": slab["doc_id"], "ids": packed})

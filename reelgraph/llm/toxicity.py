@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.batches import SLAB_BYTES, Batches, offsets_of, slabs, with_text_results
+from reelgraph.llm.batches import Batches, offsets_of, slabs, with_text_results
 from reelgraph.llm.logistic import SparseRows, fit_logistic, probabilities
 from reelgraph.llm.tables import ids_and_texts
 from reelgraph.llm.words import BETWEEN_MARKS, hash_spans, owners, shingles, split_words
@@ -188,7 +188,7 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_positives: int, max_t
     """The terms that go most clearly with any category. Weak evidence will do only where none is far stronger."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, limit=SLAB_BYTES // 2):
+        for slab in slabs(batches):
             hashes, text = _terms_of(slab["text"])
             cells = pa.table({"term": hashes.view(np.int64), "text": text})
             cells = cells.group_by(cells.column_names, use_threads=False).aggregate([([], "count_all")])
