@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelgraph.functions.hashing import bucket
@@ -54,11 +54,14 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequ
     if not hot:
         return rows.join(table, key, how)
     n_salts = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    is_hot = F.col(key).isin([value for value in hot if value is not None]) | F.col(key).isNull()
+    is_hot = F.col(key).isin([_literal(value) for value in hot if value is not None]) | F.col(key).isNull()
     # The partition number parts identical rows, and unlike a random salt it is the same after a retry.
-    salt = F.when(is_hot, bucket(n_salts, F.spark_partition_id(), *rows.columns)).otherwise(0)
+    salt = F.when(is_hot, bucket(n_salts, F.spark_partition_id(), *_hashable_columns(rows))).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    return rows.withColumn("_salt", salt).join(table.withColumn("_salt", salts), [key, "_salt"], how).drop("_salt")
+    name, taken = "_salt", {column.lower() for column in rows.columns + table.columns}
+    while name in taken:
+        name += "_"
+    return rows.withColumn(name, salt).join(table.withColumn(name, salts), [key, name], how).drop(name)
 
 
 def common_entries(pairs: DataFrame, left: DataFrame, right: DataFrame, keys: tuple[str, str], entry: str) -> DataFrame:
@@ -78,3 +81,16 @@ def common_entries(pairs: DataFrame, left: DataFrame, right: DataFrame, keys: tu
     from_right = balanced_join(pairs.where(~left_is_shorter), right, right_key, hot=hot[right_key])
     found = from_left.join(right, [right_key, entry]).unionByName(from_right.join(left, [left_key, entry]))
     return found.drop(*(f"_n_{key}" for key in keys))
+
+
+def _literal(value: object) -> Column:
+    """A collected key as a column. Spark has no literal for a struct, so one is built field by field."""
+    if isinstance(value, Row):
+        return F.struct(*(_literal(field).alias(name) for name, field in value.asDict().items()))
+    return F.lit(value)
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns, whatever their names, but for those with maps or variants, which Spark refuses to hash."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]

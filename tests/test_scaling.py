@@ -131,3 +131,21 @@ def test_executors_need_no_copy_of_the_package(tmp_path):
     ]
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'reelgraph' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(kernels), cwd=tmp_path, check=True)
+
+
+@pytest.mark.parametrize("key", ["struct(k, k = 0 AS flag)", "struct(nullif(k, 0) AS id, k)", "binary(string(k))"])
+def test_a_hot_key_of_any_type_is_spread_over_tasks(spark, key):
+    session = with_task_rows(spark, 20)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(300).selectExpr("id", "if(id % 3 = 0, 0, id) AS k").selectExpr("id", f"{key} AS key")
+    joined = skew.balanced_join(rows, rows.groupBy("key").count(), "key")
+    found = rows_of(joined.select("id", "count", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == [(n, 1 if n % 3 else 100) for n in range(300)]
+    assert len({task for _, n_rows, task in found if n_rows == 100}) > 1
+
+
+def test_salting_passes_on_columns_of_any_name_and_type(spark):
+    rows = spark.range(30).selectExpr("id % 2 AS key", "map('n', id) AS tags", "id AS `a.b`", "'mine' AS _salt")
+    joined = skew.salted_join(rows, spark.range(2).toDF("key"), "key", "inner", hot=[0])
+    assert joined.columns == rows.columns
+    assert_same_rows(joined, rows_of(rows))
