@@ -66,3 +66,10 @@ def test_the_job_matches_its_sql_without_python_or_cross_joins(spark, medium_dir
     found = jobs.contaminated_documents(spark, medium_dir)
     assert_same_rows(found, corpus_rows(medium_dir, jobs_sql.CONTAINED_ITEMS))
     assert not regex.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(map(physical_plan, [*steps, found])))
+
+
+def test_a_row_that_is_repeated_beyond_a_task_goes_with_all_its_copies(spark):
+    session, item = with_task_rows(spark, 10), prose("item", 12)
+    docs = documents(session, [(None, item)] * 30 + [(n, prose(n, 20) + item * (n % 2)) for n in range(60)])
+    kept = drop_contaminated(docs, items_of(session, [item]))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(0, 60, 2)])
