@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reelgraph.llm.batches import opens_run
-from reelgraph.llm.words import Words, owners, shingles
+from reelgraph.llm.batches import offsets_of, opens_run
+from reelgraph.llm.words import Words, mix, owners, shingles
 
 MAX_WINDOW = 256
 # A matched word earns 1, and a word skipped in either text between two matches costs this.
@@ -47,14 +47,8 @@ def minimizers(words: Words, k: int, window: int) -> tuple[np.ndarray, np.ndarra
     Two texts that share `k + window - 1` words in a row share a seed.
     """
     hashes, bounds = shingles(words, k)
-    text, n_windows = owners(bounds), max(len(hashes) - window + 1, 0)
-    # With its place in the window as the lowest byte, the minimum also tells where it lies.
-    ranked = hashes & ~np.uint64(0xFF)
-    lowest = ranked[:n_windows].copy()
-    for step in range(1, window):
-        np.minimum(lowest, ranked[step : step + n_windows] | np.uint64(step), out=lowest)
-    within_text = np.flatnonzero(text[:n_windows] == text[window - 1 : window - 1 + n_windows])
-    chosen = within_text + (lowest.view(np.int64)[within_text] & 0xFF)
+    text = owners(bounds)
+    _, chosen = _window_minima(hashes, text, window)
     chosen = chosen[opens_run(chosen)]
     seeds, text = hashes[chosen], text[chosen]
     position = chosen - bounds[text]
@@ -62,6 +56,39 @@ def minimizers(words: Words, k: int, window: int) -> tuple[np.ndarray, np.ndarra
     return seeds[fresh], text[fresh], position[fresh]
 
 
+def runs_with_known_seeds(words: Words, k: int, window: int, width: int, aligned: np.ndarray) -> np.ndarray:
+    """The first word of each run of `width` words whose seed is known: all `aligned`, or met before in its text."""
+    hashes, bounds = shingles(words, k)
+    text = owners(bounds)
+    firsts, chosen = _window_minima(hashes, text, window)
+    opens, text = opens_run(chosen), text[firsts]
+    _, earliest = np.unique(hashes[chosen[opens]] ^ mix(text[opens].view(np.uint64)), return_index=True)
+    repeated = np.ones(opens.sum(), bool)
+    repeated[earliest] = False
+    to_word = (words.bounds - bounds)[text]
+    known = repeated[np.cumsum(opens) - 1] | (count_within(aligned, chosen + to_word, k) == k)
+    starts = firsts + to_word
+    return starts[known & (starts + width <= words.bounds[text + 1])]
+
+
+def count_within(marked: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """How many of the `width` words from each start on are marked."""
+    before = offsets_of(marked)
+    return before[starts + width] - before[starts]
+
+
+def _window_minima(hashes: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the lowest of every `window` consecutive k-mers of one text, as indices into `hashes`."""
+    n_windows = max(len(hashes) - window + 1, 0)
+    # With its place in the window as the lowest byte, the minimum also tells where it lies.
+    ranked = hashes & ~np.uint64(0xFF)
+    lowest = ranked[:n_windows].copy()
+    for step in range(1, window):
+        np.minimum(lowest, ranked[step : step + n_windows] | np.uint64(step), out=lowest)
+    firsts = np.flatnonzero(text[:n_windows] == text[window - 1 : window - 1 + n_windows])
+    return firsts, firsts + (lowest.view(np.int64)[firsts] & 0xFF)
+
+
 class FenwickMax:
     """Maxima over prefixes of `size` places, with updates and queries in logarithmic time."""
 

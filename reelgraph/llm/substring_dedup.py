@@ -4,6 +4,8 @@
    anchor per occurrence, never one per pair, however many documents share a passage.
 2. The anchors between a document and a source are chained in order, with a cost for gaps.
 3. Each chain fetches the source's words around it and is aligned with the document, which gives the passage.
+4. A first occurrence may be a mere quote, too short to be a passage, and so hide a later text that holds it all.
+   The few uncut runs of a passage's length whose seed was seen before are therefore compared whole.
 
 A seed's occurrences meet in two steps, first within a slab and then across slabs, so even a seed that is in a
 third of all documents sends only one record per slab to its bucket.
@@ -15,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -32,9 +34,18 @@ from reelgraph.llm.batches import (
     slabs,
     unpack,
 )
-from reelgraph.llm.chaining import MAX_GAP_EDITS, MAX_WINDOW, Aligner, Match, collinear_chains, minimizers
+from reelgraph.llm.chaining import (
+    MAX_GAP_EDITS,
+    MAX_WINDOW,
+    Aligner,
+    Match,
+    collinear_chains,
+    count_within,
+    minimizers,
+    runs_with_known_seeds,
+)
 from reelgraph.llm.tables import ids_and_texts, text_bytes
-from reelgraph.llm.words import mix, split_words
+from reelgraph.llm.words import GOLDEN_GAMMA, Words, mix, split_words
 from reelgraph.operators.skew import balanced_join, hot_keys, salted_join
 from reelgraph.storage import materialize, scratch_folder
 
@@ -50,6 +61,8 @@ CHAIN_TYPE = pa.struct(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "first": pa.int64(), "last": pa.int64(), "matches": pa.binary()}
 )
 PASSAGE_TYPE = pa.struct(dict.fromkeys(["start", "end", "source_doc_id", "source_start", "n_edits"], pa.int64()))
+RUN_TYPE = pa.struct({"run": pa.int64(), "start": pa.int64()})
+ALIGNED_TYPE = pa.struct({"passages": pa.list_(PASSAGE_TYPE), "open_runs": pa.list_(RUN_TYPE)})
 RESULT_TYPE = pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "passages": pa.list_(PASSAGE_TYPE)})
 
 
@@ -94,18 +107,20 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     with scratch_folder(docs.sparkSession) as scratch:
         chain = partial(_chain_anchors, rule=rule)
         chains = map_whole_groups(_anchors(texts, rule, scratch), "doc_id", chain, from_arrow_type(CHAIN_TYPE))
-        chains = materialize(chains)
+        aligned = materialize(_align(texts, materialize(chains, scratch), rule, scratch), scratch)
+        passages = aligned.select("holder", F.explode("passages").alias("passage"))
+        passages = passages.union(_hidden_passages(aligned, rule, scratch))
+        passages = materialize(passages.groupBy("holder").agg(F.collect_set("passage").alias("passages")))
 
     @F.arrow_udf(from_arrow_type(RESULT_TYPE))
-    def cut(text: pa.Array, chains: pa.Array) -> pa.Array:
-        rows = pa.table({"text": text, "chains": chains}).to_batches()
-        return pa.concat_arrays([pa.array(_cut_slab(slab, rule), RESULT_TYPE) for slab in slabs(rows)])
-
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
-    rows = salted_join(rows, _chains_with_source_words(chains, texts), "doc_id", "left", hot_keys(rows, "doc_id"))
-    # Told that the result may vary, Spark does not align a second time for a later filter on it.
-    chained_text = F.when(F.col("chains").isNotNull(), F.col("row.text"))
-    rows = rows.withColumn("cut", cut.asNondeterministic()(chained_text, "chains"))
+    def cut(text: pa.Array, passages: pa.Array) -> pa.Array:
+        rows = pa.table({"text": text, "passages": passages}).to_batches()
+        return pa.concat_arrays([pa.array(_cut_slab(slab), RESULT_TYPE) for slab in slabs(rows)])
+
+    rows = balanced_join(docs.select(_holder(), F.struct("*").alias("row")), passages, "holder", "left")
+    # Told that the result may vary, Spark does not cut a second time for a later filter on it.
+    text_to_cut = F.when(F.col("passages").isNotNull(), F.col("row.text"))
+    rows = rows.withColumn("cut", cut.asNondeterministic()(text_to_cut, "passages"))
     columns = {name: F.col("row").getField(name) for name in docs.columns} | {
         "text": F.coalesce(F.col("cut.text").cast("string"), "row.text"),
         "removed_words": F.col("cut.removed_words"),
@@ -114,6 +129,11 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def _holder() -> Column:
+    """Tells apart the texts under one id."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("text_hash")).alias("holder")
+
+
 def _anchors(texts: DataFrame, rule: PassageRule, scratch: str) -> DataFrame:
     """Each occurrence of a seed with the seed's first occurrence, if that is in an earlier document."""
     n_buckets = n_buckets_for(texts.sparkSession, text_bytes(texts) / TEXT_BYTES_PER_SEED)
@@ -184,7 +204,7 @@ def _chain_anchors(anchors: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch
     return pa.RecordBatch.from_struct_array(pa.array(chains, CHAIN_TYPE))
 
 
-def _chains_with_source_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
+def _chains_with_source_words(chains: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
     """`(doc_id, chains)`. A document has at most one chain per seed, so its list is bounded by its length."""
 
     def hash_words(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -193,8 +213,7 @@ def _chains_with_source_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
             hashes = binary_array(words.hashes.astype(WORD_TYPE), words.bounds * WORD_TYPE.itemsize)
             yield pa.record_batch({"source_id": slab["doc_id"], "words": hashes})
 
-    source_ids = materialize(chains.select(F.col("source_id").alias("doc_id")).distinct())
-    sources = balanced_join(texts, source_ids, "doc_id", "left_semi")
+    sources = _texts_of(texts, chains.select("source_id"), scratch)
     sources = sources.mapInArrow(hash_words, "source_id bigint, words binary").distinct()
     chains = salted_join(chains, sources, "source_id", "inner", hot_keys(chains, "source_id", MAX_CHAINS_PER_TASK))
     start, end = ((F.col(name) * WORD_TYPE.itemsize).cast("int") for name in ("first", "last"))
@@ -203,17 +222,74 @@ def _chains_with_source_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
     return chains.groupBy("doc_id").agg(F.collect_list("chain").alias("chains"))
 
 
-def _cut_slab(slab: pa.RecordBatch, rule: PassageRule) -> list[tuple]:
-    """For each row its remaining text (None if unchanged), the number of words removed, and the passages."""
-    words, results = split_words(slab["text"]), []
+def _texts_of(texts: DataFrame, ids: DataFrame, scratch: str) -> DataFrame:
+    return balanced_join(texts, materialize(ids.toDF("doc_id").distinct(), scratch), "doc_id", "left_semi")
+
+
+def _align(texts: DataFrame, chains: DataFrame, rule: PassageRule, scratch: str) -> DataFrame:
+    """`(holder, passages, open_runs)` for the texts at either end of a chain."""
+
+    @F.arrow_udf(from_arrow_type(ALIGNED_TYPE))
+    def align(text: pa.Array, chains: pa.Array) -> pa.Array:
+        rows = pa.table({"text": text, "chains": chains}).to_batches()
+        return pa.concat_arrays([_align_slab(slab, rule) for slab in slabs(rows)])
+
+    rows = _texts_of(texts, chains.select(F.explode(F.array("doc_id", "source_id"))), scratch)
+    chains = _chains_with_source_words(chains, texts, scratch)
+    rows = salted_join(rows, chains, "doc_id", "left", hot_keys(texts, "doc_id"))
+    return rows.select(_holder(), align("text", "chains").alias("found")).select("holder", "found.*")
+
+
+def _align_slab(slab: pa.RecordBatch, rule: PassageRule) -> pa.Array:
+    """For each row its passages, and the uncut runs that an earlier text may still hold."""
+    words, passages = split_words(slab["text"]), []
     hashes = words.hashes.astype(WORD_TYPE)
+    aligned, cut = np.zeros((2, len(hashes)), bool)
     for row, chains in enumerate(slab["chains"].to_pylist()):
         own = slice(words.bounds[row], words.bounds[row + 1])
-        passages = _outermost([found for chain in chains or [] for found in _passages(hashes[own], chain, rule)])
+        passages.append([])
+        for start, end, *source in (found for chain in chains or [] for found in _alignments(hashes[own], chain, rule)):
+            aligned[own][start:end] = True
+            if end - start >= rule.min_words:
+                cut[own][start:end] = True
+                passages[row].append((start, end, *source))
+    starts = runs_with_known_seeds(words, *rule.seed_shapes[-1], rule.min_words, aligned)
+    open_runs = _runs_by_text(words, starts[count_within(cut, starts, rule.min_words) == 0], rule.min_words)
+    passages = pa.array(map(_outermost, passages), pa.list_(PASSAGE_TYPE))
+    return pa.StructArray.from_arrays([passages, open_runs], fields=list(ALIGNED_TYPE))
+
+
+def _runs_by_text(words: Words, starts: np.ndarray, width: int) -> pa.Array:
+    """For each text, the hash and position of its runs of `width` words that begin at the ascending `starts`."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(width):
+        hashes = hashes * GOLDEN_GAMMA + words.hashes[starts + step]
+    bounds = starts.searchsorted(words.bounds)
+    columns = [hashes.view(np.int64), starts - np.repeat(words.bounds[:-1], np.diff(bounds))]
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, fields=list(RUN_TYPE)))
+
+
+def _hidden_passages(aligned: DataFrame, rule: PassageRule, scratch: str) -> DataFrame:
+    """`(holder, passage)` for each open run that is also open in a document with a smaller id."""
+    open_runs, doc_id = aligned.select("holder", F.inline("open_runs")), F.col("holder.id")
+    first = F.min(F.struct(doc_id.alias("source_doc_id"), F.col("start").alias("source_start"))).alias("first")
+    spans = open_runs.groupBy("run").agg((F.min(doc_id) < F.max(doc_id)).alias("shared"))
+    shared = balanced_join(open_runs, materialize(spans.where("shared"), scratch), "run", "left_semi")
+    later = balanced_join(open_runs, materialize(shared.groupBy("run").agg(first), scratch), "run")
+    end, n_edits = (F.col("start") + rule.min_words).alias("end"), F.lit(0).cast("bigint").alias("n_edits")
+    passage = F.struct("start", end, "first.source_doc_id", "first.source_start", n_edits)
+    return later.where(F.col("first.source_doc_id") < doc_id).select("holder", passage.alias("passage"))
+
+
+def _cut_slab(slab: pa.RecordBatch) -> list[tuple]:
+    """For each row its remaining text (None if unchanged), the number of words removed, and the passages."""
+    words, results = split_words(slab["text"]), []
+    for row, found in enumerate(slab["passages"].to_pylist()):
+        passages = _outermost(_joined([tuple(passage.values()) for passage in found or []]))
         if not passages:
             results.append((None, 0, []))
             continue
-        text = slab["text"][row].as_buffer().to_pybytes()
+        text, own = slab["text"][row].as_buffer().to_pybytes(), slice(words.bounds[row], words.bounds[row + 1])
         starts = np.append(words.starts[own] - words.offsets[row], len(text))
         parts, n_removed, covered = [text[: starts[0]]], 0, 0
         for start, end, *_ in passages:
@@ -224,7 +300,7 @@ def _cut_slab(slab: pa.RecordBatch, rule: PassageRule) -> list[tuple]:
     return results
 
 
-def _passages(words: np.ndarray, chain: dict, rule: PassageRule) -> Iterator[tuple]:
+def _alignments(words: np.ndarray, chain: dict, rule: PassageRule) -> Iterator[tuple]:
     matches = np.frombuffer(chain["matches"], "<i4").reshape(-1, len(Match._fields)).tolist()
     first, source_first = max(matches[0][0] - rule.margin, 0), chain["first"]
     nearby = words[first : matches[-1][0] + matches[-1][2] + rule.margin].tolist()
@@ -233,8 +309,21 @@ def _passages(words: np.ndarray, chain: dict, rule: PassageRule) -> Iterator[tup
     # Where different texts share an id, a chain may describe the other one.
     matches = [match for match in matches if match.start < len(nearby) and match.source_start < len(source)]
     for start, end, source_start, _, n_edits in Aligner(nearby, source, rule.min_identity).align(matches):
-        if end - start >= rule.min_words:
-            yield first + start, first + end, chain["source_id"], source_first + source_start, n_edits
+        yield first + start, first + end, chain["source_id"], source_first + source_start, n_edits
+
+
+def _joined(passages: list[tuple]) -> list[tuple]:
+    """Unedited passages that overlap alike in the document and in one source become one."""
+    joined, latest = [], {}
+    for start, end, source_id, source_start, n_edits in sorted(passages):
+        earlier = None if n_edits else latest.get((source_id, start - source_start))
+        if earlier and start <= earlier[1]:
+            earlier[1] = max(earlier[1], end)
+            continue
+        joined.append([start, end, source_id, source_start, n_edits])
+        if not n_edits:
+            latest[source_id, start - source_start] = joined[-1]
+    return list(map(tuple, joined))
 
 
 def _outermost(passages: list[tuple]) -> list[tuple]:
