@@ -39,8 +39,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/reelgraph/{purpose}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder. Its name tells which application made it."""
+    return f"{shared_root(spark)}/reelgraph/{purpose}/{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

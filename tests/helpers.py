@@ -114,7 +114,8 @@ def _assert_same_in_duckdb(table, connection, tolerance=1e-9):
 
 def scratch_tables(spark):
     """The intermediate tables that the session has on disk."""
-    return set(Path(urlparse(shared_root(spark)).path).glob("reelgraph/scratch/**/_SUCCESS"))
+    pattern = f"reelgraph/scratch/{spark.sparkContext.applicationId}-*/**/_SUCCESS"
+    return set(Path(urlparse(shared_root(spark)).path).glob(pattern))
 
 
 def physical_plan(table):
