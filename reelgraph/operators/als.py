@@ -19,6 +19,8 @@ from reelgraph.storage import materialize, materialize_with
 # A prime, so that the codes spread evenly over any number of blocks.
 CODE_BUCKETS = 1_021
 LEAST_ROWS_PER_BLOCK = 40_000
+# A task unpacks the lineage since the last checkpoint recursively, and a lost executor has it computed again.
+ITERATIONS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -130,6 +132,7 @@ def run_als(coded: DataFrame, settings: AlsSettings, n_blocks: int) -> ALSModel:
         seed=settings.seed,
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
+        checkpointInterval=ITERATIONS_PER_CHECKPOINT,
         nonnegative=True,
         coldStartStrategy="drop",
     )
