@@ -12,9 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelgraph.operators import recommend, tuning
+from reelgraph.operators import als, recommend, tuning
 from reelgraph.operators.als import AlsSettings, FactorModel, TrainingSet, als_fit
-from reelgraph.operators.evaluation import Holdout, holdout_error, ranking_quality
+from reelgraph.operators.evaluation import Holdout, error_by_rank, holdout_error, ranking_quality
 from reelgraph.operators.recommend import fold_in
 from reelgraph.operators.sampling import split_ratings
 from reelgraph.plans import recommender
@@ -24,7 +24,7 @@ from reelgraph.session import run_concurrently
 from reelgraph.sources.models import ModelRegistry, read_model
 from reelgraph.sources.tables import read_table
 from reelgraph.storage import materialize
-from tests.helpers import assert_same_rows, rows_of, sql_rows, with_task_rows
+from tests.helpers import assert_same_rows, physical_plan, rows_of, sql_rows, with_task_rows
 
 USED = f"SELECT user_id, movie_id, rating FROM ratings WHERE {USABLE}"
 SCORABLE = f"WITH {HOLDOUT} SELECT * FROM test SEMI JOIN train USING (user_id) SEMI JOIN train seen USING (movie_id)"
@@ -349,3 +349,39 @@ def test_empty_tables(spark, empty_dir):
     results = run_concurrently(spark, [partial(job, spark, empty_dir) for job in expected])
     for result, rows in zip(results, expected.values()):
         assert_same_rows(result, rows)
+
+
+@pytest.mark.parametrize("keep_unknown", [False, True])
+def test_a_large_model_scores_pairs_without_joining_a_vector_to_each(spark, keep_unknown):
+    draw, session = np.random.default_rng(4), with_task_rows(spark, 40)
+    users, movies = ({n << 33: draw.random(3).tolist() for n in range(size)} for size in (9, 60))
+    tables = [session.createDataFrame(list(side.items())) for side in (users, movies)]
+    model = FactorModel(tables[0].toDF("user_id", "factors"), tables[1].toDF("movie_id", "factors"), 3, None)
+    pairs = [("asked", *pair) for pair in [*product([*users, 1, None], [*movies, 1, None]), *[(0, 0)] * 50]]
+    scored = model.predict(session.createDataFrame(pairs, "note string, user_id bigint, movie_id bigint"), keep_unknown)
+    scores = {(user, movie): float(np.dot(users[user], movies[movie])) for user, movie in product(users, movies)}
+    assert_same_rows(scored, [(*row, scores.get(row[1:])) for row in pairs if keep_unknown or row[1:] in scores])
+    assert "user_id_factors" not in physical_plan(scored)
+
+
+def watch_fits(monkeypatch):
+    """For each MLlib fit from now on: its checkpoint interval, its blocks and how many fits were running."""
+    fits, running, fit = [], [], als.ALS.fit
+
+    def watched(estimator, rows):
+        running.append(estimator)
+        fits.append((estimator.getCheckpointInterval(), estimator.getNumUserBlocks(), len(running)))
+        model = fit(estimator, rows)
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(als.ALS, "fit", watched)
+    return fits
+
+
+def test_large_fits_run_in_turn_and_drop_their_shuffles_every_iteration(planted, monkeypatch):
+    expected = rows_of(error_by_rank(planted, (2, 3), AlsSettings(max_iter=2)))
+    monkeypatch.setattr(als, "SHUFFLED_VALUES_PER_CORE", 1)
+    fits = watch_fits(monkeypatch)
+    assert_same_rows(error_by_rank(planted, (2, 3), AlsSettings(max_iter=2)), expected, tolerance=1e-5)
+    assert fits == [(1, 1, 1)] * 2
