@@ -385,3 +385,14 @@ def test_large_fits_run_in_turn_and_drop_their_shuffles_every_iteration(planted,
     fits = watch_fits(monkeypatch)
     assert_same_rows(error_by_rank(planted, (2, 3), AlsSettings(max_iter=2)), expected, tolerance=1e-5)
     assert fits == [(1, 1, 1)] * 2
+
+
+def test_large_folds_are_fitted_one_at_a_time(planted, monkeypatch):
+    grid, settings = tuning.Grid((2, 3), (0.1,), folds=2), AlsSettings(max_iter=2)
+    counted = ["rank", "fold", "n_rows", "n_scored", "baseline_rmse"]
+    expected = rows_of(tuning.fold_errors(planted.train, grid, settings).select(counted))
+    monkeypatch.setattr(als, "SHUFFLED_VALUES_PER_CORE", 1)
+    monkeypatch.setattr(tuning, "MAX_VALUES_PER_FIT", 1)
+    fits = watch_fits(monkeypatch)
+    assert_same_rows(tuning.fold_errors(planted.train, grid, settings).select(counted), expected)
+    assert fits == [(1, 1, 1)] * 4
