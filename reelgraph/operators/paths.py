@@ -1,19 +1,27 @@
 """Shortest paths, counted in hops. Without `sources`, every vertex is a source."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions.numeric import total
 from reelgraph.kernels import reports
+from reelgraph.kernels.sketches import merge_sketches, own_sketches
+from reelgraph.operators.blocks import MAIL, Blocks, mail_of
 from reelgraph.operators.components import Components, find_components
 from reelgraph.operators.graph import EDGE, Graph, edge_ends, mirrored
 from reelgraph.operators.skew import balanced_join, hot_keys
 from reelgraph.operators.tables import literal_table, union_all
 from reelgraph.operators.traversal import JoinedSearch, search_by_joins, traverse
-from reelgraph.session import task_count
-from reelgraph.storage import materialize, materialize_counted, materialize_with, scratch_folder
+from reelgraph.session import STREAMED_PER_HELD_ROW, task_count, task_rows
+from reelgraph.storage import materialize, materialize_counted, materialize_with, scratch_scope
 
 ARCS_PER_SKETCH_TASK = 2_000
+# This many registers count as one row that a task holds.
+REGISTERS_PER_HELD_ROW = 32
 
 
 def shortest_path_counts(graph: Graph, sources: DataFrame | None = None) -> DataFrame:
@@ -67,29 +75,53 @@ def estimate_pairs_within(edges: DataFrame, max_hops: int = 10, precision: int =
     Each vertex keeps a sketch of the vertices that it has reached and merges its neighbours' sketches
     once per hop (Boldi, Rosa and Vigna, "HyperANF", 2011). The state grows with the vertices, not with
     the pairs. The default of 2^11 registers has a standard error of 2.3%.
+
+    A join moves a whole sketch along every edge. A large graph is therefore cut into blocks, which send each other
+    a sketch once and compressed with its like. Only a vertex with more edges than a task may hold needs the join.
     """
-    spark = edges.sparkSession
+    spark, estimates, last_state = edges.sparkSession, [], None
     loops = edge_ends(edges).distinct().select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    estimates = []
-    with scratch_folder(spark) as scratch:
-        arcs, n_arcs = materialize_counted(mirrored(edges.select(EDGE)).unionByName(loops), scratch)
-        hot = hot_keys(arcs, "src")
-        arcs = arcs.repartition(task_count(spark, n_arcs, ARCS_PER_SKETCH_TASK), *(EDGE if hot else ["dst"]))
-        reached = arcs.groupBy("dst").agg(F.hll_sketch_agg("src", precision).alias("reached"))
-        n_others, checksum = total(F.hll_sketch_estimate("reached") - 1), F.bit_xor(F.xxhash64("dst", "reached"))
-        last_state = None
-        for _ in range(max_hops):
-            reached, seen = materialize_with(reached, scratch, n=n_others, state=checksum)
-            estimates.append(seen["n"] // 2)
-            if seen["state"] == last_state:
+    with scratch_scope(spark):
+        arcs = mirrored(edges.select(EDGE)).unionByName(loops)
+        arcs, seen = materialize_with(arcs, n_vertices=F.count_if(F.col("src") == F.col("dst")))
+        n_arcs, hot, rows_per_sketch = seen["n_rows"], hot_keys(arcs, "src"), 2**precision / REGISTERS_PER_HELD_ROW
+        if hot or n_arcs * rows_per_sketch <= STREAMED_PER_HELD_ROW * task_rows(spark):
+            sketched = _sketch_by_joins(arcs, n_arcs, hot, precision)
+        else:
+            n_blocks = task_count(spark, max(n_arcs, seen["n_vertices"] * rows_per_sketch))
+            sketched = _sketch_in_blocks(arcs, n_blocks, precision)
+        for n_others, state in islice(sketched, max_hops):
+            estimates.append(n_others // 2)
+            if state == last_state:
                 break
-            last_state = seen["state"]
-            offers = balanced_join(arcs, reached.withColumnRenamed("dst", "src"), "src", hot=hot)
-            reached = offers.groupBy("dst").agg(F.hll_union_agg("reached").alias("reached"))
+            last_state = state
     rows = ((hops, max(estimates[:hops])) for hops in range(1, max_hops + 1))
     return literal_table(spark, rows, "hops int, n_pairs bigint")
 
 
+def _sketch_by_joins(arcs: DataFrame, n_arcs: int, hot: list, precision: int) -> Iterator[tuple[int, int | None]]:
+    """Hop after hop: how many others all vertices have reached, and a number that changes when any sketch does."""
+    arcs = arcs.repartition(task_count(arcs.sparkSession, n_arcs, ARCS_PER_SKETCH_TASK), *(EDGE if hot else ["dst"]))
+    reached = arcs.groupBy("dst").agg(F.hll_sketch_agg("src", precision).alias("reached"))
+    n_others, checksum = total(F.hll_sketch_estimate("reached") - 1), F.bit_xor(F.xxhash64("dst", "reached"))
+    while True:
+        reached, seen = materialize_with(reached, n=n_others, state=checksum)
+        yield seen["n"], seen["state"]
+        offers = balanced_join(arcs, reached.withColumnRenamed("dst", "src"), "src", hot=hot)
+        reached = offers.groupBy("dst").agg(F.hll_union_agg("reached").alias("reached"))
+
+
+def _sketch_in_blocks(arcs: DataFrame, n_blocks: int, precision: int) -> Iterator[tuple[int, int | None]]:
+    """Like `_sketch_by_joins`."""
+    own_hash = F.when(F.col("src") == F.col("dst"), F.xxhash64("src")).otherwise(0)
+    blocks = Blocks.of(arcs.dropna().withColumn("hash", own_hash), n_blocks)
+    reached = blocks.index.mapInArrow(partial(own_sketches, precision=precision), MAIL)
+    while True:
+        merged = blocks.receive(mail_of(reached), merge_sketches, f"{MAIL}, n_others bigint, filling bigint")
+        reached, seen = materialize_with(merged, n=total("n_others"), state=F.sum("filling"))
+        yield seen["n"], seen["state"]
+
+
 def _own_pairs(graph: Graph, sources: DataFrame | None) -> DataFrame:
     vertices = graph.vertices if sources is None else graph.vertices.join(sources.select("id"), "id", "left_semi")
     return vertices.select(F.col("id").alias("source"), F.col("id").alias("target"))
