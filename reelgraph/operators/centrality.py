@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.numeric import pairs_among
 from reelgraph.operators.graph import EDGE, Graph, degrees, hubs, join_ends, mirrored, with_stored_edges
-from reelgraph.operators.skew import balanced_join
+from reelgraph.operators.skew import repeated_join
 from reelgraph.storage import iterate, materialize
 
 DAMPING = 0.85
@@ -27,7 +27,7 @@ def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = 5e-4) ->
     start = arcs.groupBy("id").agg(F.sum("weight").alias("strength"), even.alias("x"), even.alias("checked"))
 
     def step(state: DataFrame, _: int) -> DataFrame:
-        sent = balanced_join(arcs, state.select("id", (F.col("x") / F.col("strength")).alias("rate")), "id", hot=hot)
+        sent = along_arcs(state.select("id", (F.col("x") / F.col("strength")).alias("rate")))
         inflow = sent.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rate") * F.col("weight")).alias("inflow"))
         target = 1 + damping * F.col("inflow")
         return state.join(inflow, "id").select(
@@ -35,10 +35,11 @@ def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = 5e-4) ->
             "strength",
             (overshoot * target + (1 - overshoot) * F.col("checked")).alias("x"),
             F.col("x").alias("checked"),
-            F.abs(target - F.col("x")).alias("residual"),
+            (F.abs(target - F.col("x")) <= tolerance).alias("is_close"),
         )
 
-    linked = iterate(materialize(start), step, until=F.max("residual") <= tolerance)
+    with repeated_join(arcs, "id", hot) as along_arcs:
+        linked = iterate(materialize(start), step, until=F.bool_and("is_close"))
     total = graph.vertices.count() + linked.count() * damping / (1 - damping)
     rank = F.coalesce("checked", F.lit(1.0)) / max(total, 1)
     return graph.vertices.join(linked, "id", "left").select("id", rank.alias("pagerank"))
