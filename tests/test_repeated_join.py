@@ -1,11 +1,13 @@
 """Loops over a large graph shuffle its edges once, not in every step."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
-from reelgraph.operators import skew
+from reelgraph.operators import louvain, skew
 from reelgraph.storage import materialize
-from tests.helpers import assert_same_rows, physical_plan, rows_of, with_task_rows
+from tests.helpers import assert_same_rows, graph_of, physical_plan, rows_of, with_task_rows
 
 
 @pytest.mark.parametrize("hot", [[], [8]])
@@ -20,3 +22,20 @@ def test_rows_stay_in_place_while_tables_are_joined_to_them(spark, hot):
         n_tasks = join(table).where("key = 8").select(F.spark_partition_id()).distinct().count()
         assert (n_tasks > 1) == bool(hot)
     assert "InMemoryTableScan" not in physical_plan(join(table))
+
+
+def test_community_moves_read_a_large_graph_from_the_cache(spark, monkeypatch):
+    edges = [edge for first in (0, 4, 8) for edge in combinations(range(first, first + 5), 2)]
+    plans, iterate = [], louvain.iterate
+
+    def two_moves(start, move, until, _):
+        plans.append(physical_plan(move(start, 0)))
+        return iterate(start, move, until, 2)
+
+    def labels(task_rows):
+        arcs = louvain.mirrored(materialize(graph_of(with_task_rows(spark, task_rows), edges).edges))
+        return louvain._move_nodes(arcs.withColumn("weight", F.lit(1)), 2 * len(edges), seed=1)
+
+    monkeypatch.setattr(louvain, "iterate", two_moves)
+    assert_same_rows(labels(6), rows_of(labels(None)))
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, False]
