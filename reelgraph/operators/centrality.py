@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.numeric import pairs_among
 from reelgraph.operators.graph import EDGE, Graph, degrees, hubs, join_ends, mirrored, with_stored_edges
-from reelgraph.operators.skew import repeated_join
+from reelgraph.operators.skew import balanced_join, repeated_join
 from reelgraph.storage import iterate, materialize
 
 DAMPING = 0.85
@@ -49,16 +49,20 @@ def triangles(graph: Graph) -> DataFrame:
     """`(id, degree, n_triangles, clustering)`; the clustering of a vertex with fewer than two edges is 0.
 
     Each edge points to its end of higher degree. A vertex then points to at most `sqrt(2 m)` others, even a hub,
-    and every triangle is found once, in the lists of the two ends of one edge (Suri and Vassilvitskii 2011).
+    and every triangle is found once, in the lists of the two ends of one edge (Suri and Vassilvitskii 2011). Lists
+    are sorted by degree too, so an edge carries only the part of its list that comes after its own end.
     """
     graph = with_stored_edges(Graph(graph.vertices, graph.edges.select(EDGE)))
     vertices, hot = materialize(degrees(graph)), hubs(graph.edges)
-    upward = F.col("src_degree") <= F.col("dst_degree")
-    ends = (F.when(upward, F.col(end)).otherwise(F.col(other)).alias(end) for end, other in (EDGE, EDGE[::-1]))
-    arcs = materialize(join_ends(graph.edges, vertices, hot=hot).select(*ends))
-    lists = materialize(arcs.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("onward")))
+    ends = [F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id")) for end in EDGE]
+    by_lower_end = join_ends(graph.edges, vertices, hot=hot).groupBy(F.least(*ends)["id"].alias("id"))
+    lists = materialize(by_lower_end.agg(F.sort_array(F.collect_list(F.greatest(*ends)))["id"].alias("onward")))
 
-    closed = join_ends(arcs, lists, hot=hot).select(*EDGE, F.explode(F.array_intersect("src_onward", "dst_onward")))
+    arcs = lists.select(F.col("id").alias("src"), "onward", F.posexplode("onward").alias("place", "dst"))
+    later = F.slice("onward", F.col("place") + 2, F.size("onward")).alias("later")
+    wedges = arcs.where(F.col("place") + 1 < F.size("onward")).select(*EDGE, later)
+    met = balanced_join(wedges, lists.toDF("dst", "onward"), "dst", hot=hot)
+    closed = met.select(*EDGE, F.explode(F.array_intersect("later", "onward")))
     corners = closed.select(F.explode(F.array(*closed.columns)).alias("id"))
     counts = corners.groupBy("id").agg(F.count("*").alias("n_triangles"))
     clustering = F.coalesce(F.try_divide("n_triangles", pairs_among(F.col("degree"))), F.lit(0.0))
