@@ -33,3 +33,9 @@ def test_labelling_stores_a_row_for_each_vertex_and_task_at_most(spark, cliques,
     found = components.connected_components(Graph(spark.range(61), cliques))
     assert_same_rows(found, [*((id_, id_ % 2) for id_ in range(60)), (60, 60)])
     assert max(n_stored) <= 2 * 60
+
+
+def test_added_edges_are_merged_without_being_stored(spark, cliques, n_stored):
+    members = components.merge_components(None, spark.createDataFrame([(58, 70)], "src bigint, dst bigint"))
+    assert_same_rows(components.merge_components(members, cliques), [(id_, id_ % 2) for id_ in (*range(60), 70)])
+    assert max(n_stored) <= 2 * 60 + 2
